@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from ratingscope.functions.genres import distinct_genre_labels
 from ratingscope.functions.hashing import key_hash, unit_uniform
 from ratingscope.functions.indexing import with_row_index
-from ratingscope.operators.sampling import SEED
+from ratingscope.operators.cleaning import ACTIVE_USER_RATINGS_SQL
+from ratingscope.operators.predict import PREDICT_HIDDEN_RATINGS_SQL
+from ratingscope.operators.recommend import HOLDOUT_RECOMMENDATIONS_SQL
+from ratingscope.operators.sampling import HOLDOUT_SPLIT_SQL, SEED
 
 BOOTSTRAP_ROUNDS = 1000
 CONFIDENCE = 0.95
@@ -217,3 +220,115 @@ def hit_rate_by_k(active: DataFrame, split: DataFrame, recommendations: DataFram
         F.avg("hit_rate").alias("mean_hit_rate"),
         F.avg("hit_rate_id").alias("mean_hit_rate_id"),
     )
+
+
+# DuckDB statements stating the same results; used to test the plans above.
+_H = "('0x' || substr(md5({key}), 1, 13))::BIGINT"
+
+_ERRORS_CTE = f"""
+e AS (SELECT hp.user_id, hp.movie_id, m.title, hp.rating, hp.prediction, abs(hp.rating - hp.prediction) AS abs_error
+      FROM ({PREDICT_HIDDEN_RATINGS_SQL}) hp LEFT JOIN movies m USING (movie_id) WHERE hp.prediction IS NOT NULL)
+"""
+
+PREDICTION_ERRORS_SQL = f"WITH {_ERRORS_CTE} SELECT * FROM e"
+
+MEAN_ABSOLUTE_ERROR_SQL = f"WITH {_ERRORS_CTE} SELECT count(*) AS n, avg(abs_error) AS mae FROM e"
+
+_BOOTSTRAP = """
+v AS (SELECT row_number() OVER (ORDER BY user_id) - 1 AS idx, {value} AS v FROM {source} WHERE {value} IS NOT NULL),
+n AS (SELECT count(*) AS n FROM v),
+d AS (SELECT b.range AS b, x.range AS d FROM range(1000) b, range((SELECT n FROM n)) x),
+rep AS (SELECT d.b, avg(v.v) AS m FROM d JOIN v ON v.idx = {h} % (SELECT n FROM n) GROUP BY d.b)
+SELECT (SELECT n FROM n) AS n, avg(m) AS boot_mean,
+       quantile_cont(m, 0.025) AS ci_low, quantile_cont(m, 0.975) AS ci_high FROM rep
+"""
+
+BOOTSTRAP_MAE_INTERVAL_SQL = f"WITH {_ERRORS_CTE}," + _BOOTSTRAP.format(
+    value="abs_error", source="e", h=_H.format(key="'42:boot:' || d.b || ':' || d.d"))
+
+RANDOM_GUESS_TEST_SQL = f"""
+WITH {_ERRORS_CTE},
+r AS (SELECT b.range AS b,
+             avg(abs(e.rating - (0.5 + 4.5 * {_H.format(key="'42:null:' || b.range || ':' || e.user_id")}
+                                 / 4503599627370496.0))) AS err
+      FROM range(1000) b, e GROUP BY b.range),
+m AS (SELECT count(*) AS n, avg(abs_error) AS model_mae FROM e)
+SELECT m.n, m.model_mae,
+       CASE WHEN m.n > 0 THEN (SELECT avg((err <= m.model_mae)::DOUBLE) FROM r) END AS p_value,
+       CASE WHEN m.n > 0 THEN (SELECT avg((err <= m.model_mae)::DOUBLE) FROM r) < 0.05 END AS significant
+FROM m
+"""
+
+_BANDS = """CASE WHEN c.n >= 500 THEN '500+' WHEN c.n >= 200 THEN '200-499' WHEN c.n >= 100 THEN '100-199' END"""
+
+MAE_BY_ACTIVITY_BAND_SQL = f"""
+WITH {_ERRORS_CTE}, a AS ({ACTIVE_USER_RATINGS_SQL}),
+c AS (SELECT user_id, count(*) AS n FROM a GROUP BY user_id)
+SELECT {_BANDS} AS band, count(*) AS n_users, avg(e.abs_error) AS mae
+FROM e JOIN c USING (user_id) GROUP BY band HAVING band IS NOT NULL
+"""
+
+MAE_BY_GENRE_SQL = f"""
+WITH {_ERRORS_CTE},
+l AS (SELECT DISTINCT e.user_id, e.abs_error, x.genre FROM e JOIN movies m USING (movie_id),
+      unnest(string_split(coalesce(m.genres, ''), '|')) AS x(genre))
+SELECT genre, count(*) AS n_users, avg(abs_error) AS mae FROM l GROUP BY genre
+"""
+
+_HIT_RATE_CTES = f"""
+a AS ({ACTIVE_USER_RATINGS_SQL}),
+s AS ({HOLDOUT_SPLIT_SQL}),
+r AS ({HOLDOUT_RECOMMENDATIONS_SQL}),
+tests AS (SELECT DISTINCT user_id, movie_id FROM s WHERE is_test),
+x AS (SELECT DISTINCT r.user_id, m2.movie_id FROM r JOIN movies m1 ON m1.movie_id = r.movie_id
+      JOIN movies m2 ON m2.title = m1.title),
+hits AS (SELECT t.user_id, t.movie_id FROM tests t WHERE EXISTS
+         (SELECT 1 FROM x WHERE x.user_id = t.user_id AND x.movie_id = t.movie_id)),
+rates AS (
+  SELECT u.user_id, 500 AS k, nt.n_test,
+         CASE WHEN nt.n_test IS NOT NULL THEN
+           coalesce((SELECT count(*) FROM hits WHERE hits.user_id = u.user_id), 0)::DOUBLE / nt.n_test END AS hit_rate,
+         CASE WHEN nt.n_test IS NOT NULL THEN
+           coalesce((SELECT count(*) FROM tests t JOIN r ON r.user_id = t.user_id AND r.movie_id = t.movie_id
+                     WHERE t.user_id = u.user_id), 0)::DOUBLE / nt.n_test END AS hit_rate_id
+  FROM (SELECT DISTINCT user_id FROM a) u
+  LEFT JOIN (SELECT user_id, count(*) AS n_test FROM tests GROUP BY user_id) nt USING (user_id))
+"""
+
+EXPAND_BY_TITLE_SQL = f"WITH {_HIT_RATE_CTES} SELECT * FROM x"
+
+RECOMMENDATION_HITS_SQL = f"WITH {_HIT_RATE_CTES} SELECT * FROM hits"
+
+HOLDOUT_HIT_RATES_SQL = f"WITH {_HIT_RATE_CTES} SELECT user_id, CAST(k AS INTEGER) AS k, n_test, hit_rate, hit_rate_id FROM rates"
+
+HOLDOUT_HIT_RATE_EVALUATION_SQL = f"""
+WITH {_HIT_RATE_CTES}
+SELECT CAST(500 AS INTEGER) AS k, count(hit_rate) AS n_users, avg(hit_rate) AS mean_hit_rate,
+       avg(hit_rate_id) AS mean_hit_rate_id FROM rates
+"""
+
+HIT_RATE_BY_ACTIVITY_BAND_SQL = f"""
+WITH {_HIT_RATE_CTES}, c AS (SELECT user_id, count(*) AS n FROM a GROUP BY user_id)
+SELECT {_BANDS} AS band, count(*) AS n_users, avg(hit_rate) AS mean_hit_rate, avg(hit_rate_id) AS mean_hit_rate_id
+FROM rates JOIN c USING (user_id) WHERE hit_rate IS NOT NULL GROUP BY band HAVING band IS NOT NULL
+"""
+
+BOOTSTRAP_HIT_RATE_INTERVAL_SQL = f"WITH {_HIT_RATE_CTES}," + _BOOTSTRAP.format(
+    value="hit_rate", source="rates", h=_H.format(key="'42:boot:' || d.b || ':' || d.d"))
+
+HIT_RATE_BY_K_SQL = f"""
+WITH {_HIT_RATE_CTES},
+ks AS (SELECT unnest([10, 50, 100, 500]) AS k),
+nt AS (SELECT user_id, count(*) AS n_test FROM tests GROUP BY user_id),
+per AS (
+  SELECT ks.k, nt.user_id, nt.n_test,
+    (SELECT count(*) FROM tests t WHERE t.user_id = nt.user_id AND EXISTS (
+       SELECT 1 FROM r JOIN movies m1 ON m1.movie_id = r.movie_id JOIN movies m2 ON m2.title = m1.title
+       WHERE r.user_id = t.user_id AND r.rank <= ks.k AND m2.movie_id = t.movie_id)) AS hits,
+    (SELECT count(*) FROM tests t JOIN r ON r.user_id = t.user_id AND r.movie_id = t.movie_id
+     WHERE t.user_id = nt.user_id AND r.rank <= ks.k) AS hits_id
+  FROM ks, nt)
+SELECT CAST(k AS INTEGER) AS k, count(*) AS n_users, avg(hits::DOUBLE / n_test) AS mean_hit_rate,
+       avg(hits_id::DOUBLE / n_test) AS mean_hit_rate_id
+FROM per GROUP BY k
+"""

@@ -20,7 +20,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratingscope.operators.features import tie_key
+from ratingscope.operators.cleaning import ACTIVE_USER_RATINGS_SQL
+from ratingscope.operators.features import GENRE_TFIDF_SQL, tie_key
+from ratingscope.operators.recommend import FAVORITE_GENRE_RECOMMENDATIONS_SQL
+from ratingscope.operators.sampling import LEAVE_ONE_OUT_SPLIT_SQL
 
 EXPLAIN_TOP = 5
 
@@ -80,3 +83,48 @@ def prediction_explanations(train: DataFrame, predicted: DataFrame, weights: Dat
     ranked = sims.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= F.lit(top))
     return ranked.join(movies.select("movie_id", "title"), "movie_id").select(
         "user_id", F.col("rank").cast("int").alias("rank"), "movie_id", "title", "rating", "similarity")
+
+
+# DuckDB statements stating the same results in the plain pairwise form
+# (cosine of every training movie with the hidden one); used to test the
+# token-profile plan above.
+_PAIRWISE_CTES = f"""
+a AS ({ACTIVE_USER_RATINGS_SQL}),
+h AS ({LEAVE_ONE_OUT_SPLIT_SQL}),
+w AS ({GENRE_TFIDF_SQL}),
+train AS (SELECT a.user_id, a.movie_id, a.rating FROM a JOIN h USING (user_id) WHERE a.movie_id <> h.movie_id),
+sim AS (SELECT h.user_id, tr.movie_id, tr.rating, sum(wi.weight * wj.weight) AS s
+        FROM h JOIN w wi ON wi.movie_id = h.movie_id
+        JOIN train tr ON tr.user_id = h.user_id
+        JOIN w wj ON wj.movie_id = tr.movie_id AND wj.token = wi.token
+        GROUP BY h.user_id, tr.movie_id, tr.rating),
+pred AS (SELECT user_id, sum(rating * s) / sum(s) AS prediction FROM sim GROUP BY user_id HAVING sum(s) > 0),
+hp AS (SELECT h.user_id, h.movie_id, h.rating, pred.prediction FROM h LEFT JOIN pred USING (user_id))
+"""
+
+PREDICT_HIDDEN_RATINGS_SQL = f"WITH {_PAIRWISE_CTES} SELECT * FROM hp"
+
+PREDICTION_EXPLANATIONS_SQL = f"""
+WITH {_PAIRWISE_CTES}
+SELECT user_id, CAST(rank AS INTEGER) AS rank, movie_id, title, rating, similarity FROM (
+  SELECT sim.user_id, sim.movie_id, m.title, sim.rating, sim.s AS similarity,
+         row_number() OVER (PARTITION BY sim.user_id ORDER BY round(sim.s, 11) DESC, sim.movie_id) AS rank
+  FROM sim JOIN movies m USING (movie_id) JOIN pred USING (user_id)
+  WHERE sim.s > 0
+) WHERE rank <= 5
+"""
+
+PREDICTED_SCORES_FOR_RECOMMENDATIONS_SQL = f"""
+WITH a AS ({ACTIVE_USER_RATINGS_SQL}),
+w AS ({GENRE_TFIDF_SQL}),
+r AS ({FAVORITE_GENRE_RECOMMENDATIONS_SQL}),
+sim AS (SELECT r.user_id, r.movie_id AS target, a.rating, sum(wi.weight * wj.weight) AS s
+        FROM r JOIN w wi ON wi.movie_id = r.movie_id
+        JOIN a ON a.user_id = r.user_id
+        JOIN w wj ON wj.movie_id = a.movie_id AND wj.token = wi.token
+        GROUP BY r.user_id, r.movie_id, a.movie_id, a.rating),
+pred AS (SELECT user_id, target, sum(rating * s) / sum(s) AS predicted FROM sim GROUP BY user_id, target
+         HAVING sum(s) > 0)
+SELECT r.user_id, r.rank, r.movie_id, r.avg_rating, pred.predicted
+FROM r LEFT JOIN pred ON pred.user_id = r.user_id AND pred.target = r.movie_id
+"""

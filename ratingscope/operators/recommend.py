@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 
 from ratingscope.functions.genres import distinct_genre_labels
 from ratingscope.operators.describe import movie_stats
+from ratingscope.operators.cleaning import ACTIVE_USER_RATINGS_SQL
 from ratingscope.operators.genres import MIN_COUNT, TOP_N_GENRES, genre_profile, genre_ratings, top_genres
+from ratingscope.operators.sampling import HOLDOUT_SPLIT_SQL
 
 MIN_RATING = 3.5
 MIN_VOTES = 20
@@ -157,3 +159,87 @@ def recommendation_coverage(active: DataFrame, recommendations: DataFrame, eligi
         "n_active", "n_served", "n_recommended", "n_eligible",
         F.try_divide(F.col("n_recommended").cast("double"), F.col("n_eligible").cast("double")).alias("coverage"),
     )
+
+
+# DuckDB statements stating the same results in the plain form (every
+# candidate of every favourite genre, statistics recomputed per user); used to
+# test the bounded plans above.
+_ELIGIBLE_CTES = f"""
+a AS ({ACTIVE_USER_RATINGS_SQL}),
+stats AS (SELECT movie_id, avg(rating) AS avg_rating, count(*) AS num_ratings FROM a GROUP BY movie_id),
+elig AS (SELECT m.movie_id, m.title, m.genres, s.avg_rating, s.num_ratings
+         FROM movies m JOIN stats s USING (movie_id) WHERE s.avg_rating >= 3.5 AND s.num_ratings >= 20)
+"""
+
+ELIGIBLE_MOVIES_SQL = f"WITH {_ELIGIBLE_CTES} SELECT * FROM elig"
+
+_FAVOURITE_CTES = """
+g AS (SELECT user_id, movie_id, rating, unnest(string_split(coalesce(genres, ''), '|')) AS genre
+      FROM a WHERE title IS NOT NULL),
+p AS (SELECT user_id, genre, count(*) AS num_ratings, avg(rating) AS avg_rating
+      FROM g GROUP BY user_id, genre HAVING count(*) >= 10),
+t AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY avg_rating DESC, genre) AS rank
+                     FROM p) WHERE rank <= 3)
+"""
+
+FAVORITE_GENRE_RECOMMENDATIONS_SQL = f"""
+WITH {_ELIGIBLE_CTES}, {_FAVOURITE_CTES},
+lab AS (SELECT DISTINCT movie_id, genre FROM
+        (SELECT movie_id, unnest(string_split(coalesce(genres, ''), '|')) AS genre FROM elig)),
+cand AS (SELECT DISTINCT t.user_id, lab.movie_id FROM t JOIN lab USING (genre)
+         WHERE NOT EXISTS (SELECT 1 FROM a WHERE a.user_id = t.user_id AND a.movie_id = lab.movie_id))
+SELECT user_id, CAST(rank AS INTEGER) AS rank, movie_id, title, genres, avg_rating, num_ratings FROM (
+  SELECT c.user_id, e.*, row_number() OVER (PARTITION BY c.user_id ORDER BY e.avg_rating DESC, e.movie_id) AS rank
+  FROM cand c JOIN elig e USING (movie_id)
+) WHERE rank <= 10
+"""
+
+GENRE_TOP_MOVIES_SQL = f"""
+WITH {_ELIGIBLE_CTES},
+lab AS (SELECT DISTINCT movie_id, genre FROM
+        (SELECT movie_id, unnest(string_split(coalesce(genres, ''), '|')) AS genre FROM elig))
+SELECT genre, CAST(rank AS INTEGER) AS rank, movie_id, title, avg_rating, num_ratings FROM (
+  SELECT lab.genre, e.*, row_number() OVER (PARTITION BY lab.genre ORDER BY e.avg_rating DESC, e.movie_id) AS rank
+  FROM lab JOIN elig e USING (movie_id)
+) WHERE rank <= 10
+"""
+
+RECOMMENDATION_COVERAGE_SQL = f"""
+WITH {_ELIGIBLE_CTES}, r AS ({FAVORITE_GENRE_RECOMMENDATIONS_SQL})
+SELECT (SELECT count(DISTINCT user_id) FROM a) AS n_active,
+       (SELECT count(DISTINCT user_id) FROM r) AS n_served,
+       (SELECT count(DISTINCT movie_id) FROM r) AS n_recommended,
+       (SELECT count(*) FROM elig) AS n_eligible,
+       CASE WHEN (SELECT count(*) FROM elig) = 0 THEN NULL
+            ELSE (SELECT count(DISTINCT movie_id) FROM r)::DOUBLE / (SELECT count(*) FROM elig) END AS coverage
+"""
+
+HOLDOUT_RECOMMENDATIONS_SQL = f"""
+WITH {_ELIGIBLE_CTES},
+s AS ({HOLDOUT_SPLIT_SQL}),
+tot AS (SELECT movie_id, sum(rating) AS s, count(*) AS n FROM a GROUP BY movie_id),
+train AS (SELECT s.user_id, s.movie_id, s.rating, a.title, a.genres FROM s JOIN a USING (user_id, movie_id)
+          WHERE NOT s.is_test),
+g AS (SELECT user_id, movie_id, rating, unnest(string_split(coalesce(genres, ''), '|')) AS genre
+      FROM train WHERE title IS NOT NULL),
+p AS (SELECT user_id, genre, count(*) AS num_ratings, avg(rating) AS avg_rating
+      FROM g GROUP BY user_id, genre HAVING count(*) >= 10),
+t AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY avg_rating DESC, genre) AS rank
+                     FROM p) WHERE rank <= 3),
+lab AS (SELECT DISTINCT movie_id, genre FROM
+        (SELECT movie_id, unnest(string_split(coalesce(genres, ''), '|')) AS genre FROM movies)),
+cand AS (SELECT DISTINCT t.user_id, lab.movie_id FROM t JOIN lab USING (genre)
+         WHERE NOT EXISTS (SELECT 1 FROM train WHERE train.user_id = t.user_id AND train.movie_id = lab.movie_id)),
+seen_stats AS (
+  SELECT c.user_id, c.movie_id, m.title,
+         (tot.s - coalesce(x.rating, 0)) / (tot.n - CASE WHEN x.rating IS NULL THEN 0 ELSE 1 END) AS avg_rating,
+         tot.n - CASE WHEN x.rating IS NULL THEN 0 ELSE 1 END AS num_ratings
+  FROM cand c JOIN tot USING (movie_id) JOIN movies m USING (movie_id)
+  LEFT JOIN (SELECT user_id, movie_id, rating FROM s WHERE is_test) x
+         ON x.user_id = c.user_id AND x.movie_id = c.movie_id
+)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, movie_id, title, avg_rating, num_ratings FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY avg_rating DESC, movie_id) AS rank
+  FROM seen_stats WHERE num_ratings >= 20 AND avg_rating >= 3.5
+) WHERE rank <= 500
+"""

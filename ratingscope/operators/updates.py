@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingscope.functions.validation import is_half_star, is_valid_change
+from ratingscope.operators.cleaning import CURRENT_RATINGS_SQL
 
 _KEY = ["user_id", "movie_id"]
 
@@ -107,3 +108,55 @@ def rating_history(ratings: DataFrame, updates: DataFrame) -> DataFrame:
     versions = events.withColumn("valid_to", F.lead("_t").over(order))
     return versions.filter(F.col("rating").isNotNull()).select(
         *_KEY, "rating", F.col("_t").alias("valid_from"), "valid_to", "source", "change_id")
+
+
+# DuckDB statements stating the same results; used to test the plans above.
+_VALID_CHANGES = """
+SELECT DISTINCT change_id, user_id, movie_id, rating, changed_at FROM rating_updates
+WHERE rating IS NULL OR rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)
+"""
+
+APPLY_RATING_UPDATES_SQL = f"""
+WITH r AS ({CURRENT_RATINGS_SQL}), c AS ({_VALID_CHANGES}),
+cand AS (SELECT user_id, movie_id, rating, rated_at AS t, 0 AS is_change, -1 AS cid FROM r
+         UNION ALL
+         SELECT user_id, movie_id, rating, changed_at, 1, change_id FROM c),
+w AS (SELECT *, row_number() OVER (PARTITION BY user_id, movie_id
+                                   ORDER BY t DESC NULLS LAST, is_change DESC, cid DESC) AS rn FROM cand)
+SELECT user_id, movie_id, rating, t AS updated_at FROM w WHERE rn = 1 AND rating IS NOT NULL
+"""
+
+CHANGE_FEED_QUALITY_SQL = f"""
+WITH r AS ({CURRENT_RATINGS_SQL}),
+d AS (SELECT DISTINCT change_id, user_id, movie_id, rating, changed_at FROM rating_updates),
+v AS (SELECT d.*, r.rated_at, r.user_id IS NOT NULL AS known,
+             d.rating IS NULL OR d.rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0) AS valid
+      FROM d LEFT JOIN r USING (user_id, movie_id))
+SELECT (SELECT count(*) FROM rating_updates) AS n_messages,
+       (SELECT count(*) FROM rating_updates) - (SELECT count(DISTINCT change_id) FROM rating_updates) AS n_redelivered,
+       count(*) FILTER (WHERE rating IS NOT NULL AND NOT valid) AS n_invalid,
+       count(*) FILTER (WHERE rating IS NULL) AS n_withdrawals,
+       count(*) FILTER (WHERE valid AND rated_at IS NOT NULL AND rated_at > changed_at) AS n_stale,
+       count(*) FILTER (WHERE valid AND NOT known) AS n_new_pairs
+FROM v
+"""
+
+RATING_HISTORY_SQL = f"""
+WITH c AS ({_VALID_CHANGES}),
+l AS (SELECT DISTINCT user_id, movie_id, rating, rated_at FROM ratings
+      WHERE movie_id IS NOT NULL AND rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)),
+e AS (SELECT user_id, movie_id, rating, rated_at AS t, 'ratings' AS source, NULL::BIGINT AS change_id, 0 AS src FROM l
+      UNION ALL
+      SELECT user_id, movie_id, rating, changed_at, 'update', change_id, 1 FROM c),
+o AS (SELECT *, lead(t) OVER (PARTITION BY user_id, movie_id
+                              ORDER BY t NULLS FIRST, src, CASE WHEN src = 0 THEN rating END NULLS FIRST,
+                                       change_id NULLS FIRST) AS valid_to FROM e)
+SELECT user_id, movie_id, rating, t AS valid_from, valid_to, source, change_id FROM o WHERE rating IS NOT NULL
+"""
+
+MOVIE_STATS_AFTER_UPDATES_SQL = f"""
+WITH u AS ({APPLY_RATING_UPDATES_SQL})
+SELECT movie_id, avg(rating) AS avg_rating, count(*) AS num_ratings,
+       movie_id IN (SELECT movie_id FROM movies) AS in_catalog
+FROM u GROUP BY movie_id
+"""
