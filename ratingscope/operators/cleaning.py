@@ -22,16 +22,17 @@ MIN_RATINGS = 100
 _NO_TIME = -(2 ** 59)
 
 
-def _recency_key(rated_at, rating):
+def recency_key(rated_at, rating):
+    """Packed (time, rating) key whose maximum is the current rating of a pair."""
     micros = F.coalesce(F.unix_micros(rated_at), F.lit(_NO_TIME))
     return micros * F.lit(16) + (rating * F.lit(2)).cast("long")
 
 
-def _decode_rating(key):
+def decode_rating(key):
     return key.bitwiseAND(F.lit(15)).cast("double") / F.lit(2.0)
 
 
-def _decode_time(key):
+def decode_time(key):
     micros = F.shiftright(key, 4)
     return F.when(micros != F.lit(_NO_TIME), F.timestamp_micros(micros))
 
@@ -50,12 +51,12 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
     latest = (
         valid_ratings(ratings)
         .groupBy("user_id", "movie_id")
-        .agg(F.max(_recency_key(F.col("rated_at"), F.col("rating"))).alias("_key"))
+        .agg(F.max(recency_key(F.col("rated_at"), F.col("rating"))).alias("_key"))
     )
     return latest.select(
         "user_id", "movie_id",
-        _decode_rating(F.col("_key")).alias("rating"),
-        _decode_time(F.col("_key")).alias("rated_at"),
+        decode_rating(F.col("_key")).alias("rating"),
+        decode_time(F.col("_key")).alias("rated_at"),
     )
 
 

@@ -15,7 +15,9 @@ from ratingscope.operators import (
     approx, cleaning, describe, evaluate, features, genres, predict, recommend, reports, updates,
 )
 from ratingscope.plans.study import RatingsStudy
-from ratingscope.session import output_root
+from ratingscope.session import checkpoint_dir, fresh_subdir, output_root
+from ratingscope.sources.tables import table_path
+from ratingscope.streaming import jobs as streaming
 from ratingscope.sources.sinks import write_table
 
 
@@ -403,3 +405,46 @@ def forward_prediction_evaluation(spark: SparkSession, data_dir: str) -> DataFra
         .select("user_id", "movie_id", "rating")
     )
     return predict.predict_ratings(s.active, targets, s.weights).select("user_id", "movie_id", "rating", "prediction")
+
+
+# Streaming jobs, each run over the whole table until it is consumed -----------------
+
+def _stream_dir(spark: SparkSession, name: str) -> str:
+    return fresh_subdir(checkpoint_dir(spark), name)
+
+
+def streaming_movie_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-movie statistics kept by the ratings stream."""
+    return streaming.streaming_movie_stats(spark, table_path(data_dir, "ratings"), _stream_dir(spark, "movie_stats"))
+
+
+def streaming_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-user genre profile kept by the ratings stream."""
+    s = _study(spark, data_dir)
+    return streaming.streaming_genre_profile(spark, table_path(data_dir, "ratings"), s.movies,
+                                             _stream_dir(spark, "genre_profile"))
+
+
+def streaming_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users reaching 100 distinct rated movies, detected by the ratings stream."""
+    return streaming.streaming_active_users(spark, table_path(data_dir, "ratings"), _stream_dir(spark, "active"))
+
+
+def streaming_daily_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily volume and mean from the ratings stream."""
+    return streaming.streaming_daily_ratings(spark, table_path(data_dir, "ratings"), _stream_dir(spark, "daily"))
+
+
+def streaming_rating_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change feed applied as a stream to the current ratings."""
+    s = _study(spark, data_dir)
+    return streaming.streaming_rating_upserts(spark, s.current, table_path(data_dir, "rating_updates"),
+                                              _stream_dir(spark, "upserts"))
+
+
+def streaming_recommendation_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommendations refreshed as the change feed streams in."""
+    s = _study(spark, data_dir)
+    return streaming.streaming_recommendation_refresh(spark, s.current, s.movies,
+                                                      table_path(data_dir, "rating_updates"),
+                                                      _stream_dir(spark, "refresh"))
