@@ -2,8 +2,9 @@
 
 ``data_dir`` holds the ``movies``, ``ratings`` and ``rating_updates`` Parquet
 tables.  Jobs whose result is a maintained table (recommendations,
-quarantine, merged ratings, metrics) write it below the output root
-(``ratingscope.session.output_root``) and return the written table.
+quarantine, merged ratings, metrics) write it into a new run folder below the
+output root (``ratingscope.session.output_root``) and return the written
+table; a run never replaces or removes the tables of earlier runs.
 """
 
 from __future__ import annotations
@@ -25,6 +26,11 @@ def _study(spark: SparkSession, data_dir: str) -> RatingsStudy:
     return RatingsStudy(spark, data_dir)
 
 
+def _run_root(spark: SparkSession, data_dir: str) -> str:
+    """A new folder for the tables one job run writes; earlier runs' tables are left untouched."""
+    return fresh_subdir(output_root(spark, data_dir), "run")
+
+
 # Cleaning and the working table ------------------------------------------
 
 def current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +41,7 @@ def current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_quality_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invalid ratings rows with the first reason they fail, written as the quarantine table."""
     s = _study(spark, data_dir)
-    return write_table(cleaning.rating_quality_check(s.ratings), output_root(spark, data_dir), "ratings_quarantine")
+    return write_table(cleaning.rating_quality_check(s.ratings), _run_root(spark, data_dir), "ratings_quarantine")
 
 
 def user_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +169,7 @@ def eligible_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def favorite_genre_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten recommendations per active user, written as the recommendations table."""
     s = _study(spark, data_dir)
-    return write_table(s.recommendations, output_root(spark, data_dir), "recommendations")
+    return write_table(s.recommendations, _run_root(spark, data_dir), "recommendations")
 
 
 def genre_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,7 +256,7 @@ def random_guess_test(spark: SparkSession, data_dir: str) -> DataFrame:
 def hidden_rating_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prediction study end to end; writes the per-user predictions and the metrics row."""
     s = _study(spark, data_dir)
-    root = output_root(spark, data_dir)
+    root = _run_root(spark, data_dir)
     predictions = write_table(s.predictions, root, "hidden_rating_predictions")
     errors = evaluate.prediction_errors(predictions, s.movies)
     mae = evaluate.mean_absolute_error(predictions).select(
@@ -334,7 +340,7 @@ def holdout_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_hit_rate_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recommendation study end to end; writes per-user hit rates and the summary row."""
     s = _study(spark, data_dir)
-    root = output_root(spark, data_dir)
+    root = _run_root(spark, data_dir)
     rates = write_table(s.hit_rates, root, "holdout_hit_rates")
     return write_table(evaluate.mean_hit_rate(rates, recommend.HOLDOUT_TOP_K), root, "holdout_hit_rate_summary")
 
@@ -361,7 +367,7 @@ def bootstrap_hit_rate_interval(spark: SparkSession, data_dir: str) -> DataFrame
 def apply_rating_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current ratings with the change feed merged in, written as the merged ratings table."""
     s = _study(spark, data_dir)
-    return write_table(s.merged, output_root(spark, data_dir), "ratings_merged")
+    return write_table(s.merged, _run_root(spark, data_dir), "ratings_merged")
 
 
 def change_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -373,26 +379,26 @@ def change_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Version history of every rating, written as the history table."""
     s = _study(spark, data_dir)
-    return write_table(updates.rating_history(s.ratings, s.rating_updates), output_root(spark, data_dir),
+    return write_table(updates.rating_history(s.ratings, s.rating_updates), _run_root(spark, data_dir),
                        "rating_history")
 
 
 def movie_stats_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-movie statistics over all users after the feed is merged; overwrites the statistics table."""
+    """Per-movie statistics over all users after the feed is merged, written as the statistics table."""
     s = _study(spark, data_dir)
     stats = s.merged.groupBy("movie_id").agg(F.avg("rating").alias("avg_rating"),
                                              F.count(F.lit(1)).alias("num_ratings"))
     catalog = s.movies.select("movie_id", F.lit(True).alias("_in"))
     out = stats.join(catalog, "movie_id", "left").select(
         "movie_id", "avg_rating", "num_ratings", F.coalesce(F.col("_in"), F.lit(False)).alias("in_catalog"))
-    return write_table(out, output_root(spark, data_dir), "movie_stats")
+    return write_table(out, _run_root(spark, data_dir), "movie_stats")
 
 
 def recommendations_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recommendations recomputed on the merged ratings; overwrites the recommendations table."""
+    """Recommendations recomputed on the merged ratings, written as a table."""
     s = _study(spark, data_dir)
     recs = recommend.recommend_from_favourites(s.merged_active, s.movies)
-    return write_table(recs, output_root(spark, data_dir), "recommendations_after_updates")
+    return write_table(recs, _run_root(spark, data_dir), "recommendations_after_updates")
 
 
 def forward_prediction_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:

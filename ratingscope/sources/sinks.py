@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame
 
 
 def write_table(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Overwrite table ``name`` under ``root`` with ``df`` and return it read back."""
+    """Write ``df`` as the new table ``name`` under ``root`` and return it read back.
+
+    The table must not exist yet: nothing already stored is replaced or removed.
+    """
     path = os.path.join(root, name)
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -218,7 +218,12 @@ def streaming_rating_upserts(spark: SparkSession, base: DataFrame, source: str,
 def streaming_recommendation_refresh(spark: SparkSession, base: DataFrame, movies: DataFrame, source: str,
                                      work_dir: str, files_per_trigger: int | None = None,
                                      until_done: bool = True) -> DataFrame:
-    """Refresh the recommendations table after each piece of the change feed is merged."""
+    """Refresh the recommendations table after each piece of the change feed is merged.
+
+    Each micro-batch writes the refreshed table as its own batch partition (a
+    re-run batch replaces only its own earlier attempt); the newest partition
+    is the current table, and older ones stay readable as snapshots.
+    """
     table = _path(work_dir, "recommendations")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -226,11 +231,12 @@ def streaming_recommendation_refresh(spark: SparkSession, base: DataFrame, movie
         merged = merged_ratings_table(session, base, work_dir).select(
             "user_id", "movie_id", "rating", F.col("updated_at").alias("rated_at"))
         active = cleaning.active_user_ratings(merged, movies)
-        recs = recommend.recommend_from_favourites(active, movies)
-        recs.write.mode("overwrite").parquet(table)
+        write_batch(recommend.recommend_from_favourites(active, movies), table, batch_id)
 
     stream_rating_changes(spark, source, work_dir, on_batch, files_per_trigger, until_done)
-    return spark.read.parquet(table)
+    snapshots = spark.read.parquet(table)
+    latest = snapshots.agg(F.max("batch_id")).first()[0]
+    return snapshots.filter(F.col("batch_id") == F.lit(latest)).drop("batch_id")
 
 
 # Landing CSV exports ----------------------------------------------------------------------
