@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingscope.functions.genres import genre_text
+from ratingscope.session import checkpoint_dir
 
 # Lower-cased runs of two or more letters, digits or underscores.
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
@@ -84,28 +85,42 @@ def similar_movies(movies: DataFrame, top_k: int = SIMILAR_TOP_K) -> DataFrame:
     tokens = genre_tokens(movies)
     idf = genre_idf(movies, tokens)
 
+    # Each distinct vector is named by the smallest movie id carrying it, so
+    # the pair aggregation below groups by two longs rather than two strings.
     signature = F.array_join(F.array_sort(F.collect_list(F.concat_ws(":", "token", F.col("tf").cast("string")))), ",")
-    members = tokens.groupBy("movie_id").agg(signature.alias("sig"))
-    vector_tokens = tokens.join(members, "movie_id").select("sig", "token", "tf").distinct()
-    vectors = genre_tfidf(vector_tokens.withColumnRenamed("sig", "movie_id"), idf).withColumnRenamed("movie_id", "sig")
+    by_movie = tokens.groupBy("movie_id").agg(signature.alias("_text"))
+    groups = by_movie.groupBy("_text").agg(F.min("movie_id").alias("sig"), F.count(F.lit(1)).alias("_size"))
+    # Both tables are catalog-sized and each feeds several branches below;
+    # checkpointing them computes them once and cuts the lineage for recovery.
+    checkpoint_dir(movies.sparkSession)
+    groups = groups.select("sig", "_size", "_text").checkpoint()
+    members = by_movie.join(groups, "_text").select("movie_id", "sig").checkpoint()
+    representatives = groups.select(F.col("sig").alias("movie_id"))
+    vectors = genre_tfidf(tokens.join(representatives, "movie_id", "left_semi"), idf).withColumnRenamed("movie_id", "sig")
+    vectors = vectors.checkpoint()
 
     a = vectors.select(F.col("sig").alias("a"), "token", F.col("weight").alias("wa"))
     b = vectors.select(F.col("sig").alias("b"), "token", F.col("weight").alias("wb"))
     pairs = a.join(b, "token").groupBy("a", "b").agg(F.sum(F.col("wa") * F.col("wb")).alias("similarity"))
     pairs = pairs.withColumn("_tie", tie_key(F.col("similarity")))
 
-    sizes = members.groupBy("sig").agg(F.count(F.lit(1)).alias("_size"))
-    smallest = (
-        members.withColumn("_r", F.row_number().over(Window.partitionBy("sig").orderBy("movie_id")))
-        .filter(F.col("_r") <= F.lit(keep)).select(F.col("sig").alias("b"), F.col("movie_id").alias("other_id"))
-    )
+    sizes = groups.select("sig", "_size")
     pairs = pairs.join(sizes.select(F.col("sig").alias("b"), F.least(F.col("_size"), F.lit(keep)).alias("_cap")), "b")
     by_a = Window.partitionBy("a").orderBy(F.col("_tie").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     level = Window.partitionBy("a", "_tie")
     pairs = pairs.withColumn("_ahead", F.sum("_cap").over(by_a) - F.sum("_cap").over(level))
     needed = pairs.filter(F.col("_ahead") < F.lit(keep)).select("a", "b", "similarity", "_tie")
 
+    smallest = (
+        members.withColumn("_r", F.row_number().over(Window.partitionBy("sig").orderBy("movie_id")))
+        .filter(F.col("_r") <= F.lit(keep)).select(F.col("sig").alias("b"), F.col("movie_id").alias("other_id"))
+    )
+    # A movie can lose only itself from its vector's list, so ``top_k + 1``
+    # candidates per vector suffice; cutting here keeps the fan-out to member
+    # movies at ``top_k + 1`` rows each however many vectors tie.
     candidates = needed.join(smallest, "b").select("a", "other_id", "similarity", "_tie")
+    by_vector = Window.partitionBy("a").orderBy(F.col("_tie").desc(), F.col("other_id").asc())
+    candidates = candidates.withColumn("_c", F.row_number().over(by_vector)).filter(F.col("_c") <= F.lit(keep))
     per_movie = members.select("movie_id", F.col("sig").alias("a")).join(candidates, "a").filter(
         F.col("movie_id") != F.col("other_id"))
     order = Window.partitionBy("movie_id").orderBy(F.col("_tie").desc(), F.col("other_id").asc())
