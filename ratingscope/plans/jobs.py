@@ -26,6 +26,11 @@ def _study(spark: SparkSession, data_dir: str) -> RatingsStudy:
     return RatingsStudy(spark, data_dir)
 
 
+def _evaluation_study(spark: SparkSession, data_dir: str) -> RatingsStudy:
+    """A study whose active-ratings table is written once: evaluation plans read it in many branches."""
+    return RatingsStudy(spark, data_dir, materialize=True)
+
+
 def _run_root(spark: SparkSession, data_dir: str) -> str:
     """A new folder for the tables one job run writes; earlier runs' tables are left untouched."""
     return fresh_subdir(output_root(spark, data_dir), "run")
@@ -245,7 +250,7 @@ def mean_absolute_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bootstrap_mae_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bootstrap interval of the MAE."""
-    return evaluate.bootstrap_mean_ci(_study(spark, data_dir).errors, "abs_error", "user_id")
+    return evaluate.bootstrap_mean_ci(_evaluation_study(spark, data_dir).errors, "abs_error", "user_id")
 
 
 def random_guess_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,7 +260,7 @@ def random_guess_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hidden_rating_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prediction study end to end; writes the per-user predictions and the metrics row."""
-    s = _study(spark, data_dir)
+    s = _evaluation_study(spark, data_dir)
     root = _run_root(spark, data_dir)
     predictions = write_table(s.predictions, root, "hidden_rating_predictions")
     errors = evaluate.prediction_errors(predictions, s.movies)
@@ -328,18 +333,18 @@ def expand_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommendation_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out movies caught by title."""
-    s = _study(spark, data_dir)
+    s = _evaluation_study(spark, data_dir)
     return evaluate.recommendation_hits(s.split, evaluate.expand_by_title(s.holdout_recs, s.movies))
 
 
 def holdout_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user hold-out hit rates at 500."""
-    return _study(spark, data_dir).hit_rates
+    return _evaluation_study(spark, data_dir).hit_rates
 
 
 def holdout_hit_rate_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recommendation study end to end; writes per-user hit rates and the summary row."""
-    s = _study(spark, data_dir)
+    s = _evaluation_study(spark, data_dir)
     root = _run_root(spark, data_dir)
     rates = write_table(s.hit_rates, root, "holdout_hit_rates")
     return write_table(evaluate.mean_hit_rate(rates, recommend.HOLDOUT_TOP_K), root, "holdout_hit_rate_summary")
@@ -347,19 +352,19 @@ def holdout_hit_rate_evaluation(spark: SparkSession, data_dir: str) -> DataFrame
 
 def hit_rate_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean hit rates at K = 10, 50, 100, 500."""
-    s = _study(spark, data_dir)
+    s = _evaluation_study(spark, data_dir)
     return evaluate.hit_rate_by_k(s.active, s.split, s.holdout_recs, s.movies)
 
 
 def hit_rate_by_activity_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hit rates per user activity band."""
-    s = _study(spark, data_dir)
+    s = _evaluation_study(spark, data_dir)
     return evaluate.hit_rate_by_activity_band(s.hit_rates, s.active)
 
 
 def bootstrap_hit_rate_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bootstrap interval of the mean hit rate."""
-    return evaluate.bootstrap_mean_ci(_study(spark, data_dir).hit_rates, "hit_rate", "user_id")
+    return evaluate.bootstrap_mean_ci(_evaluation_study(spark, data_dir).hit_rates, "hit_rate", "user_id")
 
 
 # Change feed ---------------------------------------------------------------------

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from ratingscope.operators import (
     cleaning, describe, evaluate, features, genres, predict, recommend, reports, sampling, updates,
 )
+from ratingscope.session import checkpoint_dir, fresh_subdir
+from ratingscope.sources.sinks import write_table
 from ratingscope.sources.tables import read_movies, read_rating_updates, read_ratings
 
 
@@ -24,11 +26,16 @@ class RatingsStudy:
     """Lazy DataFrames of every stage of the ratings study over one data folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str, min_ratings: int = cleaning.MIN_RATINGS,
-                 seed: int = sampling.SEED):
+                 seed: int = sampling.SEED, materialize: bool = False):
+        """``materialize`` writes the active-ratings working table once (as Parquet
+        under ``spark.checkpoint.dir``) and reads it back, for jobs whose plans
+        use it in many branches; otherwise every branch recomputes the cleaning
+        shuffle from the raw log."""
         self.spark = spark
         self.data_dir = data_dir
         self.min_ratings = min_ratings
         self.seed = seed
+        self.materialize = materialize
 
     # Inputs -------------------------------------------------------------
     @cached_property
@@ -50,7 +57,11 @@ class RatingsStudy:
 
     @cached_property
     def active(self) -> DataFrame:
-        return cleaning.active_user_ratings(self.current, self.movies, self.min_ratings)
+        active = cleaning.active_user_ratings(self.current, self.movies, self.min_ratings)
+        if not self.materialize:
+            return active
+        folder = fresh_subdir(checkpoint_dir(self.spark), "study")
+        return write_table(active, folder, "active_user_ratings")
 
     @cached_property
     def merged(self) -> DataFrame:
