@@ -167,10 +167,8 @@ def _similarity(idf) -> Column:
 
 def _similar_links(pairs: DataFrame, texts: DataFrame, idf) -> DataFrame:
     """Those of the ``pairs`` (node, centre) whose texts reach the threshold, as links ``a``, ``b``."""
-    asked = pairs.select("node").union(pairs.select("centre")).distinct()
-    needed = stored(texts.join(asked, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")), "texts")
-    beside = (pairs.join(needed.withColumnRenamed("text", "text_a"), "node")
-              .join(needed.select(F.col("node").alias("centre"), F.col("text").alias("text_b")), "centre"))
+    beside = (pairs.join(texts.withColumnRenamed("text", "text_a"), "node")
+              .join(texts.select(F.col("node").alias("centre"), F.col("text").alias("text_b")), "centre"))
     return beside.filter(_similarity(idf) >= THRESHOLD).select(F.col("node").alias("a"), F.col("centre").alias("b"))
 
 
@@ -185,7 +183,10 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     members = rows.filter("node is not null").groupBy("node").agg(F.first("bands").alias("bands"))
     members = members.select("node", F.explode("bands").alias("band"))
     buckets = members.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low <> high")
-    shared = stored(members.join(buckets, "band"), "buckets")
+    shared = stored(members.join(buckets, "band").select("node", "low", "high").distinct(), "buckets")
+    # Only texts that share a bucket are compared, so only those are moved, and once.
+    texts = texts.join(shared.select("node").distinct(), "node", "left_semi")
+    texts = stored(texts.groupBy("node").agg(F.first("text").alias("text")), "texts")
 
     pairs = stored(shared.filter("node <> low").select("node", F.col("low").alias("centre")).distinct(), "pairs")
     links = stored(_similar_links(pairs, texts, idf), "links")
@@ -193,9 +194,9 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
 
     # Texts that are not in the centre's class yet meet the other end of the bucket.
     label = lambda name, alias: labels.select(F.col("node").alias(name), F.col("label").alias(alias))
-    apart = (shared.filter("node <> high").select("node", "low", F.col("high").alias("centre")).distinct()
+    apart = (shared.filter("node <> high").select("node", F.col("high").alias("centre")).distinct()
              .join(label("node", "of_node"), "node", "left").join(label("centre", "of_centre"), "centre", "left")
-             .filter(F.coalesce("of_node", "node") != F.coalesce("of_centre", "centre")).select("node", "centre").distinct())
+             .filter(F.coalesce("of_node", "node") != F.coalesce("of_centre", "centre")).select("node", "centre"))
     more = stored(_similar_links(stored(apart, "pairs"), texts, idf), "links")
     if not more.isEmpty():
         labels = connected_components(links.union(more))
