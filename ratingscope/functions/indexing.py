@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratingscope.session import checkpoint_dir, fresh_subdir
+from ratingscope.sources.sinks import write_table
+
 
 def with_row_index(df: DataFrame, order_col: str, index_col: str = "idx", total_col: str | None = None) -> DataFrame:
     """Number the rows 0..n-1 by ``order_col`` ascending (values must be unique).
@@ -12,9 +15,12 @@ def with_row_index(df: DataFrame, order_col: str, index_col: str = "idx", total_
     The rows are range-partitioned on the order column, numbered within each
     range, and shifted by the row counts of the ranges before it.  The offset
     table has one row per range, so it is broadcast safely; no task ever holds
-    more than one range.  With ``total_col`` the row count n is attached too.
+    more than one range.  Where one range ends and the next begins is sampled
+    anew each time Spark runs the partitioning, so the ranged rows are written
+    once and every use reads the same ranges.  With ``total_col`` the row count n is attached too.
     """
     ranged = df.repartitionByRange(F.col(order_col)).withColumn("_range", F.spark_partition_id())
+    ranged = write_table(ranged, fresh_subdir(checkpoint_dir(df.sparkSession), "row-index"), "ranges")
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_range").orderBy(order_col)) - 1)
     counts = local.groupBy("_range").agg(F.count(F.lit(1)).alias("_c"))

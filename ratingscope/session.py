@@ -22,8 +22,12 @@ SESSION_DEFAULTS = {
 
 
 def build_session(master: str = "local[*]", app_name: str = "ratingscope",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
+                  shuffle_partitions: int = 200, extra: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    Adaptive execution merges small shuffle partitions but never adds any, so
+    the default is high; large clusters should raise it.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(SESSION_DEFAULTS)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -46,6 +50,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not configured:
         configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = os.path.join(_warehouse(spark), "_checkpoints")
         spark.conf.set("spark.checkpoint.dir", configured)
     spark.sparkContext.setCheckpointDir(configured)
