@@ -35,12 +35,27 @@ RATING_UPDATES_SCHEMA = StructType([
 ])
 
 
-def table_path(data_dir: str, name: str) -> str:
+def storage_path(spark: SparkSession, location: str):
+    """The Hadoop file system and path of a location: a plain path or a URI of any storage Spark reads."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    files, path = storage_path(spark, location)
+    return files.exists(path)
+
+
+def is_folder(spark: SparkSession, location: str) -> bool:
+    files, path = storage_path(spark, location)
+    return files.exists(path) and files.getFileStatus(path).isDirectory()
+
+
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Location of a table in a data folder: ``<dir>/<name>.parquet`` or ``<dir>/<name>``."""
     single = os.path.join(data_dir, f"{name}.parquet")
-    if "://" in data_dir or os.path.exists(single):
-        return single
-    return os.path.join(data_dir, name)
+    plain = os.path.join(data_dir, name)
+    return plain if not exists(spark, single) and exists(spark, plain) else single
 
 
 def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -50,14 +65,14 @@ def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def read_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog: movie_id, title, genres."""
-    return _read(spark, table_path(data_dir, "movies"), MOVIES_SCHEMA)
+    return _read(spark, table_path(spark, data_dir, "movies"), MOVIES_SCHEMA)
 
 
 def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw ratings log as exported: user_id, movie_id, rating, rated_at."""
-    return _read(spark, table_path(data_dir, "ratings"), RATINGS_SCHEMA)
+    return _read(spark, table_path(spark, data_dir, "ratings"), RATINGS_SCHEMA)
 
 
 def read_rating_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating change feed: change_id, user_id, movie_id, rating, changed_at."""
-    return _read(spark, table_path(data_dir, "rating_updates"), RATING_UPDATES_SCHEMA)
+    return _read(spark, table_path(spark, data_dir, "rating_updates"), RATING_UPDATES_SCHEMA)
