@@ -28,13 +28,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
+from ratingscope.functions.genres import genre_labels
 from ratingscope.functions.validation import is_valid_change, is_valid_rating_row
-from ratingscope.operators import cleaning, describe, genres, recommend, updates
+from ratingscope.operators import cleaning, recommend, updates
 from ratingscope.sources import csv_files
 from ratingscope.sources.tables import RATING_UPDATES_SCHEMA, RATINGS_SCHEMA
-from ratingscope.streaming.sources import batch_partition, read_batches, table_stream, write_batch
+from ratingscope.streaming.sources import batch_partition, newest_batch, read_batches, table_stream, write_batch
 
 PAIR_SCHEMA = StructType([
     StructField("user_id", LongType()), StructField("movie_id", LongType()), StructField("key", LongType())])
@@ -92,29 +93,72 @@ def current_pairs(spark: SparkSession, work_dir: str, before_batch: int | None =
                          cleaning.decode_time(F.col("key")).alias("rated_at"))
 
 
+MOVIE_CHANGE_SCHEMA = StructType([
+    StructField("movie_id", LongType()), StructField("n", LongType()), StructField("half_stars", LongType())])
+GENRE_CHANGE_SCHEMA = StructType([
+    StructField("user_id", LongType()), StructField("genre", StringType()), StructField("n", LongType()),
+    StructField("half_stars", LongType())])
+
+
+def rating_changes(changed: DataFrame, work_dir: str, batch_id: int) -> DataFrame:
+    """What a batch's changed pairs add to counts (``n``) and sums (``half_stars``, whole numbers).
+
+    A pair's earlier rating is looked up in the log of earlier batches, of
+    which only the batch's own pairs are kept.
+    """
+    half = lambda key: (cleaning.decode_rating(F.col(key)) * 2).cast("long")
+    log = read_batches(changed.sparkSession, _path(work_dir, "pair_log"), PAIR_SCHEMA, with_batch_id=True)
+    before = (log.filter(F.col("batch_id") < batch_id).join(changed.select("user_id", "movie_id"),
+                                                            ["user_id", "movie_id"], "left_semi")
+              .groupBy("user_id", "movie_id").agg(F.max("key").alias("_old")))
+    return changed.join(before, ["user_id", "movie_id"], "left").select(
+        "user_id", "movie_id", F.when(F.col("_old").isNull(), 1).otherwise(0).cast("long").alias("n"),
+        (half("key") - F.coalesce(half("_old"), F.lit(0))).alias("half_stars"))
+
+
 def streaming_movie_stats(spark: SparkSession, source: str, work_dir: str, files_per_trigger: int | None = None,
                           until_done: bool = True) -> DataFrame:
-    """Keep per-movie mean and count of current ratings while ratings stream in."""
-    stream_current_pairs(spark, source, work_dir, None, files_per_trigger, until_done)
+    """Keep per-movie mean and count of current ratings while ratings stream in.
+
+    Every batch adds its changes per movie to the statistics table, so the
+    table is up to date after each batch and reading it never touches ratings.
+    """
+    def on_batch(changed: DataFrame, batch_id: int) -> None:
+        changes = rating_changes(changed, work_dir, batch_id).groupBy("movie_id").agg(
+            F.sum("n").alias("n"), F.sum("half_stars").alias("half_stars"))
+        write_batch(changes, _path(work_dir, "movie_stats"), batch_id)
+
+    stream_current_pairs(spark, source, work_dir, on_batch, files_per_trigger, until_done)
     return movie_stats_table(spark, work_dir)
 
 
 def movie_stats_table(spark: SparkSession, work_dir: str) -> DataFrame:
-    """The movie statistics over all users' current ratings."""
-    return describe.movie_stats(current_pairs(spark, work_dir))
+    """The movie statistics over all users' current ratings, as of the last batch."""
+    changes = read_batches(spark, _path(work_dir, "movie_stats"), MOVIE_CHANGE_SCHEMA)
+    totals = changes.groupBy("movie_id").agg(F.sum("n").alias("num_ratings"), F.sum("half_stars").alias("_half"))
+    return totals.select("movie_id", (F.col("_half") / 2 / F.col("num_ratings")).alias("avg_rating"), "num_ratings")
 
 
 def streaming_genre_profile(spark: SparkSession, source: str, movies: DataFrame, work_dir: str,
                             min_count: int = 10, files_per_trigger: int | None = None,
                             until_done: bool = True) -> DataFrame:
     """Keep every user's per-genre count and mean of current ratings while ratings stream in."""
-    stream_current_pairs(spark, source, work_dir, None, files_per_trigger, until_done)
-    return genre_profile_table(spark, movies, work_dir, min_count)
+    def on_batch(changed: DataFrame, batch_id: int) -> None:
+        changes = rating_changes(changed, work_dir, batch_id).join(movies.select("movie_id", "title", "genres"), "movie_id")
+        changes = changes.select("user_id", "n", "half_stars", F.explode(genre_labels(F.col("genres"))).alias("genre"))
+        write_batch(changes.groupBy("user_id", "genre").agg(F.sum("n").alias("n"), F.sum("half_stars").alias("half_stars")),
+                    _path(work_dir, "genre_profile"), batch_id)
+
+    stream_current_pairs(spark, source, work_dir, on_batch, files_per_trigger, until_done)
+    return genre_profile_table(spark, work_dir, min_count)
 
 
-def genre_profile_table(spark: SparkSession, movies: DataFrame, work_dir: str, min_count: int = 10) -> DataFrame:
-    rows = current_pairs(spark, work_dir).join(movies.select("movie_id", "title", "genres"), "movie_id")
-    return genres.genre_profile(genres.genre_ratings(rows), min_count)
+def genre_profile_table(spark: SparkSession, work_dir: str, min_count: int = 10) -> DataFrame:
+    """The genre profile of every user, as of the last batch."""
+    changes = read_batches(spark, _path(work_dir, "genre_profile"), GENRE_CHANGE_SCHEMA)
+    totals = changes.groupBy("user_id", "genre").agg(F.sum("n").alias("num_ratings"), F.sum("half_stars").alias("_half"))
+    return totals.filter(F.col("num_ratings") >= min_count).select(
+        "user_id", "genre", "num_ratings", (F.col("_half") / 2 / F.col("num_ratings")).alias("avg_rating"))
 
 
 def streaming_active_users(spark: SparkSession, source: str, work_dir: str, min_ratings: int = 100,
@@ -234,24 +278,26 @@ def streaming_recommendation_refresh(spark: SparkSession, base: DataFrame, movie
         write_batch(recommend.recommend_from_favourites(active, movies), table, batch_id)
 
     stream_rating_changes(spark, source, work_dir, on_batch, files_per_trigger, until_done)
-    snapshots = spark.read.parquet(table)
-    latest = snapshots.agg(F.max("batch_id")).first()[0]
-    return snapshots.filter(F.col("batch_id") == F.lit(latest)).drop("batch_id")
+    empty = recommend.recommend_from_favourites(cleaning.active_user_ratings(base, movies), movies)
+    return newest_batch(spark, table, empty.schema)
 
 
 # Landing CSV exports ----------------------------------------------------------------------
 
-def streaming_ratings_ingest(spark: SparkSession, landing_dir: str, work_dir: str, files_per_trigger: int = 1,
+def streaming_ratings_ingest(spark: SparkSession, landing_dir: str, work_dir: str, files_per_trigger: int = 100,
                              until_done: bool = True) -> DataFrame:
     """Ingest rating CSV exports as they land: valid rows to the ratings table, the rest to quarantine.
 
-    Files are read with the declared export schema (header lines skipped);
+    Columns are taken by the name in the header of the files that have landed;
+    a later file with another header stops the stream instead of loading values
+    into the wrong columns.  A line with too few or too many fields is rejected;
     each micro-batch's rows go to its own partition of both tables, so a
     batch re-run after a stop replaces its first attempt.
     """
     ratings_table = _path(work_dir, "ratings")
     quarantine_table = _path(work_dir, "ratings_quarantine")
-    schema = csv_files.declared_text_schema(csv_files.RATINGS_CSV_COLUMNS, csv_files.RATINGS_CSV_COLUMNS)
+    schema = csv_files.declared_text_schema(
+        csv_files.header_columns(spark, landing_dir) or csv_files.RATINGS_CSV_COLUMNS, csv_files.RATINGS_CSV_COLUMNS)
     raw = (spark.readStream.schema(schema).options(**csv_files.CSV_OPTIONS)
            .option("maxFilesPerTrigger", files_per_trigger).csv(landing_dir))
     parsed = csv_files.parse_ratings(raw)

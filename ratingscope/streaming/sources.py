@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
+from ratingscope.sources.sinks import committed_folders
+from ratingscope.sources.tables import exists, is_folder
+
 
 def table_stream(spark: SparkSession, location: str, schema: StructType, files_per_trigger: int | None = None) -> DataFrame:
     """Read a Parquet table as a stream of its files, in arrival order.
@@ -18,8 +20,7 @@ def table_stream(spark: SparkSession, location: str, schema: StructType, files_p
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    local_folder = "://" not in location and os.path.isdir(location)
-    if location.endswith(".parquet") and not local_folder:
+    if location.endswith(".parquet") and not is_folder(spark, location):
         folder, name = os.path.split(location)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(location)
@@ -43,7 +44,14 @@ def read_batches(spark: SparkSession, root: str, schema: StructType, with_batch_
     """All micro-batch partitions of a table written with ``write_batch`` (empty if none yet)."""
     columns = schema.fieldNames() + (["batch_id"] if with_batch_id else [])
     full = StructType(schema.fields + ([StructField("batch_id", LongType())] if with_batch_id else []))
-    try:
-        return spark.read.schema(full).parquet(root).select(*columns)
-    except AnalysisException:
+    if not exists(spark, root):
         return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(root).select(*columns)
+
+
+def newest_batch(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """The rows of the last completed micro-batch of a table, also when it has none."""
+    done = committed_folders(spark, root, "batch_id=")
+    if not done:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(batch_partition(root, max(map(int, done))))
