@@ -87,6 +87,12 @@ def active_users(current: DataFrame, min_ratings: int = MIN_RATINGS) -> DataFram
     )
 
 
+def ratings_of_active_users(current: DataFrame, min_ratings: int = MIN_RATINGS) -> DataFrame:
+    """Current ratings of active users, without the catalog."""
+    users = active_users(current, min_ratings).select("user_id")
+    return current.join(users, "user_id", "left_semi").select("user_id", "movie_id", "rating")
+
+
 def active_user_ratings(current: DataFrame, movies: DataFrame, min_ratings: int = MIN_RATINGS) -> DataFrame:
     """Current ratings of active users with the movie's title and genres (null if uncatalogued).
 
@@ -95,10 +101,8 @@ def active_user_ratings(current: DataFrame, movies: DataFrame, min_ratings: int
     when its measured size is under the broadcast threshold and otherwise
     sort-merge joins with skewed partitions (the hot movie) split by AQE.
     """
-    users = active_users(current, min_ratings).select("user_id")
-    kept = current.join(users, "user_id", "left_semi")
     return (
-        kept.join(movies.select("movie_id", "title", "genres"), "movie_id", "left")
+        ratings_of_active_users(current, min_ratings).join(movies.select("movie_id", "title", "genres"), "movie_id", "left")
         .select("user_id", "movie_id", "rating", "title", "genres")
     )
 

@@ -142,10 +142,26 @@ def expand_by_title(recommendations: DataFrame, movies: DataFrame) -> DataFrame:
     return titles.join(movies.select("movie_id", "title"), "title").select("user_id", "movie_id").distinct()
 
 
-def recommendation_hits(split: DataFrame, expanded: DataFrame) -> DataFrame:
-    """Held-out (user, movie) rows caught by the user's title-expanded recommendations."""
+def recommendation_hits(split: DataFrame, recommendations: DataFrame, movies: DataFrame) -> DataFrame:
+    """Held-out (user, movie) rows whose title is among the user's recommended titles.
+
+    Starts from the held-out movies, which are far fewer than the recommended
+    titles' namesakes.
+    """
+    titles = movies.select("movie_id", "title")
+    recommended = recommendations.select("user_id", "movie_id").join(titles, "movie_id").select("user_id", "title")
+    tests = split.filter(F.col("is_test")).select("user_id", "movie_id").distinct()
+    return tests.join(titles, "movie_id").join(recommended, ["user_id", "title"], "left_semi").select("user_id", "movie_id")
+
+
+def hit_rate_by_genre(split: DataFrame, hits: DataFrame, movies: DataFrame) -> DataFrame:
+    """Share of held-out ratings that were recommended, per genre label of the held-out movie."""
     tests = split.filter(F.col("is_test")).select("user_id", "movie_id").distinct()
-    return tests.join(expanded, ["user_id", "movie_id"], "left_semi")
+    tests = tests.join(hits.withColumn("_hit", F.lit(1)), ["user_id", "movie_id"], "left")
+    labels = movies.select("movie_id", F.explode(distinct_genre_labels(F.col("genres"))).alias("genre"))
+    return tests.join(labels, "movie_id").groupBy("genre").agg(
+        F.count(F.lit(1)).alias("n_test"), F.count("_hit").alias("n_hits"),
+        (F.count("_hit") / F.count(F.lit(1))).alias("hit_rate"))
 
 
 def holdout_hit_rates(active: DataFrame, split: DataFrame, recommendations: DataFrame, movies: DataFrame,
@@ -157,7 +173,7 @@ def holdout_hit_rates(active: DataFrame, split: DataFrame, recommendations: Data
     """
     tests = split.filter(F.col("is_test")).select("user_id", "movie_id").distinct()
     n_test = tests.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_test"))
-    by_title = recommendation_hits(split, expand_by_title(recommendations, movies)).groupBy("user_id").agg(
+    by_title = recommendation_hits(split, recommendations, movies).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("_hits"))
     by_id = tests.join(recommendations.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_semi") \
         .groupBy("user_id").agg(F.count(F.lit(1)).alias("_hits_id"))
@@ -215,8 +231,9 @@ def hit_rate_by_k(active: DataFrame, split: DataFrame, recommendations: DataFram
         (F.coalesce(F.col("_hits"), F.lit(0)) / F.col("n_test")).alias("hit_rate"),
         (F.coalesce(F.col("_hits_id"), F.lit(0)) / F.col("n_test")).alias("hit_rate_id"),
     )
-    return rates.groupBy(F.col("k").cast("int").alias("k")).agg(
-        F.count(F.lit(1)).alias("n_users"),
+    every_k = active.sparkSession.createDataFrame([(k,) for k in ks], "k int")
+    return every_k.join(rates, "k", "left").groupBy("k").agg(
+        F.count("hit_rate").alias("n_users"),
         F.avg("hit_rate").alias("mean_hit_rate"),
         F.avg("hit_rate_id").alias("mean_hit_rate_id"),
     )
@@ -332,3 +349,13 @@ SELECT CAST(k AS INTEGER) AS k, count(*) AS n_users, avg(hits::DOUBLE / n_test)
        avg(hits_id::DOUBLE / n_test) AS mean_hit_rate_id
 FROM per GROUP BY k
 """
+
+HIT_RATE_BY_GENRE_SQL = f"""
+WITH {_HIT_RATE_CTES},
+t AS (SELECT DISTINCT user_id, movie_id FROM ({HOLDOUT_SPLIT_SQL}) WHERE is_test),
+g AS (SELECT DISTINCT movie_id, unnest(string_split(coalesce(genres, ''), '|')) AS genre FROM movies)
+SELECT genre, count(*) AS n_test, count(h.movie_id) AS n_hits, count(h.movie_id) / count(*) AS hit_rate
+FROM t JOIN g USING (movie_id) LEFT JOIN (SELECT DISTINCT user_id, movie_id FROM hits) h
+  ON h.user_id = t.user_id AND h.movie_id = t.movie_id
+GROUP BY genre
+"""

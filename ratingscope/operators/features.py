@@ -101,7 +101,8 @@ def similar_movies(movies: DataFrame, top_k: int = SIMILAR_TOP_K) -> DataFrame:
 
     a = vectors.select(F.col("sig").alias("a"), "token", F.col("weight").alias("wa"))
     b = vectors.select(F.col("sig").alias("b"), "token", F.col("weight").alias("wb"))
-    pairs = a.join(b, "token").groupBy("a", "b").agg(F.sum(F.col("wa") * F.col("wb")).alias("similarity"))
+    pairs = a.join(b, "token").groupBy("a", "b").agg(
+        F.least(F.sum(F.col("wa") * F.col("wb")), F.lit(1.0)).alias("similarity"))  # rounding may exceed 1
     pairs = pairs.withColumn("_tie", tie_key(F.col("similarity")))
 
     sizes = groups.select("sig", "_size")

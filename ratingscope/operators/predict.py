@@ -70,7 +70,7 @@ def pair_similarities(train: DataFrame, targets: DataFrame, weights: DataFrame)
     return (
         t.join(j, ["user_id", "token"])
         .groupBy("user_id", "target_id", "movie_id", "rating")
-        .agg(F.sum(F.col("_wt") * F.col("weight")).alias("similarity"))
+        .agg(F.least(F.sum(F.col("_wt") * F.col("weight")), F.lit(1.0)).alias("similarity"))
     )
 
 
@@ -85,6 +85,16 @@ def prediction_explanations(train: DataFrame, predicted: DataFrame, weights: Dat
         "user_id", F.col("rank").cast("int").alias("rank"), "movie_id", "title", "rating", "similarity")
 
 
+def prediction_evidence(train: DataFrame, predicted: DataFrame, weights: DataFrame, movies: DataFrame) -> DataFrame:
+    """How many of the user's other ratings stand behind each prediction, and their summed similarity."""
+    sims = pair_similarities(train, predicted.select("user_id", "movie_id"), weights).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("similarity").alias("_sum"))
+    catalog = movies.select("movie_id", F.lit(True).alias("_in"))
+    return predicted.join(sims, "user_id", "left").join(catalog, "movie_id", "left").select(
+        "user_id", "movie_id", F.coalesce("_in", F.lit(False)).alias("in_catalog"),
+        F.coalesce("_n", F.lit(0)).alias("n_similar"), F.coalesce("_sum", F.lit(0.0)).alias("similarity_sum"), "prediction")
+
+
 # DuckDB statements stating the same results in the plain pairwise form
 # (cosine of every training movie with the hidden one); used to test the
 # token-profile plan above.

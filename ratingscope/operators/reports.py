@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratingscope.functions.genres import distinct_genre_labels
 from ratingscope.operators.genres import MIN_COUNT, genre_profile, genre_ratings, top_genres
 
 CHART_GENRES = 5
@@ -50,3 +51,18 @@ def sampled_user_recommendations(sample: DataFrame, recommendations: DataFrame)
     return _sampled(sample).join(recs, "user_id", "left").select(
         F.col("draw").cast("int").alias("draw"), "user_id", "rank", "movie_id", "title", "genres",
         "avg_rating", "num_ratings")
+
+
+def recommendation_genre_spread(users: DataFrame, recommendations: DataFrame, favourites: DataFrame) -> DataFrame:
+    """Per user, how many genre labels the recommendations cover and which favourite supplied each one."""
+    labelled = recommendations.select("user_id", "rank", F.explode(distinct_genre_labels(F.col("genres"))).alias("genre"))
+    liked = favourites.select("user_id", "genre", F.col("rank").alias("_liked"))
+    per_movie = labelled.join(liked, ["user_id", "genre"], "left").groupBy("user_id", "rank").agg(
+        F.collect_set("genre").alias("_labels"), F.min_by("genre", "_liked").alias("_by"))
+    per_user = per_movie.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n"), F.size(F.array_distinct(F.flatten(F.collect_list("_labels")))).alias("g"),
+        F.transform(F.array_sort(F.collect_list(F.struct("rank", "_by"))), lambda x: x["_by"]).alias("by"))
+    return users.select("user_id").distinct().join(per_user, "user_id", "left").select(
+        "user_id", F.coalesce("n", F.lit(0)).cast("long").alias("n_recommendations"),
+        F.coalesce("g", F.lit(0)).cast("long").alias("n_genres"),
+        F.coalesce("by", F.array().cast("array<string>")).alias("supplied_by"))

@@ -2,9 +2,9 @@
 
 ``data_dir`` holds the ``movies``, ``ratings`` and ``rating_updates`` Parquet
 tables.  Jobs whose result is a maintained table (recommendations,
-quarantine, merged ratings, metrics) write it into a new run folder below the
-output root (``ratingscope.session.output_root``) and return the written
-table; a run never replaces or removes the tables of earlier runs.
+quarantine, merged ratings, metrics) publish it under its name below the output
+root (``ratingscope.session.output_root``), where ``sources.sinks.current_table``
+finds the newest version; earlier versions stay.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from ratingscope.plans.study import RatingsStudy
 from ratingscope.session import checkpoint_dir, fresh_subdir, output_root
 from ratingscope.sources.tables import table_path
 from ratingscope.streaming import jobs as streaming
-from ratingscope.sources.sinks import write_table
+from ratingscope.sources.sinks import publish_table, write_table
 
 
 def _study(spark: SparkSession, data_dir: str) -> RatingsStudy:
@@ -46,7 +46,7 @@ def current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_quality_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invalid ratings rows with the first reason they fail, written as the quarantine table."""
     s = _study(spark, data_dir)
-    return write_table(cleaning.rating_quality_check(s.ratings), _run_root(spark, data_dir), "ratings_quarantine")
+    return publish_table(cleaning.rating_quality_check(s.ratings), output_root(spark, data_dir), "ratings_quarantine")
 
 
 def user_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,22 +79,22 @@ def genre_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of active users' ratings."""
-    return describe.describe_ratings(_study(spark, data_dir).active)
+    return describe.describe_ratings(_study(spark, data_dir).active_plain)
 
 
 def describe_ratings_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of ratings per movie."""
-    return describe.describe_ratings_per_movie(_study(spark, data_dir).active)
+    return describe.describe_ratings_per_movie(_study(spark, data_dir).active_plain)
 
 
 def describe_ratings_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of ratings per active user."""
-    return describe.describe_ratings_per_user(_study(spark, data_dir).active)
+    return describe.describe_ratings_per_user(_study(spark, data_dir).active_plain)
 
 
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct users, movies and rows of the working table."""
-    return describe.dataset_overview(_study(spark, data_dir).active)
+    return describe.dataset_overview(_study(spark, data_dir).active_plain)
 
 
 def movie_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,7 +174,7 @@ def eligible_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def favorite_genre_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten recommendations per active user, written as the recommendations table."""
     s = _study(spark, data_dir)
-    return write_table(s.recommendations, _run_root(spark, data_dir), "recommendations")
+    return publish_table(s.recommendations, output_root(spark, data_dir), "recommendations")
 
 
 def genre_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -322,7 +322,7 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-500 recommendations per user with only that user's test rows unknown."""
-    return _study(spark, data_dir).holdout_recs
+    return _evaluation_study(spark, data_dir).holdout_recs
 
 
 def expand_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -334,7 +334,25 @@ def expand_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommendation_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out movies caught by title."""
     s = _evaluation_study(spark, data_dir)
-    return evaluate.recommendation_hits(s.split, evaluate.expand_by_title(s.holdout_recs, s.movies))
+    return evaluate.recommendation_hits(s.split, s.holdout_recs, s.movies)
+
+
+def hit_rate_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out recall per genre label of the held-out movies."""
+    s = _evaluation_study(spark, data_dir)
+    return evaluate.hit_rate_by_genre(s.split, evaluate.recommendation_hits(s.split, s.holdout_recs, s.movies), s.movies)
+
+
+def recommendation_genre_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How narrow each active user's recommendations are."""
+    s = _study(spark, data_dir)
+    return reports.recommendation_genre_spread(s.active_plain, s.recommendations, s.favourites)
+
+
+def prediction_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ratings that stand behind each hidden-rating prediction."""
+    s = _evaluation_study(spark, data_dir)
+    return predict.prediction_evidence(s.hidden_train, s.predictions, s.weights, s.movies)
 
 
 def holdout_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -372,7 +390,7 @@ def bootstrap_hit_rate_interval(spark: SparkSession, data_dir: str) -> DataFrame
 def apply_rating_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current ratings with the change feed merged in, written as the merged ratings table."""
     s = _study(spark, data_dir)
-    return write_table(s.merged, _run_root(spark, data_dir), "ratings_merged")
+    return publish_table(s.merged, output_root(spark, data_dir), "ratings_merged")
 
 
 def change_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -384,7 +402,7 @@ def change_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Version history of every rating, written as the history table."""
     s = _study(spark, data_dir)
-    return write_table(updates.rating_history(s.ratings, s.rating_updates), _run_root(spark, data_dir),
+    return publish_table(updates.rating_history(s.ratings, s.rating_updates), output_root(spark, data_dir),
                        "rating_history")
 
 
@@ -396,14 +414,14 @@ def movie_stats_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = s.movies.select("movie_id", F.lit(True).alias("_in"))
     out = stats.join(catalog, "movie_id", "left").select(
         "movie_id", "avg_rating", "num_ratings", F.coalesce(F.col("_in"), F.lit(False)).alias("in_catalog"))
-    return write_table(out, _run_root(spark, data_dir), "movie_stats")
+    return publish_table(out, output_root(spark, data_dir), "movie_stats")
 
 
 def recommendations_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommendations recomputed on the merged ratings, written as a table."""
     s = _study(spark, data_dir)
     recs = recommend.recommend_from_favourites(s.merged_active, s.movies)
-    return write_table(recs, _run_root(spark, data_dir), "recommendations_after_updates")
+    return publish_table(recs, output_root(spark, data_dir), "recommendations_after_updates")
 
 
 def forward_prediction_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -426,30 +444,30 @@ def _stream_dir(spark: SparkSession, name: str) -> str:
 
 def streaming_movie_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-movie statistics kept by the ratings stream."""
-    return streaming.streaming_movie_stats(spark, table_path(data_dir, "ratings"), _stream_dir(spark, "movie_stats"))
+    return streaming.streaming_movie_stats(spark, table_path(spark, data_dir, "ratings"), _stream_dir(spark, "movie_stats"))
 
 
 def streaming_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user genre profile kept by the ratings stream."""
     s = _study(spark, data_dir)
-    return streaming.streaming_genre_profile(spark, table_path(data_dir, "ratings"), s.movies,
+    return streaming.streaming_genre_profile(spark, table_path(spark, data_dir, "ratings"), s.movies,
                                              _stream_dir(spark, "genre_profile"))
 
 
 def streaming_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users reaching 100 distinct rated movies, detected by the ratings stream."""
-    return streaming.streaming_active_users(spark, table_path(data_dir, "ratings"), _stream_dir(spark, "active"))
+    return streaming.streaming_active_users(spark, table_path(spark, data_dir, "ratings"), _stream_dir(spark, "active"))
 
 
 def streaming_daily_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily volume and mean from the ratings stream."""
-    return streaming.streaming_daily_ratings(spark, table_path(data_dir, "ratings"), _stream_dir(spark, "daily"))
+    return streaming.streaming_daily_ratings(spark, table_path(spark, data_dir, "ratings"), _stream_dir(spark, "daily"))
 
 
 def streaming_rating_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change feed applied as a stream to the current ratings."""
     s = _study(spark, data_dir)
-    return streaming.streaming_rating_upserts(spark, s.current, table_path(data_dir, "rating_updates"),
+    return streaming.streaming_rating_upserts(spark, s.current, table_path(spark, data_dir, "rating_updates"),
                                               _stream_dir(spark, "upserts"))
 
 
@@ -457,5 +475,5 @@ def streaming_recommendation_refresh(spark: SparkSession, data_dir: str) -> Data
     """Recommendations refreshed as the change feed streams in."""
     s = _study(spark, data_dir)
     return streaming.streaming_recommendation_refresh(spark, s.current, s.movies,
-                                                      table_path(data_dir, "rating_updates"),
+                                                      table_path(spark, data_dir, "rating_updates"),
                                                       _stream_dir(spark, "refresh"))

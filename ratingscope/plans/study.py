@@ -63,6 +63,13 @@ class RatingsStudy:
         folder = fresh_subdir(checkpoint_dir(self.spark), "study")
         return write_table(active, folder, "active_user_ratings")
 
+    @cached_property
+    def active_plain(self) -> DataFrame:
+        """Active users' ratings for work that needs no catalog column, and so no join with it."""
+        if self.materialize or "active" in self.__dict__:
+            return self.active.select("user_id", "movie_id", "rating")
+        return cleaning.ratings_of_active_users(self.current, self.min_ratings)
+
     @cached_property
     def merged(self) -> DataFrame:
         return updates.apply_rating_updates(self.current, self.rating_updates)
@@ -75,7 +82,7 @@ class RatingsStudy:
     # Statistics and genres ----------------------------------------------
     @cached_property
     def movie_stats(self) -> DataFrame:
-        return describe.movie_stats(self.active)
+        return describe.movie_stats(self.active_plain)
 
     @cached_property
     def eligible(self) -> DataFrame:
@@ -113,7 +120,7 @@ class RatingsStudy:
     # Prediction study ---------------------------------------------------
     @cached_property
     def hidden(self) -> DataFrame:
-        return sampling.leave_one_out_split(self.active, self.seed)
+        return sampling.leave_one_out_split(self.active_plain, self.seed)
 
     @cached_property
     def hidden_train(self) -> DataFrame:
@@ -129,12 +136,12 @@ class RatingsStudy:
 
     @cached_property
     def sample(self) -> DataFrame:
-        return sampling.sample_users(self.active, seed=self.seed)
+        return sampling.sample_users(self.active_plain, seed=self.seed)
 
     # Recommendation study -----------------------------------------------
     @cached_property
     def split(self) -> DataFrame:
-        return sampling.holdout_split(self.active, seed=self.seed)
+        return sampling.holdout_split(self.active_plain, seed=self.seed)
 
     @cached_property
     def holdout_recs(self) -> DataFrame:
