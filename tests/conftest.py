@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from ratingscope.session import build_session
-from ratingscope.sources.tables import MOVIES_SCHEMA, RATINGS_SCHEMA, RATING_UPDATES_SCHEMA
+from ratingscope.sources.tables import MOVIES_SCHEMA, RATINGS_SCHEMA
 
 
 @pytest.fixture(scope="session")
@@ -75,11 +75,3 @@ def hand_movies(spark):
 @pytest.fixture(scope="session")
 def hand_ratings(spark):
     return spark.createDataFrame(hand_ratings_rows(), RATINGS_SCHEMA)
-
-
-def make_ratings(spark, rows):
-    return spark.createDataFrame(rows, RATINGS_SCHEMA)
-
-
-def make_updates(spark, rows):
-    return spark.createDataFrame(rows, RATING_UPDATES_SCHEMA)

@@ -9,6 +9,8 @@ import duckdb
 import numpy as np
 import pandas as pd
 
+from ratingscope.sources.tables import RATINGS_SCHEMA, RATING_UPDATES_SCHEMA
+
 
 def duckdb_over(data_dir: str, tables=("movies", "ratings", "rating_updates")) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with one view per Parquet table of ``data_dir``."""
@@ -77,3 +79,11 @@ def assert_same_rows(got_df, expected: pd.DataFrame, rel: float = 1e-9) -> None:
     expected = expected[list(got.columns)] if set(got.columns) <= set(expected.columns) else expected
     diff = frame_difference(got, expected, rel)
     assert diff is None, diff
+
+
+def make_ratings(spark, rows):
+    return spark.createDataFrame(rows, RATINGS_SCHEMA)
+
+
+def make_updates(spark, rows):
+    return spark.createDataFrame(rows, RATING_UPDATES_SCHEMA)

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import make_ratings, make_updates
+from frames import make_ratings, make_updates
 from ratingscope.operators import cleaning, describe, recommend, sampling, updates
 
 T = dt.datetime(2021, 3, 1, 12, 0, 0)

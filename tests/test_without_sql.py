@@ -117,8 +117,9 @@ def test_sketched_quartiles_are_within_rank_bounds(spark, data_root, folder):
 
 
 def test_streamed_refresh_equals_batch_refresh(spark, data_root):
-    data_dir = _data_dir(data_root, "sf0.001")
+    data_dir = _data_dir(data_root, "odd")
     batch = jobs.recommendations_after_updates(spark, data_dir)
+    assert batch.count() > 0
     streamed = jobs.streaming_recommendation_refresh(spark, data_dir)
     assert streamed.columns == batch.columns
     assert streamed.exceptAll(batch).count() == 0
