@@ -92,6 +92,8 @@ class LanguageModel:
 
 def fit(languages: list[str], counts: np.ndarray) -> LanguageModel:
     """The bit classifiers from the sequence counts of each language (languages x slots)."""
+    if not languages:
+        return LanguageModel([], np.empty((0, 0)), np.empty((counts.shape[1], 0)), np.empty(0))
     words = codewords(len(languages))
     share = (counts + 0.5) / (counts.sum(1, keepdims=True) + 0.5 * counts.shape[1])
     sides = [np.log(np.stack([share[words[:, k] == s].mean(0) for s in (1, -1)])) for k in range(words.shape[1])]

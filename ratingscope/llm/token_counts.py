@@ -50,8 +50,9 @@ def document_lengths(spark: SparkSession, folder: str, end_id: int, id_bytes: in
                 yield rows(task, shard, np.array([-1]), np.array([last]), np.array([len(ids)]))
 
     def rows(task, shard, nth: np.ndarray, previous: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict({"task": [task.as_py()] * len(nth), "shard": [shard.as_py()] * len(nth),
-                                           "nth": nth, "previous": previous, "end": end})
+        columns = [np.full(len(nth), task.as_py()), np.full(len(nth), shard.as_py()), nth, previous, end]
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
+                                          ["task", "shard", "nth", "previous", "end"])
 
     number = lambda pattern: F.regexp_extract("path", pattern, 1).try_cast("long")
     files = read_files(spark, folder).select(number(r"part-(\d+)[^/]*$").alias("task"),
