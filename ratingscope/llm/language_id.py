@@ -142,12 +142,12 @@ def identify(model: LanguageModel, text: str = "text") -> Column:
 def keep_identified(docs: DataFrame) -> DataFrame:
     """``docs`` without the documents whose language cannot be told.
 
-    Those are texts without a letter and ambiguous ones.  The model learns from
-    the documents' own labels.
+    Those are null, empty, and without a letter.  Ambiguous texts stay: most mix
+    two languages that are both wanted.  The model learns from the documents'
+    own labels.
     """
     model = train(docs)
-    found = docs.withColumn("_language", identify(model))
-    return found.filter((F.col("_language.lang_pred") != UNDETERMINED) & ~F.col("_language.ambiguous")).drop("_language")
+    return docs.filter(identify(model)["lang_pred"] != UNDETERMINED)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

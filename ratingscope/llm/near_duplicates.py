@@ -1,9 +1,12 @@
 """Near-duplicate documents by consistent weighted sampling.
 
 A document is the weighted set of its five-word shingles (lower case, letters
-and digits only).  A shingle weighs its number of occurrences times the mean
-inverse document frequency of its words, counted over all documents.  Two
-documents are near duplicates when the weighted Jaccard similarity of their
+and digits only).  A shingle weighs 1 plus the logarithm of its number of
+occurrences, so that one line repeated often does not outweigh the rest, times
+the mean inverse document frequency of its words, counted over all documents.
+That frequency is scaled to 1 (in every document) to 2 (in one): a changed word
+is mostly a rare one, and at full weight a few of them would part documents
+that are equal otherwise.  Two documents are near duplicates when the weighted Jaccard similarity of their
 sets is at least 0.8, and classes are the connected groups.
 
 Improved consistent weighted sampling draws 36 shingles per document, such that
@@ -11,9 +14,12 @@ two documents draw the same one with a probability equal to their similarity.
 Documents that agree in all three samples of one of twelve bands are compared:
 a pair at the threshold meets with probability 0.9998.
 
-In a band's bucket every text is compared with one centre, not with all others,
-so the work grows with the bucket and not with its square.  A second round
-compares what is still apart in a bucket with another centre.
+In a band's bucket every text is first compared with one centre, not with all
+others, so the work grows with the bucket and not with its square.  In buckets
+whose texts are then still in several classes, each text meets eight more
+centres of other classes, others in every band.  A text that is similar to few
+members of its group is thereby compared with all of a group of up to nine
+different texts, and with about a hundred members of a larger one.
 
 Equal texts are one node of the search and are never compared.  Texts of fewer
 than five words are one shingle.  Null and empty texts are in classes of their
@@ -30,7 +36,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratingscope.llm.components import connected_components
@@ -41,6 +47,8 @@ BANDS, ROWS = 12, 3
 # Words are counted in this many slots, which bounds what the executors are sent (1 MB).
 SLOT_BITS = 18
 BLOCK = 2_048
+# Centres per bucket in the second round.
+CENTRES = 8
 
 _rng = np.random.default_rng(20)
 _odd = lambda n: _rng.integers(1, 1 << 63, n, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -86,7 +94,7 @@ def weighted_shingles(data: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np
         hashes += words[i:i + n] * _STEP[i]
         weights += value[i:i + n]
     distinct, example, times = np.unique(_mixed(hashes), return_index=True, return_counts=True)
-    return distinct, weights[example] / width * times.astype(np.float32)
+    return distinct, weights[example] / width * (1 + np.log(times.astype(np.float32)))
 
 
 def band_keys(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -141,7 +149,7 @@ def word_idf(texts: DataFrame) -> np.ndarray:
     n = by_slot.pop(-1, 0)
     seen = np.zeros(1 << SLOT_BITS)
     seen[list(by_slot)] = list(by_slot.values())
-    return (np.log((n + 1) / (seen + 1)) + 1).astype(np.float32)
+    return (1 + np.log((n + 1) / (seen + 1)) / np.log(n + 2)).astype(np.float32)
 
 
 def _bands(idf) -> Column:
@@ -182,8 +190,9 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
 
     members = rows.filter("node is not null").groupBy("node").agg(F.first("bands").alias("bands"))
     members = members.select("node", F.explode("bands").alias("band"))
-    buckets = members.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low <> high")
-    shared = stored(members.join(buckets, "band").select("node", "low", "high").distinct(), "buckets")
+    buckets = members.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+    buckets = buckets.filter("low <> high")
+    shared = stored(members.join(buckets, "band").select("band", "node", "low"), "buckets")
     # Only texts that share a bucket are compared, so only those are moved, and once.
     texts = texts.join(shared.select("node").distinct(), "node", "left_semi")
     texts = stored(texts.groupBy("node").agg(F.first("text").alias("text")), "texts")
@@ -192,11 +201,16 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     links = stored(_similar_links(pairs, texts, idf), "links")
     labels = connected_components(links)
 
-    # Texts that are not in the centre's class yet meet the other end of the bucket.
-    label = lambda name, alias: labels.select(F.col("node").alias(name), F.col("label").alias(alias))
-    apart = (shared.filter("node <> high").select("node", F.col("high").alias("centre")).distinct()
-             .join(label("node", "of_node"), "node", "left").join(label("centre", "of_centre"), "centre", "left")
-             .filter(F.coalesce("of_node", "node") != F.coalesce("of_centre", "centre")).select("node", "centre"))
+    placed = shared.select("band", "node").join(labels, "node", "left")
+    placed = stored(placed.select("band", "node", F.coalesce("label", "node").alias("label")), "placed")
+    mixed = placed.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low <> high")
+    mixed = placed.join(mixed.select("band"), "band")
+    order = Window.partitionBy("band").orderBy(F.xxhash64("node", "band"))
+    centres = mixed.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= CENTRES)
+    centres = centres.select("band", F.col("node").alias("centre"), F.col("label").alias("of_centre"))
+    apart = mixed.join(centres, "band").filter("label <> of_centre").select(
+        F.greatest("node", "centre").alias("node"), F.least("node", "centre").alias("centre")).distinct()
+    apart = apart.join(pairs, ["node", "centre"], "left_anti")
     more = stored(_similar_links(stored(apart, "pairs"), texts, idf), "links")
     if not more.isEmpty():
         labels = connected_components(links.union(more))
