@@ -57,6 +57,8 @@ CLOSED_BY_SAME = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr":
 DOMINANT_SHARE = 0.7
 # Paths with fewer of a host's votes than this are left to the pages' own choice.
 LEAST_VOTES = 0.1
+# The pages of one host are dealt to this many groups, as one host may have a large part of them.
+HOST_PARTS = 64
 
 
 class _Page(HTMLParser):
@@ -202,10 +204,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """``pages`` (url, html, and any other columns) with the added column ``main_text``."""
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]*)", 1)), F.lit(""))
     votes = pages.select(host.alias("host"), _best_path("html").alias("own_path"))
-    rows = pages.withColumns({"_host": host})
-    winners = host_paths(votes).withColumnRenamed("host", "_host")
-    rows = rows.join(winners.withColumnRenamed("winners", "_winners"), "_host", "left")
-    return rows.withColumn("main_text", _text_at("html", "_winners")).drop("_host", "_winners")
+    rows = pages.withColumns({"_host": host, "_part": F.pmod(F.xxhash64("url", F.length("html")), F.lit(HOST_PARTS))})
+    winners = host_paths(votes).select(F.col("host").alias("_host"), F.col("winners").alias("_winners"),
+                                       F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))).cast("long").alias("_part"))
+    rows = rows.join(winners, ["_host", "_part"], "left")
+    return rows.withColumn("main_text", _text_at("html", "_winners")).drop("_host", "_part", "_winners")
 
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
