@@ -206,7 +206,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     votes = pages.select(host.alias("host"), _best_path("html").alias("own_path"))
     rows = pages.withColumns({"_host": host, "_part": F.pmod(F.xxhash64("url", F.length("html")), F.lit(HOST_PARTS))})
     winners = host_paths(votes).select(F.col("host").alias("_host"), F.col("winners").alias("_winners"),
-                                       F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))).cast("long").alias("_part"))
+                                       F.explode(F.sequence(F.lit(0).cast("long"), F.lit(HOST_PARTS - 1).cast("long"))).alias("_part"))
     rows = rows.join(winners, ["_host", "_part"], "left")
     return rows.withColumn("main_text", _text_at("html", "_winners")).drop("_host", "_part", "_winners")
 
