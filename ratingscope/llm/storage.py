@@ -35,9 +35,9 @@ def write_files(files: DataFrame, folder: str) -> None:
      .write.option("maxRecordsPerFile", 1).mode("errorifexists").text(folder))
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_files(spark: SparkSession, folder: str, names: str = "part-*") -> DataFrame:
     """``path`` and ``content`` of the files that ``write_files`` wrote, without the line feed."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", names).load(folder)
     return files.select("path", F.expr("substring(content, 1, length(content) - 1)").alias("content")) \
         .filter(F.length("content") > 0)
 

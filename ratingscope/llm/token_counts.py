@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratingscope.llm.ordering import totals_before
@@ -32,10 +32,17 @@ def find_ends(ids: np.ndarray, end_id: int) -> Iterator[np.ndarray]:
         yield np.flatnonzero(ids[at:at + STEP] == end_id) + at
 
 
-def document_lengths(spark: SparkSession, folder: str, end_id: int, id_bytes: int) -> DataFrame:
+def file_place() -> list[Column]:
+    """Numbers of the writing ``task`` and of its file, ``shard``, from the name in ``path``."""
+    number = lambda pattern: F.regexp_extract("path", pattern, 1).try_cast("long")
+    return [number(r"part-(\d+)[^/]*$").alias("task"), number(r"-c(\d+)[^/-]*$").alias("shard")]
+
+
+def document_lengths(spark: SparkSession, folder: str, end_id: int, id_bytes: int, names: str = "part-*") -> DataFrame:
     """``ordinal`` (from 0), ``start``, ``n_tokens`` (without the end id) and ``ended`` of every document.
 
-    Files follow one another by the numbers of the task and file in their names.
+    Files follow one another by the numbers of the task and file in their names;
+    ``names`` is the pattern of the token files where the folder holds others too.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,9 +61,7 @@ def document_lengths(spark: SparkSession, folder: str, end_id: int, id_bytes: in
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
                                           ["task", "shard", "nth", "previous", "end"])
 
-    number = lambda pattern: F.regexp_extract("path", pattern, 1).try_cast("long")
-    files = read_files(spark, folder).select(number(r"part-(\d+)[^/]*$").alias("task"),
-                                             number(r"-c(\d+)[^/]*$").alias("shard"), "content")
+    files = read_files(spark, folder, names).select(*file_place(), "content")
     found = stored(files.mapInArrow(scan, "task long, shard long, nth long, previous long, end long"), "ends")
 
     ends = found.filter("nth >= 0").groupBy("task", "shard").agg(F.count("*").alias("docs"))

@@ -142,6 +142,12 @@ def test_documents_are_counted_over_the_ends_of_files(spark):
         (0, 2, True), (3, 3, True), (7, 0, True), (8, 1, True), (10, 2, False)]
 
 
+def test_numbers_of_files_are_not_taken_from_their_random_part(spark):
+    name = "file:/t/part-00007-c12a4e10-c345-4b1c-8c11-c98765432100-c012.txt"
+    got = spark.createDataFrame([(name,)], "path string").select(*token_counts.file_place()).first()
+    assert tuple(got) == (7, 12)
+
+
 def test_chunked_encoding_equals_encoding_whole_texts(spark):
     rng = random.Random(3)
     parts = ["word", " ", "'s", "'ll", "  ", "\n", "é", "12", "...", "日本", "\t", "''", "a" * 40, " " * 40]
