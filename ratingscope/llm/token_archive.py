@@ -49,6 +49,8 @@ INDEX = pa.schema([("doc_id", pa.int64()), ("offset", pa.int64()), ("n_ids", pa.
 
 @lru_cache(maxsize=2)
 def word_encoder(vocabulary_path: str) -> WordEncoder:
+    # Spark's tasks already use every core; more threads in each would only cost memory and time.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_file(vocabulary_path)
     tokenizer.encode_special_tokens = True  # a text that spells a special token holds ordinary characters
     return WordEncoder(lambda pieces: [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)])

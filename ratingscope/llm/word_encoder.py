@@ -11,11 +11,14 @@ operations.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 
 WINDOW_BYTES = 1 << 20
-MAX_CACHED_PIECES = 3_000_000
+MAX_CACHED_PIECES = 1_500_000
+# So many new pieces are given to the tokenizer at once, which bounds the memory of its results.
+LEARN = 8_192
 
 # Pieces are told apart by a 64-bit polynomial hash of their bytes.
 _BASE = 0x9E3779B97F4A7C15
@@ -107,15 +110,18 @@ class WordEncoder:
         return ids, sizes
 
     def _learn(self, text: np.ndarray, cuts: np.ndarray, keys: np.ndarray, example: np.ndarray) -> None:
-        pieces = [text[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(cuts[example], cuts[example + 1])]
-        found = self.encode_many(pieces)
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        total = int(sizes.sum())
-        if self.used + total > len(self.pool):
-            self.pool = np.concatenate([self.pool[:self.used], np.empty(2 * (self.used + total), np.uint32)])
-        self.pool[self.used:self.used + total] = [i for ids in found for i in ids]
+        sizes = np.empty(len(keys), np.int64)
+        for at in range(0, len(keys), LEARN):
+            some = example[at:at + LEARN]
+            pieces = [text[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(cuts[some], cuts[some + 1])]
+            found = self.encode_many(pieces)
+            sizes[at:at + LEARN] = [len(ids) for ids in found]
+            ids = np.fromiter(chain.from_iterable(found), np.uint32)
+            if self.used + len(ids) > len(self.pool):
+                self.pool = np.concatenate([self.pool[:self.used], np.empty(self.used + 2 * len(ids), np.uint32)])
+            self.pool[self.used:self.used + len(ids)] = ids
+            self.used += len(ids)
         place = np.searchsorted(self.keys, keys)
-        self.first = np.insert(self.first, place, self.used + np.cumsum(sizes) - sizes)
+        self.first = np.insert(self.first, place, self.used - sizes.sum() + np.cumsum(sizes) - sizes)
         self.sizes = np.insert(self.sizes, place, sizes)
         self.keys = np.insert(self.keys, place, keys)
-        self.used += total
