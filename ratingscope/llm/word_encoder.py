@@ -83,8 +83,10 @@ class WordEncoder:
         visible = (b > 0x20) & (b < 0x7F)
         visible[1:] |= (b[1:] >= 0x80) & (b[:-1] >= 0xC3) & (b[:-1] <= 0xDF)
         white = (b == 0x20) | (b == 0x0A)
-        inner = np.flatnonzero(white[1:] & visible[:-1]) + (lo + 1)
-        return np.union1d(inner, offsets).astype(np.int64)
+        starts = np.zeros(len(b) + 1, bool)
+        starts[1:-1] = white[1:] & visible[:-1]
+        starts[offsets - lo] = True
+        return np.flatnonzero(starts) + lo
 
     def _window(self, text: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         lo, n = cuts[0], cuts[-1] - cuts[0]
