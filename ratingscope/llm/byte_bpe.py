@@ -120,15 +120,24 @@ def encode_long(texts: DataFrame, ranks_path: str, chunk: int = CHUNK, overlap:
     return pieces.groupBy("key").agg(ids.alias("ids"))
 
 
+def _by_length(docs: DataFrame, text: str, chunk: int) -> tuple[DataFrame, DataFrame]:
+    """The documents of at most one chunk, and the others."""
+    is_long = F.coalesce(F.length(text) > chunk, F.lit(False))
+    return docs.filter(~is_long), docs.filter(is_long)
+
+
+def _encode_chunked(docs: DataFrame, ranks_path: str, text: str, ids: str, chunk: int, overlap: int) -> DataFrame:
+    docs = docs.withColumn("_key", F.sha2(text, 256))
+    found = encode_long(docs.select(F.col("_key").alias("key"), F.col(text).alias("text")), ranks_path, chunk, overlap)
+    return docs.join(found.select(F.col("key").alias("_key"), F.col("ids").alias(ids)), "_key").drop("_key")
+
+
 def encode(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids",
            chunk: int = CHUNK, overlap: int = OVERLAP) -> DataFrame:
     """``docs`` with the added column ``ids``."""
-    is_long = F.coalesce(F.length(text) > chunk, F.lit(False))
-    short = docs.filter(~is_long).withColumn(ids, encode_column(ranks_path, text))
-    long = docs.filter(is_long).withColumn("_key", F.sha2(text, 256))
-    found = encode_long(long.select(F.col("_key").alias("key"), F.col(text).alias("text")), ranks_path, chunk, overlap)
-    found = found.select(F.col("key").alias("_key"), F.col("ids").alias(ids))
-    return short.unionByName(long.join(found, "_key").drop("_key"))
+    short, long = _by_length(docs, text, chunk)
+    short = short.withColumn(ids, encode_column(ranks_path, text))
+    return short.unionByName(_encode_chunked(long, ranks_path, text, ids, chunk, overlap))
 
 
 def decode(encoded: DataFrame, ranks_path: str, ids: str = "ids", out: str = "decoded") -> DataFrame:
@@ -136,9 +145,35 @@ def decode(encoded: DataFrame, ranks_path: str, ids: str = "ids", out: str = "de
     return encoded.withColumn(out, decode_column(ranks_path, ids))
 
 
+def _both_columns(ranks_path: str, text: str) -> Column:
+    """Ids of each whole text, and the bytes that they decode to."""
+
+    @F.pandas_udf("ids array<int>, decoded binary")
+    def both(texts: pd.Series) -> pd.DataFrame:
+        bpe = encoding(ranks_path)
+        ids = [np.array(bpe.encode_ordinary(t or ""), np.int32) for t in texts]
+        return pd.DataFrame({"ids": pd.Series(ids, dtype="object"),
+                             "decoded": pd.Series([bpe.decode_bytes(x.tolist()) for x in ids], dtype="object")})
+
+    return both(F.col(text))
+
+
+def round_trip(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids", out: str = "decoded",
+               chunk: int = CHUNK, overlap: int = OVERLAP) -> DataFrame:
+    """``docs`` with the columns that ``encode`` and ``decode`` add.
+
+    Texts of one chunk go both ways in one function, which needs half as many
+    Python processes, each with its copy of the vocabulary, as two in a row.
+    """
+    short, long = _by_length(docs, text, chunk)
+    short = short.withColumn("_both", _both_columns(ranks_path, text))
+    short = short.withColumns({ids: F.col("_both.ids"), out: F.col("_both.decoded")}).drop("_both")
+    return short.unionByName(decode(_encode_chunked(long, ranks_path, text, ids, chunk, overlap), ranks_path, ids, out))
+
+
 def encode_checked(docs: DataFrame, ranks_path: str) -> DataFrame:
     """doc_id, source, ids, and ``exact``: whether the ids decode to the text again."""
-    docs = decode(encode(docs.select("doc_id", "source", "text"), ranks_path), ranks_path)
+    docs = round_trip(docs.select("doc_id", "source", "text"), ranks_path)
     exact = F.col("decoded") == F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     return docs.select("doc_id", "source", "ids", exact.alias("exact"))
 
@@ -146,7 +181,7 @@ def encode_checked(docs: DataFrame, ranks_path: str) -> DataFrame:
 def document_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, decode its ids, and return counts and hashes of both."""
     path = rank_file()
-    docs = decode(encode(table(spark, data_dir, "documents").select("doc_id", "text"), path), path)
+    docs = round_trip(table(spark, data_dir, "documents").select("doc_id", "text"), path)
     return docs.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

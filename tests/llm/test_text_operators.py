@@ -161,3 +161,5 @@ def test_chunked_encoding_equals_encoding_whole_texts(spark):
     for i, text in enumerate(texts):
         assert list(rows[i]["ids"]) == plain.encode_ordinary(text or ""), repr(text)
         assert bytes(rows[i]["decoded"]) == (text or "").encode()
+    both = byte_bpe.round_trip(_docs(spark, texts), path, chunk=64, overlap=24)
+    assert {r["doc_id"]: r for r in both.select(encoded.columns).collect()} == rows
