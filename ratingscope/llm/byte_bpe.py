@@ -21,15 +21,17 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
 from ratingscope.llm.storage import stored, table
 
@@ -39,6 +41,10 @@ RANKS = "byte_bpe_multi_50k.tiktoken"
 CHUNK, OVERLAP = 32_768, 512
 # A pre-token that ends this close to the end of a cut text might have gone on.
 MARGIN = 3
+SLICE_ROWS = 64
+# Column types in Spark and in Arrow.
+IDS = ArrayType(IntegerType()), pa.list_(pa.int32())
+BYTES = BinaryType(), pa.binary()
 
 
 def rank_file(folder: str | None = None, name: str = RANKS) -> str:
@@ -53,26 +59,41 @@ def encoding(ranks_path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(ranks_path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
-def encode_column(ranks_path: str, text: str) -> Column:
-    """Ids of each whole text, encoded in one go."""
+def _add_columns(docs: DataFrame, source: str, kinds: dict[str, tuple],
+                 make: Callable[[list], list[list]]) -> DataFrame:
+    """``docs`` with new columns that ``make`` returns for the values of ``source``.
 
-    @F.pandas_udf(ArrayType(IntegerType()))
-    def ids(texts: pd.Series) -> pd.Series:
-        encode = encoding(ranks_path).encode_ordinary
-        return pd.Series([np.array(encode(t or ""), np.int32) for t in texts], dtype="object")
+    Only ``SLICE_ROWS`` rows are worked on and handed back at a time, because
+    ids take several times the memory of their text.
+    """
+    docs = docs.drop(*kinds)
+    place = docs.columns.index(source)
+    schema = StructType([*docs.schema.fields, *(StructField(name, kind) for name, (kind, _) in kinds.items())])
+    types = [kind for _, kind in kinds.values()]
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), SLICE_ROWS):
+                part = batch.slice(at, SLICE_ROWS)
+                made = make(part.column(place).to_pylist())
+                yield pa.RecordBatch.from_arrays([*part.columns, *map(pa.array, made, types)], schema.names)
+
+    return docs.mapInArrow(add, schema)
 
-    return ids(F.col(text))
 
+def _ids_of(ranks_path: str, texts: list[str | None]) -> list[np.ndarray]:
+    encode = encoding(ranks_path).encode_ordinary
+    return [np.array(encode(t or ""), np.int32) for t in texts]
 
-def decode_column(ranks_path: str, ids: str) -> Column:
-    """The bytes that the ids stand for."""
 
-    @F.pandas_udf("binary")
-    def decoded(rows: pd.Series) -> pd.Series:
-        decode = encoding(ranks_path).decode_bytes
-        return pd.Series([b"" if row is None else decode(row.tolist()) for row in rows], dtype="object")
+def _bytes_of(ranks_path: str, rows: list) -> list[bytes]:
+    decode = encoding(ranks_path).decode_bytes
+    return [b"" if row is None else decode(list(row)) for row in rows]
 
-    return decoded(F.col(ids))
+
+def _encode_whole(docs: DataFrame, ranks_path: str, text: str, ids: str) -> DataFrame:
+    """``docs`` with the ids of each whole text, encoded in one go."""
+    return _add_columns(docs, text, {ids: IDS}, lambda texts: [_ids_of(ranks_path, texts)])
 
 
 def boundaries(text: str, last: bool) -> np.ndarray:
@@ -115,7 +136,7 @@ def encode_long(texts: DataFrame, ranks_path: str, chunk: int = CHUNK, overlap:
         "part", F.col("start") + 1, until - F.col("start")).alias("part"))
     joined = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("i", "part"))), lambda x: x["part"]), "")
     pieces = pieces.groupBy("key", "piece").agg(joined.alias("part"))
-    pieces = pieces.select("key", "piece", encode_column(ranks_path, "part").alias("ids"))
+    pieces = _encode_whole(pieces, ranks_path, "part", "ids").drop("part")
     ids = F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("piece", "ids"))), lambda x: x["ids"]))
     return pieces.groupBy("key").agg(ids.alias("ids"))
 
@@ -136,26 +157,13 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids
            chunk: int = CHUNK, overlap: int = OVERLAP) -> DataFrame:
     """``docs`` with the added column ``ids``."""
     short, long = _by_length(docs, text, chunk)
-    short = short.withColumn(ids, encode_column(ranks_path, text))
+    short = _encode_whole(short, ranks_path, text, ids)
     return short.unionByName(_encode_chunked(long, ranks_path, text, ids, chunk, overlap))
 
 
 def decode(encoded: DataFrame, ranks_path: str, ids: str = "ids", out: str = "decoded") -> DataFrame:
     """``encoded`` with the added binary column ``out``."""
-    return encoded.withColumn(out, decode_column(ranks_path, ids))
-
-
-def _both_columns(ranks_path: str, text: str) -> Column:
-    """Ids of each whole text, and the bytes that they decode to."""
-
-    @F.pandas_udf("ids array<int>, decoded binary")
-    def both(texts: pd.Series) -> pd.DataFrame:
-        bpe = encoding(ranks_path)
-        ids = [np.array(bpe.encode_ordinary(t or ""), np.int32) for t in texts]
-        return pd.DataFrame({"ids": pd.Series(ids, dtype="object"),
-                             "decoded": pd.Series([bpe.decode_bytes(x.tolist()) for x in ids], dtype="object")})
-
-    return both(F.col(text))
+    return _add_columns(encoded, ids, {out: BYTES}, lambda rows: [_bytes_of(ranks_path, rows)])
 
 
 def round_trip(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids", out: str = "decoded",
@@ -165,9 +173,13 @@ def round_trip(docs: DataFrame, ranks_path: str, text: str = "text", ids: str =
     Texts of one chunk go both ways in one function, which needs half as many
     Python processes, each with its copy of the vocabulary, as two in a row.
     """
+
+    def both(texts: list[str | None]) -> list[list]:
+        found = _ids_of(ranks_path, texts)
+        return [found, _bytes_of(ranks_path, [x.tolist() for x in found])]
+
     short, long = _by_length(docs, text, chunk)
-    short = short.withColumn("_both", _both_columns(ranks_path, text))
-    short = short.withColumns({ids: F.col("_both.ids"), out: F.col("_both.decoded")}).drop("_both")
+    short = _add_columns(short, text, {ids: IDS, out: BYTES}, both)
     return short.unionByName(decode(_encode_chunked(long, ranks_path, text, ids, chunk, overlap), ranks_path, ids, out))
 
 
