@@ -17,9 +17,16 @@ a pair at the threshold meets with probability 0.9998.
 In a band's bucket every text is first compared with one centre, not with all
 others, so the work grows with the bucket and not with its square.  In buckets
 whose texts are then still in several classes, each text meets eight more
-centres of other classes, others in every band.  A text that is similar to few
-members of its group is thereby compared with all of a group of up to nine
-different texts, and with about a hundred members of a larger one.
+centres of other classes, others in every band.  This joins most of a large
+group cheaply, but not a text that is similar to few of its members.
+
+The texts of buckets that even then hold several classes go through an exact
+search.  Their shingles are ordered, the rarest first.  The first shingle that
+two texts share bounds what they can have in common: only the weight from there
+on.  So two similar texts always share a shingle near the start of both, and
+only texts of different classes that do, and whose bound allows a similarity of
+0.8, are compared.  Texts with a long passage in common and 12 % or more of
+their own never get that far, however many they are.
 
 Equal texts are one node of the search and are never compared.  Texts of fewer
 than five words are one shingle.  Null and empty texts are in classes of their
@@ -29,7 +36,7 @@ all its documents lack one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -49,6 +56,12 @@ SLOT_BITS = 18
 BLOCK = 2_048
 # Centres per bucket in the second round.
 CENTRES = 8
+# Shingles are counted in this many slots, to order them (4 MB).
+SHINGLE_SLOT_BITS = 20
+# Slots of fewer texts count as equally rare, which spares the driver most of them; any order finds the same pairs.
+OFTEN = 8
+# Share of the summed weights of two texts that they have in common at the threshold, less rounding.
+LEAST_COMMON = THRESHOLD / (1 + THRESHOLD) * (1 - 1e-5)
 
 _rng = np.random.default_rng(20)
 _odd = lambda n: _rng.integers(1, 1 << 63, n, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -132,23 +145,33 @@ def _lower(texts: pa.Array) -> Iterator[np.ndarray]:
         yield np.frombuffer(buffer, np.uint8) if buffer is not None else np.empty(0, np.uint8)
 
 
-def word_idf(texts: DataFrame) -> np.ndarray:
-    """Inverse document frequency by word slot, over all rows of ``texts`` (one text column)."""
+def texts_by_slot(texts: DataFrame, hashes: Callable[[np.ndarray], np.ndarray], bits: int,
+                  least: int = 1) -> tuple[np.ndarray, int]:
+    """In how many ``texts`` (one text column) each slot of their hashes occurs, and the number of texts.
+
+    Slots of fewer than ``least`` texts are left at 0.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, n = np.zeros(1 << SLOT_BITS, np.int64), 0
+        seen, n = np.zeros(1 << bits, np.int64), 0
         for batch in batches:
             for data in _lower(batch.column(0)):
-                seen[np.unique(word_hashes(data) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)] += 1
+                seen[np.unique(hashes(data) >> np.uint64(64 - bits)).astype(np.int64)] += 1
                 n += 1
         used = np.flatnonzero(seen)
         yield pa.RecordBatch.from_pydict({"slot": np.append(used, -1).astype(np.int32), "n": np.append(seen[used], n)})
 
-    found = texts.mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    by_slot = dict(zip(found["slot"], found["n"]))
-    n = by_slot.pop(-1, 0)
-    seen = np.zeros(1 << SLOT_BITS)
-    seen[list(by_slot)] = list(by_slot.values())
+    found = texts.mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+    found = found.filter((F.col("n") >= least) | (F.col("slot") < 0)).toPandas()
+    slots, times = found["slot"].to_numpy(), found["n"].to_numpy()
+    seen = np.zeros(1 << bits, np.int32)
+    seen[slots[slots >= 0]] = times[slots >= 0]
+    return seen, int(times[slots < 0].sum())
+
+
+def word_idf(texts: DataFrame) -> np.ndarray:
+    """Inverse document frequency by word slot, over all rows of ``texts`` (one text column)."""
+    seen, n = texts_by_slot(texts, word_hashes, SLOT_BITS)
     return (1 + np.log((n + 1) / (seen + 1)) / np.log(n + 2)).astype(np.float32)
 
 
@@ -180,6 +203,53 @@ def _similar_links(pairs: DataFrame, texts: DataFrame, idf) -> DataFrame:
     return beside.filter(_similarity(idf) >= THRESHOLD).select(F.col("node").alias("a"), F.col("centre").alias("b"))
 
 
+def _first_shingles(texts: DataFrame, idf) -> DataFrame:
+    """The rarest shingles of ``texts`` (node, label, text), as far as the first one shared with a similar text can be.
+
+    ``total`` is the weight of the text and ``rest`` its weight from the shingle on.
+    """
+    seen, _ = texts_by_slot(texts.select("text"), lambda data: weighted_shingles(data, idf.value)[0],
+                            SHINGLE_SLOT_BITS, OFTEN)
+    often = texts.sparkSession.sparkContext.broadcast(seen)
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, label, data in zip(batch.column(0), batch.column(1), _lower(batch.column(2))):
+                shingles, weights = weighted_shingles(data, idf.value)
+                slots = (shingles >> np.uint64(64 - SHINGLE_SLOT_BITS)).astype(np.int64)
+                order = np.lexsort((shingles, often.value[slots]))
+                rest = weights[order][::-1].cumsum(dtype=np.float64)[::-1]
+                n = int((rest >= THRESHOLD * (1 - 1e-5) * rest[:1]).sum())
+                yield pa.RecordBatch.from_pydict({
+                    "shingle": shingles[order[:n]].view(np.int64), "node": pa.repeat(node, n), "label": pa.repeat(label, n),
+                    "rest": rest[:n], "total": np.repeat(rest[:1], n)})
+
+    return texts.select("node", "label", "text").mapInArrow(
+        first, "shingle long, node string, label string, rest double, total double")
+
+
+def _possible_pairs(texts: DataFrame, idf) -> DataFrame:
+    """All pairs (node, centre) of ``texts`` (node, label, text) with different labels that can reach the threshold."""
+    rows = stored(_first_shingles(texts, idf), "shingles")
+    # Of two similar texts, the lighter one has most of its weight in common.
+    lighter = F.col("rest") >= 2 * LEAST_COMMON * F.col("total")
+    useful = rows.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.max(lighter).alias("any"))
+    rows = rows.join(useful.filter("low <> high and any").select("shingle"), "shingle")
+    a, b = rows.filter(lighter).alias("a"), rows.alias("b")
+    able = F.least("a.rest", "b.rest") >= LEAST_COMMON * (F.col("a.total") + F.col("b.total"))
+    return a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.label") != F.col("b.label"))
+                  & (F.col("a.total") <= F.col("b.total")) & able).select(
+        F.greatest("a.node", "b.node").alias("node"), F.least("a.node", "b.node").alias("centre")).distinct()
+
+
+def _mixed_buckets(shared: DataFrame, labels: DataFrame) -> DataFrame:
+    """``band``, ``node`` and ``label`` of the buckets whose texts are in several classes."""
+    placed = shared.select("band", "node").join(labels, "node", "left")
+    placed = stored(placed.select("band", "node", F.coalesce("label", "node").alias("label")), "placed")
+    mixed = placed.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low <> high")
+    return placed.join(mixed.select("band"), "band")
+
+
 def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id`` and ``class_id`` (the smallest id of the class) of every row of ``docs``."""
     docs = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
@@ -201,17 +271,23 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     links = stored(_similar_links(pairs, texts, idf), "links")
     labels = connected_components(links)
 
-    placed = shared.select("band", "node").join(labels, "node", "left")
-    placed = stored(placed.select("band", "node", F.coalesce("label", "node").alias("label")), "placed")
-    mixed = placed.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low <> high")
-    mixed = placed.join(mixed.select("band"), "band")
+    mixed = _mixed_buckets(shared, labels)
     order = Window.partitionBy("band").orderBy(F.xxhash64("node", "band"))
     centres = mixed.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= CENTRES)
     centres = centres.select("band", F.col("node").alias("centre"), F.col("label").alias("of_centre"))
     apart = mixed.join(centres, "band").filter("label <> of_centre").select(
         F.greatest("node", "centre").alias("node"), F.least("node", "centre").alias("centre")).distinct()
     apart = apart.join(pairs, ["node", "centre"], "left_anti")
-    more = stored(_similar_links(stored(apart, "pairs"), texts, idf), "links")
+    apart = stored(apart, "pairs")
+    more = stored(_similar_links(apart, texts, idf), "links")
+    if not more.isEmpty():
+        links = links.union(more)
+        labels = connected_components(links)
+
+    left = _mixed_buckets(shared, labels).select("node", "label").distinct()
+    left = _possible_pairs(stored(left.join(texts, "node"), "left"), idf)
+    left = left.join(pairs.union(apart), ["node", "centre"], "left_anti")
+    more = stored(_similar_links(stored(left, "pairs"), texts, idf), "links")
     if not more.isEmpty():
         labels = connected_components(links.union(more))
 

@@ -45,6 +45,17 @@ def test_near_copies_share_a_class_and_others_do_not(spark):
     assert found == expected
 
 
+def test_similar_texts_are_found_among_many_on_one_template(spark):
+    rng = random.Random(7)
+    template = [f"w{rng.randrange(10**6)}" for _ in range(400)]
+    texts = []
+    for _ in range(150):  # each two texts have eight more words in common, and are similar to no others
+        common = template + [f"w{rng.randrange(10**6)}" for _ in range(8)]
+        texts += [" ".join(common + [f"w{rng.randrange(10**6)}" for _ in range(22)]) for _ in range(2)]
+    got = near_duplicates.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r["doc_id"]: r["class_id"] for r in got.collect()} == {i: i // 2 * 2 for i in range(300)}
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates.near_duplicate_classes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
