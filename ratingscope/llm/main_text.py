@@ -1,11 +1,12 @@
 """Main text of web pages, found by consensus among the pages of a host.
 
-Every page names the container that holds most of its running text, as a path
-of tag names and classes without digits (``body > div.post > article``).  The
-pages of a host vote, and each page is then read again at the most-voted path
-that it has.  One odd page therefore follows its host's template instead of
-its own accidents, and a page whose template is rare still falls back to its
-own choice.
+Every page names the smallest container that holds all of its article, as a path
+of tag names and classes without digits (``body > div.post > article``).  Only
+text outside of every ``article`` and ``main`` may be left out by that choice.
+The pages of a host vote, and each page is then read again at the most-voted
+path that covers its own article.  One odd page therefore follows its host's
+template instead of its own accidents, and a page whose template is rare still
+falls back to its own choice.
 
 Menus, page headers and footers, sidebars, notices, adverts, forms, scripts,
 styles and reader comments are left out wherever they stand, by element, role,
@@ -53,7 +54,7 @@ CLOSED_BY_BLOCK = {"p"}
 CLOSED_BY_SAME = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr", "table"},
                   "th": {"tr", "table"}, "option": {"select"}}
 
-# A child container takes over from its parent when it holds this share of the parent's text.
+# A container with all articles of its parent takes over when it holds this share of the parent's text.
 DOMINANT_SHARE = 0.7
 # Paths with fewer of a host's votes than this are left to the pages' own choice.
 LEAST_VOTES = 0.1
@@ -67,6 +68,7 @@ class _Page(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.parent, self.tag, self.path, self.skip, self.flagged, self.core = [-1], [""], [""], [False], [False], [True]
+        self.article = [False]
         self.open = [0]
         self.pieces: list[tuple[int, str]] = []
         self.feed(html)
@@ -112,6 +114,7 @@ class _Page(HTMLParser):
         self.skip.append(skip or self.skip[up])
         self.flagged.append(flagged and tag not in ("html", "body", "main", "article"))
         self.core.append(False)
+        self.article.append(self.article[up] or tag in ("article", "main"))
         if tag in ("article", "main"):  # what holds the article is no menu, whatever its class says
             while not self.core[up]:
                 self.core[up] = True
@@ -142,43 +145,60 @@ class _Page(HTMLParser):
         return keep
 
 
-def best_path(html: str | None) -> str | None:
-    """Path of the deepest container that holds most of the page's running text; null without text."""
-    if not html:
-        return None
-    page = _Page(html)
-    keep = page.kept()
-    mass = [0] * len(keep)
+def _own_path(page: _Page, keep: list[bool]) -> str | None:
+    mass, in_article = [0] * len(keep), [0] * len(keep)
     for at, text in page.pieces:
         if keep[at]:
             mass[at] += len(text.strip())
+            in_article[at] += len(text.strip()) * page.article[at]
     children: list[list[int]] = [[] for _ in keep]
     for i in range(len(keep) - 1, 0, -1):  # parents come before their children
         mass[page.parent[i]] += mass[i]
+        in_article[page.parent[i]] += in_article[i]
         children[page.parent[i]].append(i)
     if not mass[0]:
         return None
     at = 0
-    while inner := [i for i in children[at] if page.tag[i] in CONTAINERS and mass[i] >= DOMINANT_SHARE * mass[at]]:
+    while inner := [i for i in children[at] if page.tag[i] in CONTAINERS and (
+            mass[i] == mass[at] or in_article[i] == in_article[at] > 0 and mass[i] >= DOMINANT_SHARE * mass[at])]:
         at = max(inner, key=mass.__getitem__)
     return page.path[at]
 
 
+def best_path(html: str | None) -> str | None:
+    """Path of the smallest container that holds all of the page's article; null without text."""
+    if not html:
+        return None
+    page = _Page(html)
+    return _own_path(page, page.kept())
+
+
 def text_at(html: str | None, paths: list[str]) -> str:
-    """The page's main text at the first of ``paths`` that has any, else at its own best path."""
+    """The page's main text at the first of ``paths`` that covers its own article, else at its own path."""
     if not html:
         return ""
     page = _Page(html)
     keep = page.kept()
-    for path in [*paths, None]:
-        path = best_path(html) or "" if path is None else path
-        inside = [path == ""]
+    own = _own_path(page, keep)
+    if own is None:
+        return ""
+
+    def inside(path: str) -> list[bool]:
+        found = [path == ""]
         for i in range(1, len(keep)):
-            inside.append(inside[page.parent[i]] or page.path[i] == path)
-        text = " ".join("".join(t for at, t in page.pieces if keep[at] and inside[at]).split())
-        if text:
-            return text
-    return ""
+            found.append(found[page.parent[i]] or page.path[i] == path)
+        return found
+
+    chosen = inside(own)
+    article = {at for at, text in page.pieces if keep[at] and chosen[at] and text.strip()}
+    for path in paths:
+        if path == own:
+            break
+        covered = inside(path)
+        if all(covered[at] for at in article):
+            chosen = covered
+            break
+    return " ".join("".join(t for at, t in page.pieces if keep[at] and chosen[at]).split())
 
 
 @F.pandas_udf(StringType())

@@ -62,6 +62,16 @@ def test_main_text_leaves_out_everything_around_the_article(spark):
     assert (got[6], got[7], got[8], got[9]) == ("", "", "plain words", "")
 
 
+def test_no_part_of_an_article_is_lost_to_its_largest_container():
+    body = "Body text of the article. " * 20
+    nested = f'<article><h1>Title</h1><p>Intro</p><div class="body">{body}</div></article>'
+    assert main_text.text_at(nested, [main_text.best_path(nested)]) == f"Title Intro {body}".strip()
+    parts = f'<div>Crumbs</div><article><section class="a">{body}</section><section class="b">Second part.</section></article>'
+    assert main_text.text_at(parts, [main_text.best_path(parts)]) == f"{body}Second part."
+    teaser = f'<div class="post">Teaser</div><div class="story">{body}</div>'
+    assert main_text.text_at(teaser, [">div.post"]) == f"Teaser {body}".strip()
+
+
 def test_archive_round_trip_joins_the_records_of_a_capture(spark):
     big = b"WARC/1.1\r\n\r\n" * 200
     payloads = [(1, big), (2, b"small"), (3, big), (4, b"small"), (5, None), (6, b"\x00\xff\r\n\r\n")]
