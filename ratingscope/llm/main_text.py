@@ -10,7 +10,9 @@ falls back to its own choice.
 
 Menus, page headers and footers, sidebars, notices, adverts, forms, scripts,
 styles and reader comments are left out wherever they stand, by element, role,
-class or id.
+class or id.  A form or a marked element stays when it holds an ``article`` or
+``main``, or most of the page's text outside of links and labels: it is then its
+frame.  Notices about cookies, adverts and comments never are.
 
 A null or empty page, or one without main text, gives an empty text.  Pages
 without a url vote together.  Repeated rows stay repeated rows.
@@ -30,11 +32,11 @@ from ratingscope.llm.storage import table
 
 # Elements that never hold main text.
 SKIPPED = {
-    "head", "script", "style", "noscript", "template", "nav", "header", "footer", "aside", "form", "button",
+    "head", "script", "style", "noscript", "template", "nav", "header", "footer", "aside", "button",
     "select", "textarea", "iframe", "object", "svg", "canvas", "dialog", "menu", "audio", "video",
 }
 SKIPPED_ROLES = {
-    "navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog", "alert", "alertdialog",
+    "navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "alertdialog",
     "menu", "menubar", "toolbar",
 }
 # Words in a class or id that mark such parts.
@@ -43,6 +45,11 @@ SKIPPED_WORDS = re.compile(
     r"consent|gdpr|notices?|popup|modal|overlay|newsletter|subscribe|subscription|signup|login|social|share|sharing|"
     r"related|recommended|recommendations|comments?|commentlist|replies|disqus|respond|widget|toolbar|pagination|"
     r"pager|copyright|legal|disclaimer)")
+# Those of them that stay marks however much text the element holds.
+NEVER_FRAMES = re.compile(
+    r"ads?|advert\w*|sponsor\w*|cookies?|consent|gdpr|newsletter|comments?|commentlist|replies|disqus|respond")
+# Classes that tell how a page is laid out, not what the element is: no-sidebar, has-sidebar, comments-open.
+LAYOUT_CLASS = re.compile(r"(no|has|with|without)[-_].*|.*[-_](open|closed|enabled|disabled)")
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
@@ -68,7 +75,7 @@ class _Page(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.parent, self.tag, self.path, self.skip, self.flagged, self.core = [-1], [""], [""], [False], [False], [True]
-        self.article = [False]
+        self.article, self.firm, self.link = [False], [False], [False]
         self.open = [0]
         self.pieces: list[tuple[int, str]] = []
         self.feed(html)
@@ -100,12 +107,14 @@ class _Page(HTMLParser):
         at, up = len(self.tag), self.open[-1]
         self.parent.append(up)
         self.tag.append(tag)
-        label, flagged, skip = tag, False, tag in SKIPPED
+        label, flagged, firm, skip = tag, tag == "form", False, tag in SKIPPED
         if attrs:
             known = dict(attrs)
             classes = (known.get("class") or "").lower()
-            words = re.split(r"[^a-z]+", f"{classes} {(known.get('id') or '').lower()}")
-            flagged = any(SKIPPED_WORDS.fullmatch(w) for w in words if w)
+            names = [c for c in f"{classes} {(known.get('id') or '').lower()}".split() if not LAYOUT_CLASS.fullmatch(c)]
+            words = [w for w in re.split(r"[^a-z]+", " ".join(names)) if SKIPPED_WORDS.fullmatch(w)]
+            flagged |= bool(words) or (known.get("role") or "").lower() == "form"
+            firm = any(NEVER_FRAMES.fullmatch(w) for w in words)
             style = (known.get("style") or "").replace(" ", "").lower()
             skip |= ((known.get("role") or "").lower() in SKIPPED_ROLES or "hidden" in known
                      or (known.get("aria-hidden") or "").lower() == "true" or "display:none" in style)
@@ -113,6 +122,8 @@ class _Page(HTMLParser):
         self.path.append(f"{self.path[up]}>{label}" if tag in CONTAINERS else self.path[up])
         self.skip.append(skip or self.skip[up])
         self.flagged.append(flagged and tag not in ("html", "body", "main", "article"))
+        self.firm.append(self.firm[up] or firm and self.flagged[-1])
+        self.link.append(self.link[up] or tag in ("a", "label"))
         self.core.append(False)
         self.article.append(self.article[up] or tag in ("article", "main"))
         if tag in ("article", "main"):  # what holds the article is no menu, whatever its class says
@@ -139,9 +150,18 @@ class _Page(HTMLParser):
 
     def kept(self) -> list[bool]:
         """Per element, whether its text may belong to the main text."""
+        running = [0] * len(self.tag)
+        for at, text in self.pieces:
+            if not (self.skip[at] or self.link[at] or self.firm[at] and not self.core[at]):
+                running[at] += len(text.strip())
+        for i in range(len(running) - 1, 0, -1):
+            running[self.parent[i]] += running[i]
+        has_article = any(self.article)
         keep = [True]
         for i in range(1, len(self.tag)):
-            keep.append(keep[self.parent[i]] and not self.skip[i] and (self.core[i] or not self.flagged[i]))
+            frame = self.core[i] or (not self.firm[i] and 2 * running[i] > running[0]
+                                     and (self.article[i] or not has_article))
+            keep.append(keep[self.parent[i]] and not self.skip[i] and (frame or not self.flagged[i]))
         return keep
 
 

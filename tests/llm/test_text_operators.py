@@ -72,6 +72,16 @@ def test_no_part_of_an_article_is_lost_to_its_largest_container():
     assert main_text.text_at(teaser, [">div.post"]) == f"Teaser {body}".strip()
 
 
+def test_frames_around_the_text_are_not_taken_for_forms_or_sidebars():
+    body = "Body text of the page. " * 20
+    for page in (f'<div class="content no-sidebar">{body}</div>', f'<article><div class="has-sidebar">{body}</div></article>',
+                 f'<form id="aspnetForm"><article>{body}</article></form>', f"<form><div>{body}</div><input></form>",
+                 f'<div class="sidebar-layout"><p>{body}</p><div class="sidebar">Side</div></div>'):
+        assert main_text.text_at(page, []) == body.strip(), page
+    comments = f'<div class="post">Short.</div><div class="comments">{body}</div><form><label>Your name</label><input></form>'
+    assert main_text.text_at(comments, []) == "Short."
+
+
 def test_archive_round_trip_joins_the_records_of_a_capture(spark):
     big = b"WARC/1.1\r\n\r\n" * 200
     payloads = [(1, big), (2, b"small"), (3, big), (4, b"small"), (5, None), (6, b"\x00\xff\r\n\r\n")]
