@@ -25,6 +25,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from ratingscope.llm.storage import table
 
@@ -139,14 +140,21 @@ def identify(model: LanguageModel, text: str = "text") -> Column:
     return predicted(F.col(text))
 
 
+@F.pandas_udf(BooleanType())
+def _has_letter(texts: pd.Series) -> pd.Series:
+    return pd.Series([t is not None and LETTER.search(t) is not None for t in texts], dtype="bool")
+
+
 def keep_identified(docs: DataFrame) -> DataFrame:
     """``docs`` without the documents whose language cannot be told.
 
     Those are null, empty, and without a letter.  Ambiguous texts stay: most mix
     two languages that are both wanted.  The model learns from the documents'
-    own labels.
+    own labels; without any, every text with a letter stays.
     """
     model = train(docs)
+    if not model.languages:
+        return docs.filter(_has_letter("text"))
     return docs.filter(identify(model)["lang_pred"] != UNDETERMINED)
 
 

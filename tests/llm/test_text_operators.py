@@ -125,6 +125,11 @@ def test_texts_without_letters_have_no_language(spark):
     assert min((a != b).sum() for i, a in enumerate(words) for b in words[:i]) >= 10
 
 
+def test_documents_without_any_label_are_kept(spark):
+    docs = spark.createDataFrame([(t, None) for t in ("the cat", "12 34", "", None, "日本語")], "text string, lang string")
+    assert {r["text"] for r in language_id.keep_identified(docs).collect()} == {"the cat", "日本語"}
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     return os.path.join(os.environ["TOKENIZER_DIR"], token_archive.VOCABULARY)
