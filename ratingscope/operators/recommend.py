@@ -73,8 +73,13 @@ def recommend_from_favourites(active: DataFrame, movies: DataFrame, top_n_genres
     """Every active user's ``top_k`` unseen eligible movies from their favourite genres."""
     eligible = eligible_movies(movie_stats(active), movies, min_rating, min_votes)
     favourites = top_genres(genre_profile(genre_ratings(active), min_count), top_n_genres)
+    return best_unseen(favourites, active, eligible, top_k)
+
+
+def best_unseen(favourites: DataFrame, rated: DataFrame, eligible: DataFrame, top_k: int = TOP_K) -> DataFrame:
+    """Each user's ``top_k`` best eligible movies of their ``favourites`` that are not among their ``rated`` ones."""
     candidates = _slot_candidates(favourites, genre_positions(eligible), top_k, F.col("num_ratings"))
-    seen = active.select("user_id", "movie_id")
+    seen = rated.select("user_id", "movie_id")
     unseen = candidates.join(seen, ["user_id", "movie_id"], "left_anti").dropDuplicates(["user_id", "movie_id"])
     return rank_per_user(unseen, top_k).select(
         "user_id", "rank", "movie_id", "title", "genres", "avg_rating", "num_ratings")

@@ -41,19 +41,22 @@ def merge_changes(base: DataFrame, changes: DataFrame, base_time: str = "rated_a
     withdrawal removes the pair.  One shuffle on (user_id, movie_id) and an
     aggregate of a packed struct; every group is one pair.
     """
-    candidates = base.select(
-        *_KEY, F.col(base_time).alias("_t"), F.lit(0).alias("_is_change"),
-        F.lit(None).cast("bigint").alias("_cid"), "rating",
-    ).unionByName(changes.select(
-        *_KEY, F.col("changed_at").alias("_t"), F.lit(1).alias("_is_change"),
-        F.col("change_id").alias("_cid"), "rating",
-    ))
+    candidates = base.select(*_KEY, "rating", F.col(base_time).alias("updated_at"), F.lit(None).cast("bigint").alias("change_id"))
+    changes = changes.select(*_KEY, "rating", F.col("changed_at").alias("updated_at"), "change_id")
+    return latest_version(candidates.unionByName(changes)).filter(F.col("rating").isNotNull()).drop("change_id")
+
+
+def latest_version(versions: DataFrame) -> DataFrame:
+    """The winning version of each (user, movie), a withdrawal included (rating, updated_at, change_id).
+
+    ``change_id`` is null for a rating that came from the log.  The result does
+    not depend on order, so versions may be merged in any pieces.
+    """
     order = F.struct(
-        F.col("_t").isNotNull().alias("has_t"), F.col("_t").alias("t"), F.col("_is_change").alias("is_change"),
-        F.coalesce(F.col("_cid"), F.lit(-1)).alias("cid"), F.col("rating").alias("rating"))
-    winners = candidates.groupBy(*_KEY).agg(F.max(order).alias("_w"))
-    return winners.filter(F.col("_w.rating").isNotNull()).select(
-        *_KEY, F.col("_w.rating").alias("rating"), F.col("_w.t").alias("updated_at"))
+        F.col("updated_at").isNotNull().alias("has_t"), F.col("updated_at").alias("t"),
+        F.col("change_id").isNotNull().alias("is_change"), F.coalesce("change_id", F.lit(-1)).alias("cid"), "rating", "change_id")
+    return versions.groupBy(*_KEY).agg(F.max(order).alias("_w")).select(
+        *_KEY, F.col("_w.rating").alias("rating"), F.col("_w.t").alias("updated_at"), F.col("_w.change_id").alias("change_id"))
 
 
 def apply_rating_updates(current: DataFrame, updates: DataFrame) -> DataFrame:

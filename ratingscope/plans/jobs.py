@@ -9,14 +9,17 @@ finds the newest version; earlier versions stay.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingscope.operators import (
     approx, cleaning, describe, evaluate, features, genres, predict, recommend, reports, updates,
 )
+from ratingscope.plans.serving import ServingTables
 from ratingscope.plans.study import RatingsStudy
-from ratingscope.session import checkpoint_dir, fresh_subdir, output_root
+from ratingscope.session import fresh_subdir, output_root
 from ratingscope.sources.tables import table_path
 from ratingscope.streaming import jobs as streaming
 from ratingscope.sources.sinks import publish_table, write_table
@@ -421,7 +424,37 @@ def recommendations_after_updates(spark: SparkSession, data_dir: str) -> DataFra
     """Recommendations recomputed on the merged ratings, written as a table."""
     s = _study(spark, data_dir)
     recs = recommend.recommend_from_favourites(s.merged_active, s.movies)
-    return publish_table(recs, output_root(spark, data_dir), "recommendations_after_updates")
+    return publish_table(recs, output_root(spark, data_dir), "recommendations")
+
+
+def _serving_tables(spark: SparkSession, data_dir: str) -> ServingTables:
+    """The published tables of a data folder, with all of its change feed taken in.
+
+    The first release holds the tables without any change; later runs go on
+    from the position that the last one saved.
+    """
+    s = _study(spark, data_dir)
+    tables = ServingTables(spark, os.path.join(output_root(spark, data_dir), "serving"), s.movies)
+    tables.start(s.current)
+    tables.take_in(tables.new_messages(s.rating_updates))
+    return tables
+
+
+def publish_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish ratings, movie statistics and recommendations together; what the change feed did to each."""
+    tables = _serving_tables(spark, data_dir)
+    releases = tables.tables.numbers()
+    return tables.summary(releases[0], releases[-1])
+
+
+def movie_stats_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each movie's published statistics differ between the first release and the current one."""
+    tables = _serving_tables(spark, data_dir)
+    releases = tables.tables.numbers()
+    rows = tables.differences("movie_stats", releases[0], releases[-1])
+    return rows.select("movie_id", "change", F.col("before.avg_rating").alias("avg_before"),
+                       F.col("before.num_ratings").alias("num_before"), F.col("after.avg_rating").alias("avg_after"),
+                       F.col("after.num_ratings").alias("num_after"))
 
 
 def forward_prediction_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -438,37 +471,38 @@ def forward_prediction_evaluation(spark: SparkSession, data_dir: str) -> DataFra
 
 # Streaming jobs, each run over the whole table until it is consumed -----------------
 
-def _stream_dir(spark: SparkSession, name: str) -> str:
-    return fresh_subdir(checkpoint_dir(spark), name)
+def _stream_dir(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The lasting folder of a stream's progress and tables, from which a later run goes on."""
+    return os.path.join(output_root(spark, data_dir), "streams", name)
 
 
 def streaming_movie_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-movie statistics kept by the ratings stream."""
-    return streaming.streaming_movie_stats(spark, table_path(spark, data_dir, "ratings"), _stream_dir(spark, "movie_stats"))
+    return streaming.streaming_movie_stats(spark, table_path(spark, data_dir, "ratings"), _stream_dir(spark, data_dir, "movie_stats"))
 
 
 def streaming_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user genre profile kept by the ratings stream."""
     s = _study(spark, data_dir)
     return streaming.streaming_genre_profile(spark, table_path(spark, data_dir, "ratings"), s.movies,
-                                             _stream_dir(spark, "genre_profile"))
+                                             _stream_dir(spark, data_dir, "genre_profile"))
 
 
 def streaming_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users reaching 100 distinct rated movies, detected by the ratings stream."""
-    return streaming.streaming_active_users(spark, table_path(spark, data_dir, "ratings"), _stream_dir(spark, "active"))
+    return streaming.streaming_active_users(spark, table_path(spark, data_dir, "ratings"), _stream_dir(spark, data_dir, "active"))
 
 
 def streaming_daily_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily volume and mean from the ratings stream."""
-    return streaming.streaming_daily_ratings(spark, table_path(spark, data_dir, "ratings"), _stream_dir(spark, "daily"))
+    return streaming.streaming_daily_ratings(spark, table_path(spark, data_dir, "ratings"), _stream_dir(spark, data_dir, "daily"))
 
 
 def streaming_rating_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change feed applied as a stream to the current ratings."""
     s = _study(spark, data_dir)
     return streaming.streaming_rating_upserts(spark, s.current, table_path(spark, data_dir, "rating_updates"),
-                                              _stream_dir(spark, "upserts"))
+                                              _stream_dir(spark, data_dir, "upserts"))
 
 
 def streaming_recommendation_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -476,4 +510,4 @@ def streaming_recommendation_refresh(spark: SparkSession, data_dir: str) -> Data
     s = _study(spark, data_dir)
     return streaming.streaming_recommendation_refresh(spark, s.current, s.movies,
                                                       table_path(spark, data_dir, "rating_updates"),
-                                                      _stream_dir(spark, "refresh"))
+                                                      _stream_dir(spark, data_dir, "refresh"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from hashlib import sha256
 
 from pyspark.sql import SparkSession
 
@@ -62,12 +63,13 @@ def output_root(spark: SparkSession, data_dir: str | None = None) -> str:
     """Folder under which jobs write their result tables.
 
     ``ratingscope.output.dir`` wins when set; otherwise the session's warehouse
-    location is used.  Results of different input folders are kept apart.
+    location is used, which must be shared storage on a cluster.  Results of
+    different input folders are kept apart, also of folders with the same name.
     """
     root = spark.conf.get("ratingscope.output.dir", None) or os.path.join(_warehouse(spark), "ratingscope")
     if data_dir:
-        tag = os.path.basename(os.path.normpath(data_dir)) or "data"
-        root = os.path.join(root, tag)
+        place = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
+        root = os.path.join(root, f"{os.path.basename(place) or 'data'}-{sha256(place.encode()).hexdigest()[:12]}")
     return root
 
 

@@ -13,9 +13,11 @@ The state is kept by Spark's own stateful operators, in the JVM:
   re-ratings and repeats arrive;
 * per distinct rating row a streaming de-duplication, for daily volumes
   where exact repeats count once and late rows count in their own day;
-* per change_id a streaming de-duplication of the change feed.
 
-The written change logs are the tables; readers fold them with ordinary
+The change feed needs no such state: its pieces are merged into published
+tables (``ratingscope.plans.serving``), where repeats change nothing.
+
+The other written change logs are the tables; readers fold them with ordinary
 map-side-combined aggregations (latest key per pair, then per movie, per
 user or per genre).
 """
@@ -31,11 +33,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
 from ratingscope.functions.genres import genre_labels
-from ratingscope.functions.validation import is_valid_change, is_valid_rating_row
-from ratingscope.operators import cleaning, recommend, updates
+from ratingscope.functions.validation import is_valid_rating_row
+from ratingscope.operators import cleaning, updates
+from ratingscope.plans.serving import ServingTables
 from ratingscope.sources import csv_files
 from ratingscope.sources.tables import RATING_UPDATES_SCHEMA, RATINGS_SCHEMA
-from ratingscope.streaming.sources import batch_partition, newest_batch, read_batches, table_stream, write_batch
+from ratingscope.streaming.sources import batch_partition, read_batches, table_stream, write_batch
 
 PAIR_SCHEMA = StructType([
     StructField("user_id", LongType()), StructField("movie_id", LongType()), StructField("key", LongType())])
@@ -229,57 +232,33 @@ def daily_ratings_table(spark: SparkSession, work_dir: str) -> DataFrame:
 
 # The change feed -------------------------------------------------------------------------
 
-def stream_rating_changes(spark: SparkSession, source: str, work_dir: str,
-                          on_batch: Callable[[DataFrame, int], None] | None = None,
-                          files_per_trigger: int | None = None, until_done: bool = True) -> StreamingQuery:
-    """Log every distinct valid change message once; redeliveries in later pieces are dropped by change_id."""
-    log = _path(work_dir, "rating_changes")
-    feed = table_stream(spark, source, RATING_UPDATES_SCHEMA, files_per_trigger)
-    distinct = feed.filter(is_valid_change(F.col("rating"))).dropDuplicates(["change_id"])
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, log, batch_id)
-        if on_batch is not None:
-            written = batch.sparkSession.read.schema(RATING_UPDATES_SCHEMA).parquet(batch_partition(log, batch_id))
-            on_batch(written, batch_id)
-
-    return _run(distinct.writeStream.foreachBatch(sink), work_dir, "changes", until_done)
-
+def _take_in_feed(spark: SparkSession, tables: ServingTables, base: DataFrame, source: str, work_dir: str,
+                  files_per_trigger: int | None, until_done: bool) -> None:
+    """Merge every piece of the change feed into the published tables.
 
-def merged_ratings_table(spark: SparkSession, base: DataFrame, work_dir: str) -> DataFrame:
-    """The ratings table with every logged change applied (the same rule as the batch merge)."""
-    changes = read_batches(spark, _path(work_dir, "rating_changes"), RATING_UPDATES_SCHEMA)
-    return updates.merge_changes(base, changes.dropDuplicates(["change_id"]))
+    A piece that is run again after a stop, or a message delivered again in a
+    later piece, changes nothing: which change wins is decided by its time and id.
+    """
+    tables.start(base)
+    feed = table_stream(spark, source, RATING_UPDATES_SCHEMA, files_per_trigger)
+    _run(feed.writeStream.foreachBatch(lambda batch, _: tables.take_in(batch)), work_dir, "changes", until_done)
 
 
 def streaming_rating_upserts(spark: SparkSession, base: DataFrame, source: str, work_dir: str,
                              files_per_trigger: int | None = None, until_done: bool = True) -> DataFrame:
-    """Apply the change feed as a stream to the current ratings ``base``; returns the merged table."""
-    stream_rating_changes(spark, source, work_dir, None, files_per_trigger, until_done)
-    return merged_ratings_table(spark, base, work_dir)
+    """Upsert the change feed into a ratings table that starts as ``base``; returns the table."""
+    tables = ServingTables(spark, _path(work_dir, "tables"), base, with_recommendations=False)
+    _take_in_feed(spark, tables, base, source, work_dir, files_per_trigger, until_done)
+    return tables.table("ratings")
 
 
 def streaming_recommendation_refresh(spark: SparkSession, base: DataFrame, movies: DataFrame, source: str,
                                      work_dir: str, files_per_trigger: int | None = None,
                                      until_done: bool = True) -> DataFrame:
-    """Refresh the recommendations table after each piece of the change feed is merged.
-
-    Each micro-batch writes the refreshed table as its own batch partition (a
-    re-run batch replaces only its own earlier attempt); the newest partition
-    is the current table, and older ones stay readable as snapshots.
-    """
-    table = _path(work_dir, "recommendations")
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        merged = merged_ratings_table(session, base, work_dir).select(
-            "user_id", "movie_id", "rating", F.col("updated_at").alias("rated_at"))
-        active = cleaning.active_user_ratings(merged, movies)
-        write_batch(recommend.recommend_from_favourites(active, movies), table, batch_id)
-
-    stream_rating_changes(spark, source, work_dir, on_batch, files_per_trigger, until_done)
-    empty = recommend.recommend_from_favourites(cleaning.active_user_ratings(base, movies), movies)
-    return newest_batch(spark, table, empty.schema)
+    """Keep ratings and recommendations current while the change feed streams in; returns the recommendations."""
+    tables = ServingTables(spark, _path(work_dir, "tables"), movies)
+    _take_in_feed(spark, tables, base, source, work_dir, files_per_trigger, until_done)
+    return tables.table("recommendations")
 
 
 # Landing CSV exports ----------------------------------------------------------------------

@@ -7,7 +7,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
-from ratingscope.sources.sinks import committed_folders
 from ratingscope.sources.tables import exists, is_folder
 
 
@@ -48,10 +47,3 @@ def read_batches(spark: SparkSession, root: str, schema: StructType, with_batch_
         return spark.createDataFrame([], full)
     return spark.read.schema(full).parquet(root).select(*columns)
 
-
-def newest_batch(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """The rows of the last completed micro-batch of a table, also when it has none."""
-    done = committed_folders(spark, root, "batch_id=")
-    if not done:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(batch_partition(root, max(map(int, done))))
