@@ -359,3 +359,11 @@ FROM t JOIN g USING (movie_id) LEFT JOIN (SELECT DISTINCT user_id, movie_id FROM
   ON h.user_id = t.user_id AND h.movie_id = t.movie_id
 GROUP BY genre
 """
+
+HIDDEN_RATING_EVALUATION_SQL = f"""
+WITH p AS ({PREDICT_HIDDEN_RATINGS_SQL}), m AS ({MEAN_ABSOLUTE_ERROR_SQL}), b AS ({BOOTSTRAP_MAE_INTERVAL_SQL}),
+t AS ({RANDOM_GUESS_TEST_SQL})
+SELECT m.n, (SELECT count(*) FROM p WHERE prediction IS NULL) AS n_null, m.mae, b.boot_mean, b.ci_low, b.ci_high,
+       t.p_value, t.significant
+FROM m, b, t
+"""

@@ -20,10 +20,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratingscope.operators.cleaning import ACTIVE_USER_RATINGS_SQL
+from ratingscope.operators.cleaning import ACTIVE_USER_RATINGS_SQL, CURRENT_RATINGS_SQL
 from ratingscope.operators.features import GENRE_TFIDF_SQL, tie_key
 from ratingscope.operators.recommend import FAVORITE_GENRE_RECOMMENDATIONS_SQL
 from ratingscope.operators.sampling import LEAVE_ONE_OUT_SPLIT_SQL
+from ratingscope.operators.updates import APPLY_RATING_UPDATES_SQL
 
 EXPLAIN_TOP = 5
 
@@ -58,6 +59,27 @@ def predict_ratings(train: DataFrame, targets: DataFrame, weights: DataFrame) ->
     )
 
 
+def predict_every_rating(active: DataFrame, weights: DataFrame) -> DataFrame:
+    """Predict each rating of each user from all of the user's other ratings.
+
+    A rating is taken out of its user's sums per token by subtraction.  Whether
+    another movie shares a token is counted in whole numbers, so that rounding
+    residue never stands in for a prediction that does not exist.  One shuffle
+    by user serves both the sums per token and the sums per movie.
+    """
+    rows = active.select("user_id", "movie_id", "rating").join(weights, "movie_id", "left").repartition("user_id")
+    alike = Window.partitionBy("user_id", "token")
+    weight, weighted = F.col("weight"), F.col("rating") * F.col("weight")
+    rows = rows.select("user_id", "movie_id", "rating", "weight", (F.count("weight").over(alike) > 1).alias("_shared"),
+                       (F.sum(weighted).over(alike) - weighted).alias("_a"), (F.sum(weight).over(alike) - weight).alias("_b"))
+    scored = rows.groupBy("user_id", "movie_id", "rating").agg(
+        F.sum(F.when(F.col("_shared"), weight * F.col("_a"))).alias("_num"),
+        F.sum(F.when(F.col("_shared"), weight * F.col("_b"))).alias("_den"))
+    scored = scored.withColumn("prediction", F.col("_num") / F.col("_den"))
+    return scored.select("user_id", "movie_id", "rating", "prediction",
+                         F.abs(F.col("rating") - F.col("prediction")).alias("abs_error"))
+
+
 def pair_similarities(train: DataFrame, targets: DataFrame, weights: DataFrame) -> DataFrame:
     """Cosine of each target movie with each of the same user's training movies, where positive.
 
@@ -114,6 +136,19 @@ hp AS (SELECT h.user_id, h.movie_id, h.rating, pred.prediction FROM h LEFT JOIN
 
 PREDICT_HIDDEN_RATINGS_SQL = f"WITH {_PAIRWISE_CTES} SELECT * FROM hp"
 
+PREDICT_EVERY_RATING_SQL = f"""
+WITH a AS ({ACTIVE_USER_RATINGS_SQL}),
+w AS ({GENRE_TFIDF_SQL}),
+sim AS (SELECT a.user_id, a.movie_id, b.rating, sum(wi.weight * wj.weight) AS s
+        FROM a JOIN w wi ON wi.movie_id = a.movie_id
+        JOIN a b ON b.user_id = a.user_id AND b.movie_id <> a.movie_id
+        JOIN w wj ON wj.movie_id = b.movie_id AND wj.token = wi.token
+        GROUP BY a.user_id, a.movie_id, b.movie_id, b.rating),
+pred AS (SELECT user_id, movie_id, sum(rating * s) / sum(s) AS prediction FROM sim GROUP BY user_id, movie_id)
+SELECT a.user_id, a.movie_id, a.rating, pred.prediction, abs(a.rating - pred.prediction) AS abs_error
+FROM a LEFT JOIN pred USING (user_id, movie_id)
+"""
+
 PREDICTION_EXPLANATIONS_SQL = f"""
 WITH {_PAIRWISE_CTES}
 SELECT user_id, CAST(rank AS INTEGER) AS rank, movie_id, title, rating, similarity FROM (
@@ -138,3 +173,16 @@ pred AS (SELECT user_id, target, sum(rating * s) / sum(s) AS predicted FROM sim
 SELECT r.user_id, r.rank, r.movie_id, r.avg_rating, pred.predicted
 FROM r LEFT JOIN pred ON pred.user_id = r.user_id AND pred.target = r.movie_id
 """
+
+FORWARD_PREDICTION_EVALUATION_SQL = f"""
+WITH r AS ({CURRENT_RATINGS_SQL}), a AS ({ACTIVE_USER_RATINGS_SQL}), u AS ({APPLY_RATING_UPDATES_SQL}), w AS ({GENRE_TFIDF_SQL}),
+t AS (SELECT user_id, movie_id, rating FROM u
+      WHERE user_id IN (SELECT user_id FROM a) AND movie_id IN (SELECT movie_id FROM movies)
+        AND NOT EXISTS (SELECT 1 FROM r WHERE r.user_id = u.user_id AND r.movie_id = u.movie_id)),
+sim AS (SELECT t.user_id, t.movie_id, a.movie_id AS other_id, a.rating, sum(wi.weight * wj.weight) AS s
+        FROM t JOIN w wi ON wi.movie_id = t.movie_id JOIN a ON a.user_id = t.user_id
+        JOIN w wj ON wj.movie_id = a.movie_id AND wj.token = wi.token
+        GROUP BY t.user_id, t.movie_id, a.movie_id, a.rating),
+pred AS (SELECT user_id, movie_id, sum(rating * s) / sum(s) AS prediction FROM sim GROUP BY user_id, movie_id)
+SELECT t.user_id, t.movie_id, t.rating, pred.prediction FROM t LEFT JOIN pred USING (user_id, movie_id)
+"""

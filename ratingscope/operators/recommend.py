@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ratingscope.functions.genres import distinct_genre_labels
 from ratingscope.operators.describe import movie_stats
-from ratingscope.operators.cleaning import ACTIVE_USER_RATINGS_SQL
+from ratingscope.operators.cleaning import ACTIVE_USER_RATINGS_SQL, CURRENT_RATINGS_SQL
 from ratingscope.operators.genres import MIN_COUNT, TOP_N_GENRES, genre_profile, genre_ratings, top_genres
 from ratingscope.operators.sampling import HOLDOUT_SPLIT_SQL
 
@@ -85,6 +85,37 @@ def best_unseen(favourites: DataFrame, rated: DataFrame, eligible: DataFrame, to
         "user_id", "rank", "movie_id", "title", "genres", "avg_rating", "num_ratings")
 
 
+def recommend_to_everyone(current: DataFrame, movies: DataFrame, eligible: DataFrame, top_n_genres: int = TOP_N_GENRES,
+                          top_k: int = TOP_K, min_count: int = MIN_COUNT) -> DataFrame:
+    """``top_k`` unseen eligible movies for every user, from their favourite genres or else the best-rated ones.
+
+    The eligible movies are numbered once per label and once over all.  The
+    numbers of the movies that a user has seen are few, and the first numbers
+    missing among them are the recommendations, so no user is joined with more
+    movies than they have rated or get recommended.
+    """
+    rated = current.join(movies.select("movie_id", "title", "genres"), "movie_id").select(
+        "user_id", "movie_id", "rating", "title", "genres")
+    liked = top_genres(genre_profile(genre_ratings(rated), min_count), top_n_genres).select("user_id", "genre")
+    by_genre = genre_positions(eligible)
+    found = _first_unseen(liked, current, by_genre, top_k).withColumn("source", F.lit("favourites"))
+    overall = eligible.select("*", F.lit("").alias("genre"), F.row_number().over(
+        Window.orderBy(F.col("avg_rating").desc(), "movie_id")).alias("pos"))
+    others = current.select("user_id").distinct().join(found.select("user_id"), "user_id", "left_anti")
+    rest = _first_unseen(others.withColumn("genre", F.lit("")), current, overall, top_k).withColumn("source", F.lit("overall"))
+    return rank_per_user(found.unionByName(rest), top_k).select(
+        "user_id", "rank", "movie_id", "title", "avg_rating", "num_ratings", "source")
+
+
+def _first_unseen(lists: DataFrame, rated: DataFrame, positions: DataFrame, top_k: int) -> DataFrame:
+    """The first ``top_k`` movies of each user's ``lists`` (user_id, genre) that the user has not rated, each once."""
+    seen = rated.select("user_id", "movie_id").join(positions.select("movie_id", "genre", "pos"), "movie_id")
+    seen = lists.join(seen, ["user_id", "genre"], "left").groupBy("user_id", "genre").agg(F.collect_list("pos").alias("_seen"))
+    open_places = F.array_except(F.sequence(F.lit(1), F.size("_seen") + top_k), "_seen")
+    found = seen.select("user_id", "genre", F.explode(F.slice(open_places, 1, top_k)).alias("pos")).join(positions, ["genre", "pos"])
+    return found.select("user_id", "movie_id", "title", "avg_rating", "num_ratings").dropDuplicates(["user_id", "movie_id"])
+
+
 def holdout_recommendations(split: DataFrame, active: DataFrame, movies: DataFrame,
                             top_n_genres: int = TOP_N_GENRES, min_rating: float = MIN_RATING,
                             min_votes: int = MIN_VOTES, top_k: int = HOLDOUT_TOP_K,
@@ -199,6 +230,26 @@ SELECT user_id, CAST(rank AS INTEGER) AS rank, movie_id, title, genres, avg_rati
 ) WHERE rank <= 10
 """
 
+RECOMMENDATIONS_FOR_ALL_USERS_SQL = f"""
+WITH {_ELIGIBLE_CTES}, r AS ({CURRENT_RATINGS_SQL}),
+g AS (SELECT user_id, rating, unnest(string_split(coalesce(genres, ''), '|')) AS genre FROM r JOIN movies USING (movie_id)),
+p AS (SELECT user_id, genre, avg(rating) AS avg_rating FROM g GROUP BY user_id, genre HAVING count(*) >= 10),
+t AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY avg_rating DESC, genre) AS rank
+                     FROM p) WHERE rank <= 3),
+lab AS (SELECT DISTINCT movie_id, genre FROM
+        (SELECT movie_id, unnest(string_split(coalesce(genres, ''), '|')) AS genre FROM elig)),
+cand AS (SELECT u.user_id, e.*, EXISTS (SELECT 1 FROM t JOIN lab USING (genre)
+                                        WHERE t.user_id = u.user_id AND lab.movie_id = e.movie_id) AS liked
+         FROM (SELECT DISTINCT user_id FROM r) u CROSS JOIN elig e
+         WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.user_id = u.user_id AND r.movie_id = e.movie_id)),
+best AS (SELECT *, bool_or(liked) OVER (PARTITION BY user_id) AS has_liked FROM cand)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, movie_id, title, avg_rating, num_ratings, source FROM (
+  SELECT *, CASE WHEN has_liked THEN 'favourites' ELSE 'overall' END AS source,
+         row_number() OVER (PARTITION BY user_id ORDER BY avg_rating DESC, movie_id) AS rank
+  FROM best WHERE liked OR NOT has_liked
+) WHERE rank <= 10
+"""
+
 GENRE_TOP_MOVIES_SQL = f"""
 WITH {_ELIGIBLE_CTES},
 lab AS (SELECT DISTINCT movie_id, genre FROM

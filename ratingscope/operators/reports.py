@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingscope.functions.genres import distinct_genre_labels
-from ratingscope.operators.genres import MIN_COUNT, genre_profile, genre_ratings, top_genres
+from ratingscope.operators.cleaning import ACTIVE_USER_RATINGS_SQL
+from ratingscope.operators.evaluate import HOLDOUT_HIT_RATES_SQL
+from ratingscope.operators.genres import GENRE_PROFILE_SQL, MIN_COUNT, TOP_GENRES_SQL, genre_profile, genre_ratings, top_genres
+from ratingscope.operators.predict import PREDICT_HIDDEN_RATINGS_SQL
+from ratingscope.operators.recommend import FAVORITE_GENRE_RECOMMENDATIONS_SQL
+from ratingscope.operators.sampling import SAMPLE_USERS_SQL
 
 CHART_GENRES = 5
 
@@ -53,6 +58,20 @@ def sampled_user_recommendations(sample: DataFrame, recommendations: DataFrame)
         "avg_rating", "num_ratings")
 
 
+def user_study_report(users: DataFrame, favourites: DataFrame, predictions: DataFrame, recommendations: DataFrame,
+                      hit_rates: DataFrame) -> DataFrame:
+    """What the study found for each of ``users`` (user_id, num_ratings), in one row each."""
+    best = favourites.filter(F.col("rank") == 1).select("user_id", F.col("genre").alias("top_genre"))
+    hidden = predictions.select("user_id", F.col("movie_id").alias("hidden_movie_id"), "rating", "prediction",
+                                F.abs(F.col("rating") - F.col("prediction")).alias("abs_error"))
+    listed = recommendations.groupBy("user_id").agg(F.count("*").alias("n"))
+    rows = users
+    for part in (best, hidden, listed, hit_rates.select("user_id", "hit_rate")):
+        rows = rows.join(part, "user_id", "left")
+    return rows.select("user_id", "num_ratings", "top_genre", "hidden_movie_id", "rating", "prediction", "abs_error",
+                       F.coalesce("n", F.lit(0)).cast("long").alias("n_recommendations"), "hit_rate")
+
+
 def recommendation_genre_spread(users: DataFrame, recommendations: DataFrame, favourites: DataFrame) -> DataFrame:
     """Per user, how many genre labels the recommendations cover and which favourite supplied each one."""
     labelled = recommendations.select("user_id", "rank", F.explode(distinct_genre_labels(F.col("genres"))).alias("genre"))
@@ -66,3 +85,33 @@ def recommendation_genre_spread(users: DataFrame, recommendations: DataFrame, fa
         "user_id", F.coalesce("n", F.lit(0)).cast("long").alias("n_recommendations"),
         F.coalesce("g", F.lit(0)).cast("long").alias("n_genres"),
         F.coalesce("by", F.array().cast("array<string>")).alias("supplied_by"))
+
+
+# DuckDB statements stating the same results; used to test the reports above.
+GENRE_CHART_DATA_SQL = f"""
+WITH p AS ({GENRE_PROFILE_SQL}),
+t AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY avg_rating DESC, genre) AS rank FROM p)
+SELECT s.user_id, CAST(t.rank AS INTEGER) AS rank, t.genre, t.avg_rating, t.num_ratings
+FROM ({SAMPLE_USERS_SQL}) s LEFT JOIN t ON t.user_id = s.user_id AND t.rank <= 5
+"""
+
+HIDDEN_GENRE_REPORT_SQL = f"""
+WITH a AS ({ACTIVE_USER_RATINGS_SQL}), h AS ({PREDICT_HIDDEN_RATINGS_SQL}),
+g AS (SELECT a.user_id, a.rating, unnest(string_split(coalesce(a.genres, ''), '|')) AS genre
+      FROM a JOIN h USING (user_id) WHERE h.prediction IS NOT NULL AND a.movie_id <> h.movie_id AND a.title IS NOT NULL),
+p AS (SELECT user_id, genre, count(*) AS num_ratings, avg(rating) AS avg_rating FROM g GROUP BY user_id, genre HAVING count(*) >= 10)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, genre, avg_rating, num_ratings FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY avg_rating DESC, genre) AS rank FROM p) WHERE rank <= 5
+"""
+
+USER_STUDY_REPORT_SQL = f"""
+WITH a AS ({ACTIVE_USER_RATINGS_SQL}), t AS ({TOP_GENRES_SQL}), h AS ({PREDICT_HIDDEN_RATINGS_SQL}),
+r AS ({FAVORITE_GENRE_RECOMMENDATIONS_SQL}), e AS ({HOLDOUT_HIT_RATES_SQL})
+SELECT u.user_id, u.num_ratings, t.genre AS top_genre, h.movie_id AS hidden_movie_id, h.rating, h.prediction,
+       abs(h.rating - h.prediction) AS abs_error,
+       (SELECT count(*) FROM r WHERE r.user_id = u.user_id) AS n_recommendations, e.hit_rate
+FROM (SELECT user_id, count(*) AS num_ratings FROM a GROUP BY user_id) u
+LEFT JOIN t ON t.user_id = u.user_id AND t.rank = 1
+LEFT JOIN h ON h.user_id = u.user_id
+LEFT JOIN e ON e.user_id = u.user_id
+"""

@@ -10,6 +10,7 @@ finds the newest version; earlier versions stay.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from ratingscope.operators import (
 )
 from ratingscope.plans.serving import ServingTables
 from ratingscope.plans.study import RatingsStudy
-from ratingscope.session import fresh_subdir, output_root
+from ratingscope.session import checkpoint_dir, fresh_subdir, output_root
 from ratingscope.sources.tables import table_path
 from ratingscope.streaming import jobs as streaming
 from ratingscope.sources.sinks import publish_table, write_table
@@ -34,6 +35,12 @@ def _evaluation_study(spark: SparkSession, data_dir: str) -> RatingsStudy:
     return RatingsStudy(spark, data_dir, materialize=True)
 
 
+def _sample_study(spark: SparkSession, data_dir: str) -> RatingsStudy:
+    """A study of the sampled users only; their ids are as few as the sample is large."""
+    users = [row["user_id"] for row in _study(spark, data_dir).sample.collect()]
+    return RatingsStudy(spark, data_dir, users=users)
+
+
 def _run_root(spark: SparkSession, data_dir: str) -> str:
     """A new folder for the tables one job run writes; earlier runs' tables are left untouched."""
     return fresh_subdir(output_root(spark, data_dir), "run")
@@ -180,6 +187,19 @@ def favorite_genre_recommendations(spark: SparkSession, data_dir: str) -> DataFr
     return publish_table(s.recommendations, output_root(spark, data_dir), "recommendations")
 
 
+def recommendations_for_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten recommendations for every user, active or not, written as a table."""
+    s = _study(spark, data_dir)
+    eligible = write_table(s.eligible, fresh_subdir(checkpoint_dir(spark), "eligible"), "movies")
+    recs = recommend.recommend_to_everyone(s.current, s.movies, eligible)
+    return publish_table(recs, output_root(spark, data_dir), "recommendations_for_all_users")
+
+
+def user_study_report(spark: SparkSession, data_dir: str, users: Iterable[int] | None = None) -> DataFrame:
+    """The study's results per user, for chosen users or all active ones."""
+    return RatingsStudy(spark, data_dir, materialize=True, users=users).user_report()
+
+
 def genre_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best eligible movies per genre label."""
     return recommend.genre_top_movies(_study(spark, data_dir).eligible)
@@ -203,7 +223,7 @@ def genre_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_user_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommendation report of the sampled users."""
-    s = _study(spark, data_dir)
+    s = _sample_study(spark, data_dir)
     return reports.sampled_user_recommendations(s.sample, s.recommendations)
 
 
@@ -241,6 +261,13 @@ def predict_hidden_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _study(spark, data_dir).predictions
 
 
+def predict_every_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every active user's every rating predicted from the others, written as a table."""
+    s = _study(spark, data_dir)
+    return publish_table(predict.predict_every_rating(s.active_plain, s.weights), output_root(spark, data_dir),
+                         "rating_predictions")
+
+
 def prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user prediction error table."""
     return _study(spark, data_dir).errors
@@ -312,7 +339,7 @@ def hidden_genre_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_user_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prediction report of the sampled users."""
-    s = _study(spark, data_dir)
+    s = _sample_study(spark, data_dir)
     return reports.sampled_user_predictions(s.sample, s.predictions, s.movies)
 
 

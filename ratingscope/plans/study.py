@@ -9,6 +9,7 @@ prunes columns and pushes filters down to the Parquet scans.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,16 +27,22 @@ class RatingsStudy:
     """Lazy DataFrames of every stage of the ratings study over one data folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str, min_ratings: int = cleaning.MIN_RATINGS,
-                 seed: int = sampling.SEED, materialize: bool = False):
+                 seed: int = sampling.SEED, materialize: bool = False, users: Iterable[int] | None = None):
         """``materialize`` writes the active-ratings working table once (as Parquet
         under ``spark.checkpoint.dir``) and reads it back, for jobs whose plans
         use it in many branches; otherwise every branch recomputes the cleaning
-        shuffle from the raw log."""
+        shuffle from the raw log.
+
+        ``users`` narrows every result per user (profiles, predictions,
+        recommendations, hit rates) to these users.  The statistics behind them
+        still cover all active users; unknown and repeated ids change nothing.
+        """
         self.spark = spark
         self.data_dir = data_dir
         self.min_ratings = min_ratings
         self.seed = seed
         self.materialize = materialize
+        self.users = None if users is None else sorted(set(users))
 
     # Inputs -------------------------------------------------------------
     @cached_property
@@ -70,6 +77,13 @@ class RatingsStudy:
             return self.active.select("user_id", "movie_id", "rating")
         return cleaning.ratings_of_active_users(self.current, self.min_ratings)
 
+    def of_users(self, rows: DataFrame) -> DataFrame:
+        """The rows of the chosen users, or all when none were chosen."""
+        if self.users is None:
+            return rows
+        chosen = self.spark.createDataFrame([(u,) for u in self.users], "user_id long")
+        return rows.join(chosen, "user_id", "left_semi")
+
     @cached_property
     def merged(self) -> DataFrame:
         return updates.apply_rating_updates(self.current, self.rating_updates)
@@ -94,7 +108,7 @@ class RatingsStudy:
 
     @cached_property
     def profile(self) -> DataFrame:
-        return genres.genre_profile(self.genre_rows)
+        return genres.genre_profile(self.of_users(self.genre_rows))
 
     @cached_property
     def favourites(self) -> DataFrame:
@@ -102,7 +116,7 @@ class RatingsStudy:
 
     @cached_property
     def recommendations(self) -> DataFrame:
-        return recommend.recommend_from_favourites(self.active, self.movies)
+        return recommend.best_unseen(self.favourites, self.of_users(self.active), self.eligible)
 
     # Features -----------------------------------------------------------
     @cached_property
@@ -120,11 +134,12 @@ class RatingsStudy:
     # Prediction study ---------------------------------------------------
     @cached_property
     def hidden(self) -> DataFrame:
-        return sampling.leave_one_out_split(self.active_plain, self.seed)
+        return sampling.leave_one_out_split(self.of_users(self.active_plain), self.seed)
 
     @cached_property
     def hidden_train(self) -> DataFrame:
-        return self.active.join(self.hidden.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
+        hidden = self.hidden.select("user_id", "movie_id")
+        return self.of_users(self.active).join(hidden, ["user_id", "movie_id"], "left_anti")
 
     @cached_property
     def predictions(self) -> DataFrame:
@@ -141,7 +156,7 @@ class RatingsStudy:
     # Recommendation study -----------------------------------------------
     @cached_property
     def split(self) -> DataFrame:
-        return sampling.holdout_split(self.active_plain, seed=self.seed)
+        return sampling.holdout_split(self.of_users(self.active_plain), seed=self.seed)
 
     @cached_property
     def holdout_recs(self) -> DataFrame:
@@ -149,9 +164,14 @@ class RatingsStudy:
 
     @cached_property
     def hit_rates(self) -> DataFrame:
-        return evaluate.holdout_hit_rates(self.active, self.split, self.holdout_recs, self.movies,
+        return evaluate.holdout_hit_rates(self.of_users(self.active), self.split, self.holdout_recs, self.movies,
                                           recommend.HOLDOUT_TOP_K)
 
     # Reports ------------------------------------------------------------
+    def user_report(self) -> DataFrame:
+        """One row per user: favourite genre, hidden-rating prediction, recommendations and hit rate."""
+        users = self.of_users(self.active_plain).groupBy("user_id").agg(F.count("*").alias("num_ratings"))
+        return reports.user_study_report(users, self.favourites, self.predictions, self.recommendations, self.hit_rates)
+
     def genre_chart(self) -> DataFrame:
         return reports.genre_chart_data(self.sample, self.active)

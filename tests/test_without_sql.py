@@ -145,3 +145,11 @@ def test_sampled_user_reports_are_the_full_tables_restricted_to_the_sample(spark
     errors = jobs.prediction_errors(spark, data_dir).join(sample, "user_id", "left_semi")
     assert preds.select("user_id").distinct().count() == errors.select("user_id").distinct().count()
     assert preds.filter(F.col("user_id").isNull()).count() == 0
+
+
+def test_report_of_chosen_users_is_the_full_report_restricted_to_them(spark, data_root):
+    data_dir = _data_dir(data_root, "odd")
+    full = jobs.user_study_report(spark, data_dir).toPandas()
+    users = sorted(full["user_id"])[::3]
+    some = jobs.user_study_report(spark, data_dir, [*users, users[0], -1])
+    assert_same_rows(some, full[full["user_id"].isin(users)])
