@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingscope.operators import (
-    approx, cleaning, describe, evaluate, features, genres, predict, recommend, reports, updates,
+    approx, cleaning, describe, evaluate, features, genres, learned, predict, recommend, reports, updates,
 )
 from ratingscope.plans.serving import ServingTables
 from ratingscope.plans.study import RatingsStudy
@@ -268,6 +268,14 @@ def predict_every_rating(spark: SparkSession, data_dir: str) -> DataFrame:
                          "rating_predictions")
 
 
+def learned_rating_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hidden rating predicted by a model learned from all other ratings of active users."""
+    s = _study(spark, data_dir)
+    hidden = write_table(s.hidden, fresh_subdir(checkpoint_dir(spark), "hidden"), "ratings")
+    train = s.active_plain.join(hidden.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
+    return learned.predict_from_effects(train, hidden).select("user_id", "movie_id", "rating", "prediction")
+
+
 def prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user prediction error table."""
     return _study(spark, data_dir).errors

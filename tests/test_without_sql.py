@@ -19,6 +19,7 @@ import regex
 from pyspark.sql import functions as F
 
 from frames import assert_same_rows
+from ratingscope.operators import learned
 from ratingscope.plans import jobs
 
 FOLDERS = ["sf0.001", "odd"]
@@ -141,10 +142,9 @@ def test_sampled_user_reports_are_the_full_tables_restricted_to_the_sample(spark
     assert empty.join(full, "user_id", "left_semi").count() == 0
     assert recs.select("user_id").distinct().count() == sample.count()
 
-    preds = jobs.sampled_user_predictions(spark, data_dir)
-    errors = jobs.prediction_errors(spark, data_dir).join(sample, "user_id", "left_semi")
-    assert preds.select("user_id").distinct().count() == errors.select("user_id").distinct().count()
-    assert preds.filter(F.col("user_id").isNull()).count() == 0
+    columns = ["user_id", "movie_id", "rating", "prediction"]
+    expected = jobs.predict_hidden_ratings(spark, data_dir).join(sample, "user_id", "left_semi").select(columns)
+    assert_same_rows(jobs.sampled_user_predictions(spark, data_dir).select(columns), expected.toPandas())
 
 
 def test_report_of_chosen_users_is_the_full_report_restricted_to_them(spark, data_root):
@@ -153,3 +153,24 @@ def test_report_of_chosen_users_is_the_full_report_restricted_to_them(spark, dat
     users = sorted(full["user_id"])[::3]
     some = jobs.user_study_report(spark, data_dir, [*users, users[0], -1])
     assert_same_rows(some, full[full["user_id"].isin(users)])
+
+
+def test_learned_predictions_beat_each_users_own_mean(spark, data_root):
+    data_dir = _data_dir(data_root, "sf0.01")
+    got = jobs.learned_rating_predictions(spark, data_dir).toPandas()
+    rated = jobs.active_user_ratings(spark, data_dir).toPandas()[["user_id", "movie_id", "rating"]]
+    others = rated.merge(got[["user_id", "movie_id"]], how="left", indicator=True).query("_merge == 'left_only'")
+    own_mean = got["user_id"].map(others.groupby("user_id")["rating"].mean())
+    assert len(got) >= 200 and got["prediction"].between(0.5, 5.0).all()
+    assert (got["rating"] - got["prediction"]).abs().mean() < 0.95 * (got["rating"] - own_mean).abs().mean()
+
+
+def test_learned_effects_of_a_small_log(spark):
+    # Made-up ratings: one generous user, one strict one, and a movie that nobody has rated.
+    rows = [("generous", m, 4.0 + m / 2) for m in range(3)] + [("strict", m, 2.0 + m / 2) for m in range(3)]
+    train = spark.createDataFrame(rows, "user_id string, movie_id long, rating double")
+    targets = spark.createDataFrame([("generous", 9), ("strict", 9), ("strict", 2), ("unknown", 9)], "user_id string, movie_id long")
+    got = {(r["user_id"], r["movie_id"]): r["prediction"] for r in learned.predict_from_effects(train, targets).collect()}
+    assert got["strict", 9] < got["unknown", 9] == 3.5 < got["generous", 9] <= 5.0
+    assert got["strict", 9] < got["strict", 2]
+    assert {r["prediction"] for r in learned.predict_from_effects(train.limit(0), targets).collect()} == {2.75}
