@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -69,7 +70,7 @@ def test_no_part_of_an_article_is_lost_to_its_largest_container():
     parts = f'<div>Crumbs</div><article><section class="a">{body}</section><section class="b">Second part.</section></article>'
     assert main_text.text_at(parts, [main_text.best_path(parts)]) == f"{body}Second part."
     teaser = f'<div class="post">Teaser</div><div class="story">{body}</div>'
-    assert main_text.text_at(teaser, [">div.post"]) == f"Teaser {body}".strip()
+    assert main_text.text_at(teaser, ["div.post"]) == f"Teaser {body}".strip()
 
 
 def test_frames_around_the_text_are_not_taken_for_forms_or_sidebars():
@@ -82,6 +83,44 @@ def test_frames_around_the_text_are_not_taken_for_forms_or_sidebars():
     assert main_text.text_at(comments, []) == "Short."
 
 
+def test_the_vote_of_a_host_takes_out_an_unmarked_advert(spark):
+    # Made-up pages of one host; the last one carries an advert that nothing marks as one.
+    page = '<body>{}<div class="wrap"><div class="story"><h1>Title {}</h1><p>' + "Many words of running text. " * 9 + "</p></div></div></body>"
+    rows = [(i, f"https://a.example/{i}", page.format("", i)) for i in range(9)]
+    rows.append((9, "https://a.example/9", page.format("<div>Buy our lamps now</div>", 9)))
+    rows.append((10, "https://b.example/1", page.format("<div>Part of the text</div>", 10)))
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").selectExpr(
+        "*", "1 as host", "2 as part", "3 as winners", "4 as main_text")
+    found = main_text.extract_main_text(pages)
+    assert found.columns == ["page_id", "url", "html", "host", "part", "winners", "main_text"]
+    got = {r["page_id"]: r["main_text"] for r in found.collect()}
+    body = " ".join(["Many words of running text."] * 9)
+    assert {i: got[i] for i in range(10)} == {i: f"Title {i} {body}" for i in range(10)}
+    assert got[10] == f"Part of the text Title 10 {body}"
+    assert main_text.extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_parts_of_an_article_stay():
+    text = "Some running text of the article. " * 5
+    page = (f'<header>Site</header><article><header><h1>Title</h1></header><p>{text}</p><section class="related-work">Earlier work.'
+            '</section><p class="legal">The law says so.</p><div class="related"><a href="/x">Other story</a></div>'
+            '<div class="comment-list">Nice!</div><p class="share"><a href="/s">Share</a></p><nav>Next</nav></article>')
+    assert main_text.text_at(page, []) == f"Title {text}Earlier work. The law says so."
+    # The host's usual place of the text does not cut an article.
+    assert main_text.text_at(f'<article><div class="a">{text}</div><p>End.</p></article>', ["article>div.a"]) == f"{text}End."
+
+
+def test_deeply_nested_pages_take_little_memory_and_time():
+    n = 100_000
+    html = "<div>" * n + "deep" + "</div></p>" * n + "<li>" * 1_000 + "</span>" * n
+    tracemalloc.start()
+    try:
+        assert main_text.text_at(html, [main_text.best_path(html)]) == "deep"
+        assert tracemalloc.get_traced_memory()[1] < 300 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_archive_round_trip_joins_the_records_of_a_capture(spark):
     big = b"WARC/1.1\r\n\r\n" * 200
     payloads = [(1, big), (2, b"small"), (3, big), (4, b"small"), (5, None), (6, b"\x00\xff\r\n\r\n")]
