@@ -5,13 +5,17 @@ hashed three-byte sequences of the text tells the languages that have a 1 from
 those that have a 0.  A text's language is the codeword nearest to the
 classifiers' answers, each answer weighed by its confidence and by how well its
 classifier separates the languages; one weak classifier is outvoted by the
-rest.  When the second codeword is almost as near, the text is ambiguous.
+rest.  When the second codeword is almost as near, the text is ambiguous.  When
+even the nearest one is far, the text is in none of the languages, or in no
+language at all.
 
 Training counts sequences per language on the cluster, over all labelled rows;
 only one number per language and sequence slot reaches the driver.
 
 Texts that are null or hold no letter get the language ``und`` and score 0, as
-do all texts when nothing was learned.  Rows without a label teach nothing.
+do all texts when nothing was learned.  A text with a letter but without a
+sequence of three bytes gets the first of the languages, as nothing speaks for
+any.  Rows without a label teach nothing.
 """
 
 from __future__ import annotations
@@ -34,6 +38,11 @@ UNDETERMINED = "und"
 # Lead of the nearest codeword over the second, as a share of certainty, below which a text is ambiguous.
 LEAST_LEAD = 0.1
 STEP = 1 << 18
+# Sequences that count in favour of the nearest codeword, so that a few odd ones do not condemn a short text.
+BENEFIT = 16
+# A text is in no known language when it lies further from all codewords than this share of the labelled
+# texts by this factor, and than half as far as a text that speaks for no language at all.
+KNOWN_SHARE, MARGIN, LEAST_LIMIT = 0.999, 2.5, np.log(2) / 2
 LETTER = re.compile(r"[^\W\d_]")
 # Letters and bytes of letters beyond ASCII stay, anything else separates words.
 _BYTES = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256))
@@ -67,6 +76,11 @@ def codewords(n: int) -> np.ndarray:
     return best
 
 
+def has_letter(text: str | None) -> bool:
+    """Whether a text has a letter; number signs such as ½ are none."""
+    return text is not None and any(found[0].isalpha() for found in LETTER.finditer(text))
+
+
 @dataclass
 class LanguageModel:
     languages: list[str]
@@ -74,21 +88,25 @@ class LanguageModel:
     weights: np.ndarray   # slots x bits
     trust: np.ndarray     # per bit
 
-    def predict(self, text: str | None) -> tuple[str, float, bool]:
-        """Language, score from 0 to 1, and whether the text is ambiguous."""
-        if text is None or not self.languages or not LETTER.search(text):
-            return UNDETERMINED, 0.0, False
+    def predict(self, text: str | None) -> tuple[str, float, bool, float | None]:
+        """Language, score from 0 to 1, whether the text is ambiguous, and its distance from the nearest codeword."""
+        if not self.languages or not has_letter(text):
+            return UNDETERMINED, 0.0, False, None
         total, n = np.zeros(self.weights.shape[1]), 0
         for slots in _sequences(text):
             total += self.weights[slots].sum(0, dtype=np.float64)
             n += len(slots)
-        answers = total / max(n, 1)
-        loss = (np.logaddexp(0, -4 * self.words * answers) * self.trust).sum(1)
+        loss = self._losses(self.words * total / max(n, 1))
         near = np.exp(loss.min() - loss)
         near /= near.sum()
         best = int(near.argmax())
         second = float(np.delete(near, best).max()) if len(near) > 1 else 0.0
-        return self.languages[best], float(near[best]), bool(near[best] - second < LEAST_LEAD)
+        distance = self._losses((self.words[best] * total + BENEFIT) / (n + BENEFIT)) / max(self.trust.sum(), 1e-9)
+        return self.languages[best], float(near[best]), bool(near[best] - second < LEAST_LEAD), float(distance)
+
+    def _losses(self, agreement: np.ndarray) -> np.ndarray:
+        """Loss of answers that agree this much with a codeword's bits."""
+        return (np.logaddexp(0, -4 * agreement) * self.trust).sum(-1)
 
 
 def fit(languages: list[str], counts: np.ndarray) -> LanguageModel:
@@ -131,31 +149,34 @@ def train(labelled: DataFrame, text: str = "text", language: str = "lang") -> La
 
 
 def identify(model: LanguageModel, text: str = "text") -> Column:
-    """Column of ``lang_pred``, ``score`` and ``ambiguous`` for a text column."""
+    """Column of ``lang_pred``, ``score``, ``ambiguous`` and ``distance`` for a text column."""
 
-    @F.pandas_udf("lang_pred string, score double, ambiguous boolean")
+    @F.pandas_udf("lang_pred string, score double, ambiguous boolean, distance double")
     def predicted(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(model.predict, texts), columns=["lang_pred", "score", "ambiguous"])
+        return pd.DataFrame(map(model.predict, texts), columns=["lang_pred", "score", "ambiguous", "distance"])
 
     return predicted(F.col(text))
 
 
 @F.pandas_udf(BooleanType())
 def _has_letter(texts: pd.Series) -> pd.Series:
-    return pd.Series([t is not None and LETTER.search(t) is not None for t in texts], dtype="bool")
+    return pd.Series([has_letter(t) for t in texts], dtype="bool")
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents whose language cannot be told.
+    """``docs`` without the documents that are in none of the labelled languages.
 
-    Those are null, empty, and without a letter.  Ambiguous texts stay: most mix
-    two languages that are both wanted.  The model learns from the documents'
-    own labels; without any, every text with a letter stays.
+    Those are null, empty, without a letter, or further from every codeword than
+    nearly all labelled documents are.  Ambiguous texts stay: most mix two
+    languages that are both wanted.  The model and the limit are learned from
+    the documents' own labels; without any, every text with a letter stays.
     """
     model = train(docs)
     if not model.languages:
         return docs.filter(_has_letter("text"))
-    return docs.filter(identify(model)["lang_pred"] != UNDETERMINED)
+    labelled = docs.filter("lang is not null").select(identify(model)["distance"].alias("distance"))
+    limit = labelled.agg(F.percentile_approx("distance", KNOWN_SHARE, 100_000)).first()[0]
+    return docs.filter(identify(model)["distance"] <= max(MARGIN * (limit or 0.0), LEAST_LIMIT))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import zlib
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ratingscope.llm import byte_bpe, fingerprints, language_id, main_text, token_archive, token_counts, warc
@@ -159,11 +160,26 @@ def test_texts_without_letters_have_no_language(spark):
     model = language_id.train(labelled)
     assert model.languages == ["de", "en"]
     assert [model.predict(t)[0] for t in ("the dog", "und die", "123 !?", "", None)] == ["en", "de", "und", "und", "und"]
-    assert language_id.train(labelled.limit(0)).predict("word") == ("und", 0.0, False)
+    assert language_id.train(labelled.limit(0)).predict("word") == ("und", 0.0, False, None)
+    assert [model.predict(t)[0] for t in ("½ ²", "Ⅷ", "é")] == ["und", "und", "de"]
     words = language_id.codewords(40)
     assert min((a != b).sum() for i, a in enumerate(words) for b in words[:i]) >= 10
 
 
+def test_texts_in_no_known_language_are_dropped(spark, data_root):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet")).select("text", "lang").cache()
+    rng = random.Random(5)
+    # Letter junk made up for the test, beside a mix of two languages and a very short text.
+    junk = ["".join(rng.choices(letters, k=600)) for letters in ("bcdfghjklmnpqrstvwxz ", "abcdefghijklmnopqrstuvwxyz ", "жщюцъ ")]
+    mixed = " ".join(docs.filter(F.col("lang") == lang).first()["text"][:500] for lang in ("en", "de"))
+    odd = [(t, None) for t in (*junk, mixed, "Ok.", "½ ² 12", None)]
+    kept = language_id.keep_identified(docs.union(spark.createDataFrame(odd, docs.schema)))
+    assert {r["text"] for r in kept.filter("lang is null").collect()} >= {mixed, "Ok."}
+    assert kept.filter(F.col("text").isin([*junk, "½ ² 12"]) | F.col("text").isNull()).count() == 0
+    clean = docs.filter("lang is not null and length(text) > 0")
+    assert kept.filter("lang is not null").count() >= 0.998 * clean.filter("text rlike '\\\\p{L}'").count()
+
+
 def test_documents_without_any_label_are_kept(spark):
     docs = spark.createDataFrame([(t, None) for t in ("the cat", "12 34", "", None, "日本語")], "text string, lang string")
     assert {r["text"] for r in language_id.keep_identified(docs).collect()} == {"the cat", "日本語"}
