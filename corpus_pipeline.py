@@ -14,7 +14,7 @@ from ratingscope.llm.storage import stored, table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any text in a language: null, empty, or without a letter."""
+    """Drop documents that are in none of the labelled languages: empty ones, signs and letter junk."""
     return language_id.keep_identified(docs)
 
 
