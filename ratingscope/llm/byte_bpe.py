@@ -148,9 +148,9 @@ def _by_length(docs: DataFrame, text: str, chunk: int) -> tuple[DataFrame, DataF
 
 
 def _encode_chunked(docs: DataFrame, ranks_path: str, text: str, ids: str, chunk: int, overlap: int) -> DataFrame:
-    docs = docs.withColumn("_key", F.sha2(text, 256))
-    found = encode_long(docs.select(F.col("_key").alias("key"), F.col(text).alias("text")), ranks_path, chunk, overlap)
-    return docs.join(found.select(F.col("key").alias("_key"), F.col("ids").alias(ids)), "_key").drop("_key")
+    docs = docs.select(F.struct(*[c for c in docs.columns if c != ids]).alias("row"), F.sha2(text, 256).alias("key"), F.col(text).alias("text"))
+    found = encode_long(docs.select("key", "text"), ranks_path, chunk, overlap)
+    return docs.join(found, "key").select("row.*", F.col("ids").alias(ids))
 
 
 def encode(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids",

@@ -58,6 +58,7 @@ BLOCK = 2_048
 CENTRES = 8
 # Shingles are counted in this many slots, to order them (4 MB).
 SHINGLE_SLOT_BITS = 20
+CLASS_PARTS = 16
 # Slots of fewer texts count as equally rare, which spares the driver most of them; any order finds the same pairs.
 OFTEN = 8
 # Share of the summed weights of two texts that they have in common at the threshold, less rounding.
@@ -250,10 +251,14 @@ def _mixed_buckets(shared: DataFrame, labels: DataFrame) -> DataFrame:
     return placed.join(mixed.select("band"), "band")
 
 
-def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id`` and ``class_id`` (the smallest id of the class) of every row of ``docs``."""
-    docs = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
-    node = F.when(F.col("text") != "", F.md5("text"))
+def _text_node(text: str) -> Column:
+    """The name of a text in the graph of similar texts; null for a null or empty one."""
+    return F.when(F.col(text) != "", F.md5(text))
+
+
+def _placed_rows(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``node`` and ``root`` (the same for all texts of a class) of every row of ``docs`` (doc_id, text)."""
+    node = _text_node("text")
     texts = docs.select(node.alias("node"), "text").filter("node is not null")
     idf = docs.sparkSession.sparkContext.broadcast(word_idf(docs.select("text")))
     rows = stored(docs.select("doc_id", node.alias("node"), F.when(node.isNotNull(), _bands(idf)).alias("bands")), "bands")
@@ -291,18 +296,39 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     if not more.isEmpty():
         labels = connected_components(links.union(more))
 
-    placed = rows.select("doc_id", "node").join(labels, "node", "left").select(
-        "doc_id", F.coalesce("label", "node").alias("root"))
-    smallest = placed.filter("root is not null").groupBy("root").agg(F.min("doc_id").alias("class_id"))
-    return placed.join(smallest, "root", "left").select(
-        "doc_id", F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"))
+    return rows.select("doc_id", "node").join(labels, "node", "left").select(
+        "doc_id", "node", F.coalesce("label", "node").alias("root"))
+
+
+def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``doc_id`` and ``class_id`` (the smallest id of the class) of every row of ``docs``."""
+    placed = stored(_placed_rows(docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))), "classes")
+    smallest = placed.filter("root is not null").groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("n"))
+    # One class may hold a large part of all rows, so its rows are dealt to several tasks.
+    parts = F.explode(F.sequence(F.lit(0), F.lit(CLASS_PARTS - 1))).alias("part")
+    smallest = smallest.filter("n > 1").select("root", "class_id", parts)
+    placed = placed.withColumn("part", F.pmod(F.xxhash64("doc_id", "node"), F.lit(CLASS_PARTS)).cast("int"))
+    found = placed.join(smallest.withColumn("found", F.lit(True)), ["root", "part"], "left")
+    return found.select("doc_id", F.when(F.col("found"), F.col("class_id")).otherwise(F.col("doc_id")).alias("class_id"))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each class left, the one with the smallest id."""
-    first = near_duplicate_classes(docs).filter(F.col("doc_id").eqNullSafe(F.col("class_id")))
-    first = first.select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    """``docs`` with one row of each class left: that with the smallest id, a null id being the largest.
+
+    Null and empty texts are no duplicates of each other, but of rows that are
+    equal in id and text only one is left.
+    """
+    placed = stored(_placed_rows(docs.select("doc_id", "text")), "classes")
+    rows = placed.groupBy("root", "doc_id", "node").agg(F.count("*").alias("n"))
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "node", "n")
+    first = rows.filter("root is not null").groupBy("root").agg(F.min(order).alias("row")).select("row.doc_id", "row.node", "row.n")
+    first = stored(first.union(rows.filter("root is null").select("doc_id", "node", "n")), "kept")
+    found = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("key"), _text_node("text").alias("text_node"))
+    found = found.join(first, F.col("key").eqNullSafe(F.col("doc_id")) & F.col("text_node").eqNullSafe(F.col("node")), "left_semi")
+    if not first.filter("n > 1").isEmpty():
+        repeats = Window.partitionBy("key", "text_node").orderBy(F.lit(0))
+        found = found.withColumn("repeat", F.row_number().over(repeats)).filter("repeat = 1")
+    return found.select("row.*")
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,36 @@ def test_near_copies_share_a_class_and_others_do_not(spark):
     assert found == expected
 
 
+def test_classes_are_those_of_comparing_all_pairs(spark):
+    rng = random.Random(11)
+    texts = []
+    for _ in range(60):  # made-up texts with copies from slightly to heavily edited
+        words = _words(rng, rng.choice([8, 40, 150]))
+        texts += [" ".join(words), *_copies(rng, words, 3, rng.choice([0, 1, 2, len(words) // 8]))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    idf = near_duplicates.word_idf(docs.select("text"))
+    shingles = [near_duplicates.weighted_shingles(np.frombuffer(t.encode(), np.uint8), idf) for t in texts]
+    label = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if label[i] != label[j] and near_duplicates.weighted_jaccard(shingles[i], shingles[j]) >= near_duplicates.THRESHOLD:
+                low, high = sorted((label[i], label[j]))
+                label = [low if x == high else x for x in label]
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert got == dict(enumerate(label))
+
+
+def test_one_row_of_each_class_is_left(spark):
+    long = " ".join(f"word{i}" for i in range(50))
+    rows = [(1, long, "a"), (1, long, "a"), (1, long, "a"), (2, long + " more", "b"), (None, long, "c"), (None, "alone without an id", "d"),
+            (None, "another one of no id at all", "e"), (3, "", "f"), (4, None, "g"), (4, None, "g"), (5, "", "h")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _kept string").selectExpr("*", "1 as node", "2 as key")
+    found = near_duplicates.drop_near_duplicates(docs)
+    assert found.columns == docs.columns
+    assert sorted(r["_kept"] for r in found.collect()) == list("adefgh")
+    assert near_duplicates.drop_near_duplicates(docs.limit(0)).count() == 0
+
+
 def test_similar_texts_are_found_among_many_on_one_template(spark):
     rng = random.Random(7)
     template = [f"w{rng.randrange(10**6)}" for _ in range(400)]

@@ -243,3 +243,13 @@ def test_chunked_encoding_equals_encoding_whole_texts(spark):
         assert bytes(rows[i]["decoded"]) == (text or "").encode()
     both = byte_bpe.round_trip(_docs(spark, texts), path, chunk=64, overlap=24)
     assert {r["doc_id"]: r for r in both.select(encoded.columns).collect()} == rows
+
+
+def test_long_texts_keep_columns_named_like_working_ones(spark):
+    ranks = byte_bpe.rank_file()
+    docs = spark.createDataFrame([("some words " * 40, 1, 2), ("short", 3, 4), (None, 5, 6)], "text string, _key long, key long")
+    found = byte_bpe.decode(byte_bpe.encode(docs, ranks, chunk=100, overlap=60), ranks)
+    assert found.columns == ["text", "_key", "key", "ids", "decoded"]
+    assert {(r["_key"], r["key"], bytes(r["decoded"]).decode()) for r in found.collect()} == {
+        (1, 2, "some words " * 40), (3, 4, "short"), (5, 6, "")}
+    assert byte_bpe.encode(docs.limit(0), ranks).count() == 0
