@@ -6,8 +6,8 @@ squares: the movies' effects from what the users leave unexplained, then the
 users' effects from what the movies leave.  Damping draws effects that rest on
 few ratings towards zero, and a movie without any rating has none.
 
-Latent factors on top of these effects made predictions of held-out ratings
-worse on sparse logs, so there are none.
+Latent factors on top of these effects did not improve the predictions of
+hidden ratings, so there are none.
 """
 
 from __future__ import annotations
