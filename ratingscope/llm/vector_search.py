@@ -6,7 +6,9 @@ sixteen also on the next, and so on.  On every level a vector is linked to near
 vectors in different directions, so that a search which starts among the few of
 the top level and always goes on from the best found so far ends near its
 query.  A shard's graph is stored as flat arrays of neighbour numbers.  Queries
-run through all shards in blocks, and the best of all shards are the result.
+run through all shards, and the best of all shards are the result.  A shard and
+a block of queries are about equally large, so that neither is sent around much
+more often than the other.
 
 Equal vectors are one point of the graph with a list of ids; a vector that is
 repeated very often therefore does not crowd out its neighbours.  Scores are
@@ -29,7 +31,8 @@ from pyspark.sql import functions as F
 from ratingscope.llm.storage import stored, table
 
 SHARD_ROWS = 16_384
-QUERY_BLOCK = 512
+QUERY_BLOCK = 16_384   # queries that meet a shard in one task
+AT_ONCE = 512          # queries of a block that are searched together
 FANOUT = 16            # one in so many vectors rises to the next level
 LINKS = 32             # neighbours of a vector on each level
 NEAREST = 48           # from which they are chosen
@@ -177,17 +180,19 @@ def build_index(vectors: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
 def search_index(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """``query_id``, ``rank``, ``id`` and ``score`` of the ``k`` nearest found for ``queries`` (id, vector)."""
     blocks = max(1, -(-queries.count() // QUERY_BLOCK))
+    shards = index.agg(F.coalesce(F.max("shard") + 1, F.lit(1))).first()[0]
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     packed = (queries.withColumn("block", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks)).cast("int"))
-              .groupBy("block", F.size("vector").alias("dim"))
+              .withColumn("shard", every(shards)).groupBy("shard", "block", F.size("vector").alias("dim"))
               .agg(F.collect_list(F.struct("id", "vector")).alias("queries")))
-    work = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).join(packed, ["block", "dim"])
+    work = index.withColumn("block", every(blocks)).join(packed.hint("merge"), ["shard", "block", "dim"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                yield one({name: batch.column(name)[i] for name in batch.schema.names})
+                yield from one({name: batch.column(name)[i] for name in batch.schema.names})
 
-    def one(row: dict) -> pa.RecordBatch:
+    def one(row: dict) -> Iterator[pa.RecordBatch]:
         read = lambda x, kind: np.frombuffer(x.as_buffer(), kind)
         ids, starts = read(row["ids"], np.int64), read(row["id_starts"], np.int64)
         vectors = read(row["vectors"], np.float64).reshape(-1, row["dim"].as_py())
@@ -196,7 +201,13 @@ def search_index(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         asked = row["queries"].values
         query_ids = asked.field("id").to_numpy()
         points = asked.field("vector").flatten().to_numpy().reshape(len(query_ids), -1)
-        found = search_graph(vectors.astype(np.float32), nodes, neighbours, points.astype(np.float32), max(BEAM, 2 * k))
+        short = vectors.astype(np.float32)
+        for at in range(0, len(points), AT_ONCE):
+            some = points[at:at + AT_ONCE]
+            found = search_graph(short, nodes, neighbours, some.astype(np.float32), max(BEAM, 2 * k))
+            yield nearest(query_ids[at:at + AT_ONCE], some, found, vectors, ids, starts)
+
+    def nearest(query_ids, points, found, vectors, ids, starts) -> pa.RecordBatch:
         out = []
         for query_id, point, near in zip(query_ids, points, found):
             near = near[near >= 0]
