@@ -1,4 +1,4 @@
-"""A dense 0-based row index in a given order, computed without a single-task window."""
+"""Dense row numbers without a single-task window, and an even deal of rows to tasks."""
 
 from __future__ import annotations
 
@@ -37,3 +37,12 @@ def with_row_index(df: DataFrame, order_col: str, index_col: str = "idx", total_
         out = out.withColumn(total_col, F.col("_total").cast("bigint"))
         cols.append(total_col)
     return out.select(*cols)
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` dealt to all shuffle partitions, for work that multiplies each row.
+
+    The number is given, so that adaptive execution does not merge the small
+    partitions again before the rows are multiplied.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)

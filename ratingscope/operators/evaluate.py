@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ratingscope.functions.genres import distinct_genre_labels
 from ratingscope.functions.hashing import key_hash, unit_uniform
-from ratingscope.functions.indexing import with_row_index
+from ratingscope.functions.indexing import spread, with_row_index
 from ratingscope.operators.cleaning import ACTIVE_USER_RATINGS_SQL
 from ratingscope.operators.predict import PREDICT_HIDDEN_RATINGS_SQL
 from ratingscope.operators.recommend import HOLDOUT_RECOMMENDATIONS_SQL
@@ -61,7 +61,7 @@ def bootstrap_mean_ci(values: DataFrame, value_col: str, order_col: str, rounds:
     """
     base = values.filter(F.col(value_col).isNotNull()).select(order_col, F.col(value_col).alias("_v"))
     indexed = with_row_index(base, order_col, "_idx", "_n")
-    draws = indexed.select(
+    draws = spread(indexed, "_idx").select(
         F.explode(F.sequence(F.lit(0), F.lit(rounds - 1))).alias("_b"), F.col("_idx").alias("_d"), "_n")
     draws = draws.withColumn("_pick", F.pmod(key_hash(seed, "boot", F.col("_b"), F.col("_d")), F.col("_n")))
     picked = draws.join(indexed.select(F.col("_idx").alias("_pick"), "_v"), "_pick")
@@ -84,7 +84,7 @@ def random_guess_test(predictions: DataFrame, rounds: int = GUESS_ROUNDS, low: f
     no join.
     """
     rows = predictions.filter(F.col("prediction").isNotNull()).select("user_id", "rating", "prediction")
-    draws = rows.select("user_id", "rating", "prediction",
+    draws = spread(rows, "user_id").select("user_id", "rating", "prediction",
                         F.explode(F.sequence(F.lit(0), F.lit(rounds - 1))).alias("_b"))
     guess = F.lit(low) + F.lit(high - low) * unit_uniform(seed, "null", F.col("_b"), F.col("user_id"))
     per_round = draws.groupBy("_b").agg(
@@ -212,25 +212,21 @@ def hit_rate_by_activity_band(hit_rates: DataFrame, active: DataFrame) -> DataFr
 
 def hit_rate_by_k(active: DataFrame, split: DataFrame, recommendations: DataFrame, movies: DataFrame,
                   ks: list[int] = HIT_RATE_KS) -> DataFrame:
-    """Mean hold-out hit rates with the lists cut at each k (the lists must reach max(ks))."""
-    cut = recommendations.select("user_id", "movie_id", "rank",
-                                 F.explode(F.array(*[F.lit(k) for k in ks])).alias("k")).filter(
-        F.col("rank") <= F.col("k"))
-    tests = split.filter(F.col("is_test")).select("user_id", "movie_id").distinct()
-    n_test = tests.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_test"))
-    # Title matching: the recommended titles per (user, k), expanded to all namesakes.
-    titles = cut.join(movies.select("movie_id", "title"), "movie_id").select("user_id", "k", "title").distinct()
-    test_titles = tests.join(movies.select("movie_id", "title"), "movie_id")
-    hits = test_titles.join(titles, ["user_id", "title"]).groupBy("user_id", "k").agg(
-        F.count_distinct("movie_id").alias("_hits"))
-    hits_id = tests.join(cut.select("user_id", "movie_id", "k"), ["user_id", "movie_id"]).groupBy(
-        "user_id", "k").agg(F.count(F.lit(1)).alias("_hits_id"))
-    grid = n_test.select("user_id", "n_test", F.explode(F.array(*[F.lit(k) for k in ks])).alias("k"))
-    rates = grid.join(hits, ["user_id", "k"], "left").join(hits_id, ["user_id", "k"], "left").select(
-        "k",
-        (F.coalesce(F.col("_hits"), F.lit(0)) / F.col("n_test")).alias("hit_rate"),
-        (F.coalesce(F.col("_hits_id"), F.lit(0)) / F.col("n_test")).alias("hit_rate_id"),
-    )
+    """Mean hold-out hit rates with the lists cut at each k (the lists must reach max(ks)).
+
+    The best rank at which a held-out movie was recommended decides for every k
+    whether it is a hit.
+    """
+    titles = movies.select("movie_id", "title")
+    recommended = recommendations.select("user_id", "movie_id", "rank").join(titles, "movie_id").withColumnRenamed(
+        "movie_id", "_listed")
+    tests = split.filter(F.col("is_test")).select("user_id", "movie_id").distinct().join(titles, "movie_id", "left")
+    best = tests.join(recommended, ["user_id", "title"], "left").groupBy("user_id", "movie_id").agg(
+        F.min("rank").alias("_by_title"), F.min(F.when(F.col("_listed") == F.col("movie_id"), F.col("rank"))).alias("_by_id"))
+    share = lambda rank, k: F.avg(F.coalesce(F.col(rank) <= k, F.lit(False)).cast("double"))
+    rates = best.groupBy("user_id").agg(F.array(*[
+        F.struct(F.lit(k).alias("k"), share("_by_title", k).alias("hit_rate"), share("_by_id", k).alias("hit_rate_id"))
+        for k in ks]).alias("_rates")).select(F.inline("_rates"))
     every_k = active.sparkSession.createDataFrame([(k,) for k in ks], "k int")
     return every_k.join(rates, "k", "left").groupBy("k").agg(
         F.count("hit_rate").alias("n_users"),

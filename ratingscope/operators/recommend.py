@@ -98,22 +98,44 @@ def recommend_to_everyone(current: DataFrame, movies: DataFrame, eligible: DataF
         "user_id", "movie_id", "rating", "title", "genres")
     liked = top_genres(genre_profile(genre_ratings(rated), min_count), top_n_genres).select("user_id", "genre")
     by_genre = genre_positions(eligible)
-    found = _first_unseen(liked, current, by_genre, top_k).withColumn("source", F.lit("favourites"))
-    overall = eligible.select("*", F.lit("").alias("genre"), F.row_number().over(
-        Window.orderBy(F.col("avg_rating").desc(), "movie_id")).alias("pos"))
+    found = first_unseen(liked, current, by_genre, top_k).withColumn("source", F.lit("favourites"))
+    overall = overall_positions(eligible)
     others = current.select("user_id").distinct().join(found.select("user_id"), "user_id", "left_anti")
-    rest = _first_unseen(others.withColumn("genre", F.lit("")), current, overall, top_k).withColumn("source", F.lit("overall"))
+    rest = first_unseen(others.withColumn("genre", F.lit("")), current, overall, top_k).withColumn("source", F.lit("overall"))
     return rank_per_user(found.unionByName(rest), top_k).select(
         "user_id", "rank", "movie_id", "title", "avg_rating", "num_ratings", "source")
 
 
-def _first_unseen(lists: DataFrame, rated: DataFrame, positions: DataFrame, top_k: int) -> DataFrame:
+def overall_positions(eligible: DataFrame) -> DataFrame:
+    """Each eligible movie's position among all of them, best first, as one list named ''.
+
+    The window holds the eligible part of the catalog, whatever the number of ratings.
+    """
+    order = Window.orderBy(F.col("avg_rating").desc(), "movie_id")
+    return eligible.select("*", F.lit("").alias("genre"), F.row_number().over(order).alias("pos"))
+
+
+def first_unseen(lists: DataFrame, rated: DataFrame, positions: DataFrame, top_k: int) -> DataFrame:
     """The first ``top_k`` movies of each user's ``lists`` (user_id, genre) that the user has not rated, each once."""
     seen = rated.select("user_id", "movie_id").join(positions.select("movie_id", "genre", "pos"), "movie_id")
     seen = lists.join(seen, ["user_id", "genre"], "left").groupBy("user_id", "genre").agg(F.collect_list("pos").alias("_seen"))
     open_places = F.array_except(F.sequence(F.lit(1), F.size("_seen") + top_k), "_seen")
     found = seen.select("user_id", "genre", F.explode(F.slice(open_places, 1, top_k)).alias("pos")).join(positions, ["genre", "pos"])
-    return found.select("user_id", "movie_id", "title", "avg_rating", "num_ratings").dropDuplicates(["user_id", "movie_id"])
+    return found.select("user_id", "genre", "movie_id", "title", "avg_rating", "num_ratings").dropDuplicates(["user_id", "movie_id"])
+
+
+def held_out_candidates(split: DataFrame, stats: DataFrame, movies: DataFrame, min_rating: float = MIN_RATING,
+                        min_votes: int = MIN_VOTES) -> DataFrame:
+    """Each user's own test movies that are eligible by ``stats`` (_sum, _n per movie) without the user's rating."""
+    tests = split.filter(F.col("is_test")).select("user_id", "movie_id", F.col("rating").alias("_r"))
+    return (
+        tests.join(stats, "movie_id")
+        .select("user_id", "movie_id",
+                F.try_divide(F.col("_sum") - F.col("_r"), (F.col("_n") - 1).cast("double")).alias("avg_rating"),
+                (F.col("_n") - 1).alias("num_ratings"))
+        .filter((F.col("avg_rating") >= F.lit(min_rating)) & (F.col("num_ratings") >= F.lit(min_votes)))
+        .join(movies.select("movie_id", "title", "genres"), "movie_id")
+    )
 
 
 def holdout_recommendations(split: DataFrame, active: DataFrame, movies: DataFrame,
@@ -145,16 +167,7 @@ def holdout_recommendations(split: DataFrame, active: DataFrame, movies: DataFra
     fresh = _slot_candidates(favourites, genre_positions(eligible), top_k, extra)
     fresh = fresh.join(split.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
 
-    # The user's own test items, at statistics without the user's rating.
-    tests = split.filter(F.col("is_test")).select("user_id", "movie_id", F.col("rating").alias("_r"))
-    adjusted = (
-        tests.join(stats, "movie_id")
-        .select("user_id", "movie_id",
-                F.try_divide(F.col("_sum") - F.col("_r"), (F.col("_n") - 1).cast("double")).alias("avg_rating"),
-                (F.col("_n") - 1).alias("num_ratings"))
-        .filter((F.col("avg_rating") >= F.lit(min_rating)) & (F.col("num_ratings") >= F.lit(min_votes)))
-        .join(movies.select("movie_id", "title", "genres"), "movie_id")
-    )
+    adjusted = held_out_candidates(split, stats, movies, min_rating, min_votes)
     in_favourite = (
         adjusted.select("user_id", "movie_id", F.explode(distinct_genre_labels(F.col("genres"))).alias("genre"))
         .join(favourites.select("user_id", "genre"), ["user_id", "genre"], "left_semi")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingscope.operators import (
-    approx, cleaning, describe, evaluate, features, genres, learned, predict, recommend, reports, updates,
+    approx, cleaning, comparison, describe, evaluate, features, genres, learned, predict, recommend, reports, updates,
 )
 from ratingscope.plans.serving import ServingTables
 from ratingscope.plans.study import RatingsStudy
@@ -249,6 +249,15 @@ def similar_movies_top20(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.similar_movies(_study(spark, data_dir).movies)
 
 
+def similar_movies_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty most genre-similar recommendable movies per movie, the better rated first among equally similar ones."""
+    s = _study(spark, data_dir)
+    eligible = s.eligible.select("movie_id", "title", "avg_rating")
+    listed = eligible.withColumnRenamed("movie_id", "other_id")
+    return features.similar_movies(s.movies, others=eligible).join(listed, "other_id").select(
+        "movie_id", "rank", "other_id", "title", "similarity", "avg_rating")
+
+
 # Prediction study ---------------------------------------------------------------
 
 def leave_one_out_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -412,6 +421,18 @@ def hit_rate_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate.hit_rate_by_k(s.active, s.split, s.holdout_recs, s.movies)
 
 
+def recommender_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hit rates of the favourite-genre lists beside lists by mean rating alone and by predicted rating."""
+    s = _evaluation_study(spark, data_dir)
+    stats = s.active.groupBy("movie_id").agg(F.sum("rating").alias("_sum"), F.count(F.lit(1)).alias("_n"))
+    held_out = recommend.held_out_candidates(s.split, stats, s.movies)
+    return comparison.compare_recommenders({
+        "favourite_genres": s.holdout_recs,
+        "best_rated": comparison.best_rated_lists(s.split, s.eligible, held_out),
+        "predicted": comparison.predicted_lists(s.split, s.eligible, held_out, s.tokens, s.weights),
+    }, s.active, s.split, s.movies)
+
+
 def hit_rate_by_activity_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hit rates per user activity band."""
     s = _evaluation_study(spark, data_dir)
