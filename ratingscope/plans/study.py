@@ -28,10 +28,10 @@ class RatingsStudy:
 
     def __init__(self, spark: SparkSession, data_dir: str, min_ratings: int = cleaning.MIN_RATINGS,
                  seed: int = sampling.SEED, materialize: bool = False, users: Iterable[int] | None = None):
-        """``materialize`` writes the active-ratings working table once (as Parquet
-        under ``spark.checkpoint.dir``) and reads it back, for jobs whose plans
-        use it in many branches; otherwise every branch recomputes the cleaning
-        shuffle from the raw log.
+        """``materialize`` writes the active-ratings working table and the hold-out
+        split once each (as Parquet under ``spark.checkpoint.dir``) and reads them
+        back, for jobs whose plans use them in many branches; otherwise every
+        branch recomputes the cleaning shuffle from the raw log.
 
         ``users`` narrows every result per user (profiles, predictions,
         recommendations, hit rates) to these users.  The statistics behind them
@@ -65,10 +65,13 @@ class RatingsStudy:
     @cached_property
     def active(self) -> DataFrame:
         active = cleaning.active_user_ratings(self.current, self.movies, self.min_ratings)
+        return self._written(active, "active_user_ratings")
+
+    def _written(self, rows: DataFrame, name: str) -> DataFrame:
+        """``rows``, written and read back when this study keeps its working tables."""
         if not self.materialize:
-            return active
-        folder = fresh_subdir(checkpoint_dir(self.spark), "study")
-        return write_table(active, folder, "active_user_ratings")
+            return rows
+        return write_table(rows, fresh_subdir(checkpoint_dir(self.spark), "study"), name)
 
     @cached_property
     def active_plain(self) -> DataFrame:
@@ -156,7 +159,7 @@ class RatingsStudy:
     # Recommendation study -----------------------------------------------
     @cached_property
     def split(self) -> DataFrame:
-        return sampling.holdout_split(self.of_users(self.active_plain), seed=self.seed)
+        return self._written(sampling.holdout_split(self.of_users(self.active_plain), seed=self.seed), "holdout_split")
 
     @cached_property
     def holdout_recs(self) -> DataFrame:
