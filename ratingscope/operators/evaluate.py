@@ -55,7 +55,9 @@ def bootstrap_mean_ci(values: DataFrame, value_col: str, order_col: str, rounds:
     Values are indexed 0..n-1 by ``order_col``; replicate b's draw d picks
     index H('<seed>:boot:<b>:<d>') mod n.  The n x rounds draws are generated
     from the indexed rows themselves (row d emits draw d of every replicate),
-    joined to the value they pick and averaged per replicate.  The result is
+    joined to the value they pick and averaged per replicate.  Spark takes the
+    draws to be as few as the rows they come from and would broadcast them, so
+    the join is told to look values up in a hash table of each partition.  The result is
     n, the mean of the replicate means and their (1 -+ ci) / 2 quantiles,
     linearly interpolated.
     """
@@ -64,7 +66,7 @@ def bootstrap_mean_ci(values: DataFrame, value_col: str, order_col: str, rounds:
     draws = spread(indexed, "_idx").select(
         F.explode(F.sequence(F.lit(0), F.lit(rounds - 1))).alias("_b"), F.col("_idx").alias("_d"), "_n")
     draws = draws.withColumn("_pick", F.pmod(key_hash(seed, "boot", F.col("_b"), F.col("_d")), F.col("_n")))
-    picked = draws.join(indexed.select(F.col("_idx").alias("_pick"), "_v"), "_pick")
+    picked = draws.join(indexed.select(F.col("_idx").alias("_pick"), "_v").hint("shuffle_hash"), "_pick")
     replicate = picked.groupBy("_b").agg(F.avg("_v").alias("_m"), F.count(F.lit(1)).alias("_draws"))
     low, high = (1 - ci) / 2, (1 + ci) / 2
     bounds = F.percentile(F.col("_m"), [low, high])

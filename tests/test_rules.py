@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from frames import make_ratings, make_updates
-from ratingscope.operators import cleaning, describe, recommend, sampling, updates
+from ratingscope.operators import cleaning, describe, evaluate, recommend, sampling, updates
 
 T = dt.datetime(2021, 3, 1, 12, 0, 0)
 
@@ -93,3 +93,11 @@ def test_describe_of_empty_input(spark):
     empty = make_ratings(spark, [])
     row = describe.describe_ratings(empty.withColumn("title", F.lit(None))).collect()[0]
     assert row["count"] == 0 and row["mean"] is None
+
+
+def test_bootstrap_draws_are_never_broadcast(spark, capsys):
+    values = spark.range(300).select("id", (F.col("id") % 7).cast("double").alias("v"))
+    result = evaluate.bootstrap_mean_ci(values, "v", "id", rounds=50)
+    result.explain()
+    assert "BuildLeft" not in capsys.readouterr().out
+    assert result.first()["n"] == 300
