@@ -23,15 +23,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingscope.functions.genres import distinct_genre_labels
+from ratingscope.functions.indexing import with_row_index
 from ratingscope.operators.describe import movie_stats
 from ratingscope.operators.cleaning import ACTIVE_USER_RATINGS_SQL, CURRENT_RATINGS_SQL
 from ratingscope.operators.genres import MIN_COUNT, TOP_N_GENRES, genre_profile, genre_ratings, top_genres
 from ratingscope.operators.sampling import HOLDOUT_SPLIT_SQL
+from ratingscope.session import checkpoint_dir, fresh_subdir
+from ratingscope.sources.sinks import write_table
 
 MIN_RATING = 3.5
 MIN_VOTES = 20
 TOP_K = 10
 HOLDOUT_TOP_K = 500
+# Places per row of a genre's list: short enough to read little beyond what a user needs.
+LIST_PART = 128
 
 
 def eligible_movies(stats: DataFrame, movies: DataFrame, min_rating: float = MIN_RATING,
@@ -160,12 +165,8 @@ def holdout_recommendations(split: DataFrame, active: DataFrame, movies: DataFra
         active.select("user_id", "movie_id", "title", "genres"), ["user_id", "movie_id"])
     favourites = top_genres(genre_profile(genre_ratings(train), min_count), top_n_genres)
     n_test = split.filter(F.col("is_test")).groupBy("user_id").agg(F.count(F.lit(1)).alias("_n_test"))
-    favourites = favourites.join(n_test, "user_id", "left")
-
-    # Items the user never rated, at their global statistics.
-    extra = F.col("num_ratings") + F.coalesce(F.col("_n_test"), F.lit(0))
-    fresh = _slot_candidates(favourites, genre_positions(eligible), top_k, extra)
-    fresh = fresh.join(split.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
+    favourites = write_table(favourites.join(n_test, "user_id", "left"),
+                             fresh_subdir(checkpoint_dir(split.sparkSession), "favourites"), "genres")
 
     adjusted = held_out_candidates(split, stats, movies, min_rating, min_votes)
     in_favourite = (
@@ -173,12 +174,47 @@ def holdout_recommendations(split: DataFrame, active: DataFrame, movies: DataFra
         .join(favourites.select("user_id", "genre"), ["user_id", "genre"], "left_semi")
         .select("user_id", "movie_id").distinct()
     )
-    held = adjusted.join(in_favourite, ["user_id", "movie_id"], "left_semi").select(
-        "user_id", "movie_id", "title", "genres", "avg_rating", "num_ratings")
+    held = adjusted.join(in_favourite, ["user_id", "movie_id"], "left_semi")
+
+    # Items the user never rated stand at their global statistics, and a depth of top_k and all rated ones reaches them.
+    depth = F.lit(top_k) + F.col("num_ratings") + F.coalesce(F.col("_n_test"), F.lit(0))
+    return best_places(favourites.select("user_id", "genre", depth.alias("depth")), split, eligible, held, top_k)
+
 
-    candidates = fresh.unionByName(held).dropDuplicates(["user_id", "movie_id"])
-    return rank_per_user(candidates, top_k).select(
-        "user_id", "rank", "movie_id", "title", "avg_rating", "num_ratings")
+def best_places(lists: DataFrame, rated: DataFrame, eligible: DataFrame, held: DataFrame, top_k: int) -> DataFrame:
+    """Each user's ``top_k`` best movies among ``held`` and the unrated ones of their ``lists`` (user_id, genre, depth).
+
+    ``held`` has movies of single users (user_id) with statistics of their own.
+    All movies get their place in one common order, so that a list is an array
+    of numbers: a genre's places are cut into parts, a user meets the parts
+    that reach down to ``depth``, and titles are looked up for final lists only.
+    """
+    everyone = eligible.withColumn("user_id", F.lit(None).cast("bigint"))
+    ordered = everyone.unionByName(held).withColumn("_order", F.struct(-F.col("avg_rating"), "movie_id", "user_id"))
+    ordered = with_row_index(ordered, "_order", "place").drop("_order")
+    ordered = write_table(ordered, fresh_subdir(checkpoint_dir(rated.sparkSession), "places"), "movies")
+    shared = ordered.filter(F.col("user_id").isNull()).select("movie_id", "genres", "place")
+
+    part = lambda position: F.floor((position - 1) / LIST_PART)
+    in_genre = Window.partitionBy("genre").orderBy("place")
+    parts = (
+        shared.select("place", F.explode(distinct_genre_labels(F.col("genres"))).alias("genre"))
+        .withColumn("part", part(F.row_number().over(in_genre)))
+        .groupBy("genre", "part").agg(F.collect_list("place").alias("_places"))
+    )
+    reached = lists.select("user_id", "genre", F.explode(F.sequence(F.lit(0).cast("bigint"), part(F.col("depth")))).alias("part"))
+    reached = reached.join(parts, ["genre", "part"], "left").groupBy("user_id").agg(
+        F.flatten(F.collect_list("_places")).alias("_places"))
+    seen = rated.select("user_id", "movie_id").join(shared, "movie_id").groupBy("user_id").agg(
+        F.collect_list("place").alias("_seen"))
+    own = ordered.filter(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.collect_list("place").alias("_own"))
+
+    or_none = lambda places: F.coalesce(F.col(places), F.array().cast("array<bigint>"))
+    best = F.sort_array(F.concat(F.array_except("_places", or_none("_seen")), or_none("_own")))
+    ranks = reached.join(seen, "user_id", "left").join(own, "user_id", "left").select(
+        "user_id", F.posexplode(F.slice(best, 1, top_k)).alias("rank", "place"))
+    return ranks.join(ordered.drop("user_id"), "place").select(
+        "user_id", (F.col("rank") + 1).alias("rank"), "movie_id", "title", "avg_rating", "num_ratings")
 
 
 def genre_top_movies(eligible: DataFrame, top_k: int = TOP_K) -> DataFrame:

@@ -101,3 +101,15 @@ def test_bootstrap_draws_are_never_broadcast(spark, capsys):
     result.explain()
     assert "BuildLeft" not in capsys.readouterr().out
     assert result.first()["n"] == 300
+
+
+def test_best_places_reach_beyond_rated_movies_and_parts_of_a_list(spark):
+    # Movie m is the m-th best; user 1 has rated the first 150, and holds movie 7 back at a mean of its own.
+    movies = [(m, f"Movie {m}", "Drama" if m % 2 else "Drama|War", 5 - m / 1000, 20) for m in range(400)]
+    fields = "movie_id long, title string, genres string, avg_rating double, num_ratings long"
+    held = spark.createDataFrame([(1, 7, "Movie 7", "Drama", 4.8, 20)], "user_id long, " + fields)
+    lists = spark.createDataFrame([(1, "Drama", 330), (1, "War", 330), (2, "War", 180)], "user_id long, genre string, depth int")
+    rated = spark.createDataFrame([(1, m) for m in range(150)] + [(2, 0)], "user_id long, movie_id long")
+    rows = recommend.best_places(lists, rated, spark.createDataFrame(movies, fields), held, 180).collect()
+    got = {u: [r["movie_id"] for r in sorted(rows, key=lambda r: r["rank"]) if r["user_id"] == u] for u in (1, 2)}
+    assert got == {1: [*range(150, 200), 7, *range(200, 329)], 2: list(range(2, 362, 2))}
