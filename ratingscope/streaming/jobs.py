@@ -1,23 +1,23 @@
 """Restartable Structured Streaming jobs over the ratings log and the change feed.
 
-Every job keeps its progress in a checkpoint folder (source offsets plus the
-state store) and writes each micro-batch's output into a partition named by
-the batch id, replacing an earlier attempt of the same batch; so stopping and
-restarting at any point neither loses nor repeats input.
+Every job keeps its progress in a checkpoint folder (source offsets) and writes
+each micro-batch's output into a partition named by the batch id, replacing an
+earlier attempt of the same batch; so stopping and restarting at any point
+neither loses nor repeats input.
 
-The state is kept by Spark's own stateful operators, in the JVM:
+What earlier batches have brought is looked up in their written output, so no
+batch keeps all ratings in the memory of the executors:
 
 * per (user, movie) the largest recency key (latest time, then higher
-  rating) with a streaming ``max`` aggregation in update mode, so each batch
-  emits exactly the pairs whose current rating changed, in whatever order
-  re-ratings and repeats arrive;
-* per distinct rating row a streaming de-duplication, for daily volumes
-  where exact repeats count once and late rows count in their own day;
+  rating) is logged whenever it grows, in whatever order re-ratings and
+  repeats arrive;
+* distinct rating rows are logged for daily volumes, where exact repeats
+  count once and late rows count in their own day.
 
-The change feed needs no such state: its pieces are merged into published
+The change feed needs no such log: its pieces are merged into published
 tables (``ratingscope.plans.serving``), where repeats change nothing.
 
-The other written change logs are the tables; readers fold them with ordinary
+The written logs are the tables; readers fold them with ordinary
 map-side-combined aggregations (latest key per pair, then per movie, per
 user or per genre).
 """
@@ -42,8 +42,7 @@ from ratingscope.streaming.sources import batch_partition, read_batches, table_s
 
 PAIR_SCHEMA = StructType([
     StructField("user_id", LongType()), StructField("movie_id", LongType()), StructField("key", LongType())])
-DAY_ROW_SCHEMA = StructType([
-    StructField("day", DateType()), StructField("user_id", LongType()), StructField("rating", DoubleType())])
+DAY_ROW_SCHEMA = StructType([StructField("day", DateType()), *RATINGS_SCHEMA.fields])
 ACTIVATION_SCHEMA = StructType([
     StructField("user_id", LongType()), StructField("n_ratings", LongType()), StructField("batch", LongType())])
 
@@ -64,11 +63,16 @@ def _run(writer, work_dir: str, name: str, until_done: bool) -> StreamingQuery:
 
 # Current ratings from the ratings stream -----------------------------------------
 
-def latest_pair_keys(ratings_stream: DataFrame) -> DataFrame:
-    """Streaming max of the recency key per (user, movie); in update mode it emits changed pairs."""
-    valid = ratings_stream.filter(is_valid_rating_row(F.col("movie_id"), F.col("rating")))
-    return valid.groupBy("user_id", "movie_id").agg(
+def changed_pairs(ratings: DataFrame, log: DataFrame | None) -> DataFrame:
+    """The largest recency key per (user, movie) of a batch, where the ``log`` of earlier batches has none as large."""
+    valid = ratings.filter(is_valid_rating_row(F.col("movie_id"), F.col("rating")))
+    latest = valid.groupBy("user_id", "movie_id").agg(
         F.max(cleaning.recency_key(F.col("rated_at"), F.col("rating"))).alias("key"))
+    if log is None:
+        return latest
+    known = log.groupBy("user_id", "movie_id").agg(F.max("key").alias("_known"))
+    return latest.join(known, ["user_id", "movie_id"], "left").filter(
+        F.col("_known").isNull() | (F.col("key") > F.col("_known"))).drop("_known")
 
 
 def stream_current_pairs(spark: SparkSession, source: str, work_dir: str,
@@ -78,12 +82,19 @@ def stream_current_pairs(spark: SparkSession, source: str, work_dir: str,
     log = _path(work_dir, "pair_log")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, log, batch_id)
+        write_batch(changed_pairs(batch, _earlier(batch.sparkSession, log, PAIR_SCHEMA, batch_id)), log, batch_id)
         if on_batch is not None:
             on_batch(batch.sparkSession.read.schema(PAIR_SCHEMA).parquet(batch_partition(log, batch_id)), batch_id)
 
-    stream = latest_pair_keys(table_stream(spark, source, RATINGS_SCHEMA, files_per_trigger))
-    return _run(stream.writeStream.outputMode("update").foreachBatch(sink), work_dir, "pairs", until_done)
+    stream = table_stream(spark, source, RATINGS_SCHEMA, files_per_trigger)
+    return _run(stream.writeStream.foreachBatch(sink), work_dir, "pairs", until_done)
+
+
+def _earlier(spark: SparkSession, log: str, schema: StructType, batch_id: int) -> DataFrame | None:
+    """What the batches before ``batch_id`` have logged; None for the first batch."""
+    if batch_id == 0:
+        return None
+    return read_batches(spark, log, schema, with_batch_id=True).filter(F.col("batch_id") < batch_id).drop("batch_id")
 
 
 def current_pairs(spark: SparkSession, work_dir: str, before_batch: int | None = None) -> DataFrame:
@@ -110,9 +121,10 @@ def rating_changes(changed: DataFrame, work_dir: str, batch_id: int) -> DataFram
     which only the batch's own pairs are kept.
     """
     half = lambda key: (cleaning.decode_rating(F.col(key)) * 2).cast("long")
-    log = read_batches(changed.sparkSession, _path(work_dir, "pair_log"), PAIR_SCHEMA, with_batch_id=True)
-    before = (log.filter(F.col("batch_id") < batch_id).join(changed.select("user_id", "movie_id"),
-                                                            ["user_id", "movie_id"], "left_semi")
+    log = _earlier(changed.sparkSession, _path(work_dir, "pair_log"), PAIR_SCHEMA, batch_id)
+    if log is None:
+        return changed.select("user_id", "movie_id", F.lit(1).cast("long").alias("n"), half("key").alias("half_stars"))
+    before = (log.join(changed.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_semi")
               .groupBy("user_id", "movie_id").agg(F.max("key").alias("_old")))
     return changed.join(before, ["user_id", "movie_id"], "left").select(
         "user_id", "movie_id", F.when(F.col("_old").isNull(), 1).otherwise(0).cast("long").alias("n"),
@@ -180,9 +192,9 @@ def streaming_active_users(spark: SparkSession, source: str, work_dir: str, min_
         touched = changed.select("user_id").distinct()
         log = read_batches(session, _path(work_dir, "pair_log"), PAIR_SCHEMA, with_batch_id=True).join(
             touched, "user_id", "left_semi")
-        counts = log.groupBy("user_id").agg(
-            F.count_distinct(F.when(F.col("batch_id") <= batch_id, F.col("movie_id"))).alias("n_ratings"),
-            F.count_distinct(F.when(F.col("batch_id") < batch_id, F.col("movie_id"))).alias("_before"))
+        first = log.filter(F.col("batch_id") <= batch_id).groupBy("user_id", "movie_id").agg(F.min("batch_id").alias("_first"))
+        counts = first.groupBy("user_id").agg(
+            F.count(F.lit(1)).alias("n_ratings"), F.count_if(F.col("_first") < batch_id).alias("_before"))
         crossed = counts.filter((F.col("_before") < min_ratings) & (F.col("n_ratings") >= min_ratings))
         write_batch(crossed.select("user_id", "n_ratings", F.lit(batch_id).cast("long").alias("batch")),
                     activations, batch_id)
@@ -207,20 +219,22 @@ def streaming_daily_ratings(spark: SparkSession, source: str, work_dir: str, fil
                             until_done: bool = True) -> DataFrame:
     """Daily rating volume, distinct raters and mean over the ratings stream.
 
-    Exact repeats are dropped by the stream's de-duplication state; every
-    other valid row is logged with its UTC day, so a late row lands in its
-    own day whenever it arrives.
+    Every valid row is logged once with its UTC day, so a late row lands in its
+    own day whenever it arrives; repeats of rows in the log are left out.
     """
     log = _path(work_dir, "day_rows")
+    event = ["user_id", "movie_id", "rating", "rated_at"]
     rows = table_stream(spark, source, RATINGS_SCHEMA, files_per_trigger).filter(
         is_valid_rating_row(F.col("movie_id"), F.col("rating")) & F.col("rated_at").isNotNull())
-    distinct = rows.dropDuplicates(["user_id", "movie_id", "rating", "rated_at"]).select(
-        F.to_date("rated_at").alias("day"), "user_id", "rating")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, log, batch_id)
+        new = batch.select(event).distinct()
+        logged = _earlier(batch.sparkSession, log, DAY_ROW_SCHEMA, batch_id)
+        if logged is not None:
+            new = new.join(logged.select(event), event, "left_anti")
+        write_batch(new.withColumn("day", F.to_date("rated_at")), log, batch_id)
 
-    _run(distinct.writeStream.foreachBatch(sink), work_dir, "days", until_done)
+    _run(rows.writeStream.foreachBatch(sink), work_dir, "days", until_done)
     return daily_ratings_table(spark, work_dir)
 
 

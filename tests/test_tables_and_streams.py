@@ -69,6 +69,7 @@ def test_streamed_statistics_follow_rows_that_land_between_runs(spark, folder, p
     batch = describe.movie_stats(cleaning.current_ratings(spark.read.parquet(source)))
     columns = ["movie_id", "avg_rating", "num_ratings"]
     assert sorted(map(tuple, again.select(columns).collect())) == sorted(map(tuple, batch.select(columns).collect()))
+    assert not os.path.exists(f"{folder}/state/_checkpoint_pairs/state")
 
 
 def test_refresh_is_empty_once_no_user_is_active(spark, folder):
