@@ -72,6 +72,16 @@ def test_streamed_statistics_follow_rows_that_land_between_runs(spark, folder, p
     assert not os.path.exists(f"{folder}/state/_checkpoint_pairs/state")
 
 
+def test_streamed_days_count_repeats_once_and_keep_late_rows(spark, folder):
+    source = f"{folder}/ratings.parquet"
+    make_ratings(spark, [(1, 1, 4.0, T), (1, 1, 4.0, T), (2, 1, 2.0, T + dt.timedelta(days=5))]).write.parquet(source)
+    streaming.streaming_daily_ratings(spark, source, f"{folder}/state")
+    make_ratings(spark, [(1, 1, 4.0, T), (1, 1, 5.0, T), (3, 2, 3.0, T)]).write.mode("append").parquet(source)
+    days = streaming.streaming_daily_ratings(spark, source, f"{folder}/state").collect()
+    assert {r["day"].day: tuple(r)[1:] for r in days} == {1: (3, 2, 4.0), 6: (1, 1, 2.0)}
+    assert not os.path.exists(f"{folder}/state/_checkpoint_days/state")
+
+
 def test_refresh_is_empty_once_no_user_is_active(spark, folder):
     # Twenty made-up users rate the same hundred movies, one leaves a movie out and is recommended it.
     movies = spark.createDataFrame([(m, f"Movie {m}", "Drama") for m in range(101)], MOVIES_SCHEMA)
