@@ -82,6 +82,18 @@ def test_streamed_days_count_repeats_once_and_keep_late_rows(spark, folder):
     assert not os.path.exists(f"{folder}/state/_checkpoint_days/state")
 
 
+def test_streamed_activations_name_each_user_once(spark, folder):
+    source = f"{folder}/ratings.parquet"
+    _ratings(spark, 1, range(3)).union(_ratings(spark, 2, range(2))).write.parquet(source)
+    streaming.streaming_active_users(spark, source, f"{folder}/state", min_ratings=3)
+    _ratings(spark, 1, range(5), 2.0).union(_ratings(spark, 2, [7])).write.mode("append").parquet(source)
+    active = streaming.streaming_active_users(spark, source, f"{folder}/state", min_ratings=3)
+    assert {(r["user_id"], r["n_ratings"]) for r in active.collect()} == {(1, 5), (2, 3)}
+    crossed = spark.read.parquet(f"{folder}/state/activations").select("user_id", "n_ratings", "batch").collect()
+    assert sorted(map(tuple, crossed)) == [(1, 3, 0), (2, 3, 1)]
+    assert not os.path.exists(f"{folder}/state/_checkpoint_pairs/state")
+
+
 def test_refresh_is_empty_once_no_user_is_active(spark, folder):
     # Twenty made-up users rate the same hundred movies, one leaves a movie out and is recommended it.
     movies = spark.createDataFrame([(m, f"Movie {m}", "Drama") for m in range(101)], MOVIES_SCHEMA)
