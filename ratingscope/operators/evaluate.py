@@ -8,7 +8,7 @@ cluster, never in a driver loop.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingscope.functions.genres import distinct_genre_labels
@@ -138,10 +138,15 @@ def mae_by_genre(errors: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def expand_by_title(recommendations: DataFrame, movies: DataFrame) -> DataFrame:
-    """Every catalog id sharing a title with one of the user's recommended movies."""
-    titles = recommendations.select("user_id", "movie_id").join(movies.select("movie_id", "title"), "movie_id")
-    titles = titles.select("user_id", "title").distinct()
-    return titles.join(movies.select("movie_id", "title"), "title").select("user_id", "movie_id").distinct()
+    """Every catalog id sharing a title with one of the user's recommended movies.
+
+    A title is named by the smallest id that bears it, so that no text travels
+    with the recommendations.
+    """
+    named = movies.filter(F.col("title").isNotNull()).select(
+        "movie_id", F.min("movie_id").over(Window.partitionBy("title")).alias("_title")).distinct()
+    titles = recommendations.select("user_id", "movie_id").join(named, "movie_id").select("user_id", "_title").distinct()
+    return titles.join(named, "_title").select("user_id", "movie_id")
 
 
 def recommendation_hits(split: DataFrame, recommendations: DataFrame, movies: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -113,3 +114,11 @@ def test_best_places_reach_beyond_rated_movies_and_parts_of_a_list(spark):
     rows = recommend.best_places(lists, rated, spark.createDataFrame(movies, fields), held, 180).collect()
     got = {u: [r["movie_id"] for r in sorted(rows, key=lambda r: r["rank"]) if r["user_id"] == u] for u in (1, 2)}
     assert got == {1: [*range(150, 200), 7, *range(200, 329)], 2: list(range(2, 362, 2))}
+
+
+def test_namesakes_are_found_without_carrying_titles(spark, hand_movies, capsys):
+    recs = spark.createDataFrame([(1, 5), (1, 6), (2, 6), (2, 1)], "user_id long, movie_id long")
+    found = evaluate.expand_by_title(recs, hand_movies)
+    assert sorted(map(tuple, found.collect())) == [(1, 5), (1, 6), (2, 1), (2, 5), (2, 6)]
+    found.explain()
+    assert not re.search(r"user_id#\d+L, title#", capsys.readouterr().out)
