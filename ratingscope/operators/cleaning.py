@@ -42,14 +42,16 @@ def valid_ratings(ratings: DataFrame) -> DataFrame:
     return ratings.filter(is_valid_rating_row(F.col("movie_id"), F.col("rating")))
 
 
-def current_ratings(ratings: DataFrame) -> DataFrame:
+def current_ratings(ratings: DataFrame, partitions: int | None = None) -> DataFrame:
     """One current rating per (user_id, movie_id): latest rated_at, then higher rating.
 
     One shuffle on (user_id, movie_id); no key of it is hot, since even the
-    most-rated movie is spread over its raters.
+    most-rated movie is spread over its raters.  With ``partitions`` the users
+    are dealt to so many tasks instead, which also serves later counts per user.
     """
+    valid = valid_ratings(ratings)
     latest = (
-        valid_ratings(ratings)
+        (valid.repartition(partitions, "user_id") if partitions else valid)
         .groupBy("user_id", "movie_id")
         .agg(F.max(recency_key(F.col("rated_at"), F.col("rating"))).alias("_key"))
     )

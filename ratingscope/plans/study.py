@@ -20,7 +20,10 @@ from ratingscope.operators import (
 )
 from ratingscope.session import checkpoint_dir, fresh_subdir
 from ratingscope.sources.sinks import write_table
-from ratingscope.sources.tables import read_movies, read_rating_updates, read_ratings
+from ratingscope.sources.tables import read_movies, read_rating_updates, read_ratings, stored_bytes, table_path
+
+# Parquet bytes of the ratings log per task: about 400,000 ratings, which take some 60 MB while they are aggregated.
+RATINGS_BYTES_PER_TASK = 4 * 2 ** 20
 
 
 class RatingsStudy:
@@ -60,7 +63,13 @@ class RatingsStudy:
     # Cleaning -----------------------------------------------------------
     @cached_property
     def current(self) -> DataFrame:
-        return cleaning.current_ratings(self.ratings)
+        return cleaning.current_ratings(self.ratings, self._user_partitions())
+
+    def _user_partitions(self) -> int | None:
+        """As many partitions as keep the ratings of one task small; None where the session's number does."""
+        stored = stored_bytes(self.spark, table_path(self.spark, self.data_dir, "ratings"))
+        wanted = -(-stored // RATINGS_BYTES_PER_TASK)
+        return wanted if wanted > int(self.spark.conf.get("spark.sql.shuffle.partitions")) else None
 
     @cached_property
     def active(self) -> DataFrame:

@@ -51,6 +51,12 @@ def is_folder(spark: SparkSession, location: str) -> bool:
     return files.exists(path) and files.getFileStatus(path).isDirectory()
 
 
+def stored_bytes(spark: SparkSession, location: str) -> int:
+    """Size of a file, or of all files below a folder."""
+    files, path = storage_path(spark, location)
+    return files.getContentSummary(path).getLength()
+
+
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Location of a table in a data folder: ``<dir>/<name>.parquet`` or ``<dir>/<name>``."""
     single = os.path.join(data_dir, f"{name}.parquet")

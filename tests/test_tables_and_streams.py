@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from frames import make_ratings, make_updates
 from ratingscope.functions.indexing import with_row_index
 from ratingscope.operators import describe, cleaning, reports
-from ratingscope.plans import jobs
+from ratingscope.plans import jobs, study
 from ratingscope.sources import csv_files
 from ratingscope.sources.sinks import current_table, publish_table
 from ratingscope.sources.tables import MOVIES_SCHEMA
@@ -144,3 +144,12 @@ def test_evidence_is_missing_exactly_where_the_prediction_is(spark, data_root):
     assert rows.count() == jobs.predict_hidden_ratings(spark, os.path.join(data_root, "sf0.001")).count() > 0
     assert rows.filter((F.col("n_similar") == 0) != F.col("prediction").isNull()).count() == 0
     assert rows.filter("similarity_sum < 0 or similarity_sum > n_similar + 1e-9").count() == 0
+
+
+def test_a_large_ratings_log_is_dealt_to_more_tasks(spark, folder, monkeypatch, capsys):
+    _ratings(spark, 1, range(50)).union(_ratings(spark, 2, range(40))).write.parquet(f"{folder}/ratings.parquet")
+    monkeypatch.setattr(study, "RATINGS_BYTES_PER_TASK", 100)
+    counts = jobs.user_rating_counts(spark, folder)
+    counts.explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert sorted(map(tuple, counts.collect())) == [(1, 50, False), (2, 40, False)]
