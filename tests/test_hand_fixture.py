@@ -133,3 +133,15 @@ def test_holdout_recommendations_use_each_users_own_training_rows(spark, active,
     by_id = {r["user_id"]: r["hit_rate_id"] for r in rates}
     assert by_title == {1: 1.0, 2: 1.0, 3: 1.0}
     assert by_id == {1: 0.0, 2: 1.0, 3: 1.0}
+
+
+def test_positions_within_a_genre_run_on_from_block_to_block(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "PLACES_PER_BLOCK", 2)
+    eligible = spark.createDataFrame(
+        [(i, f"Film {i}", "Drama|Action" if i % 3 else "Drama", 5.0 - i // 2 / 10, 20) for i in range(9)],
+        "movie_id long, title string, genres string, avg_rating double, num_ratings long")
+    ordered = recommend.best_first(eligible)
+    rows = recommend.genre_positions(ordered).orderBy("genre", "pos").collect()
+    assert [(r["genre"], r["pos"], r["movie_id"]) for r in rows] == [
+        *(("Action", n, i) for n, i in enumerate((1, 2, 4, 5, 7, 8), 1)), *(("Drama", i + 1, i) for i in range(9))]
+    assert [r["movie_id"] for r in recommend.overall_positions(ordered).orderBy("pos").collect()] == list(range(9))
