@@ -149,16 +149,23 @@ def expand_by_title(recommendations: DataFrame, movies: DataFrame) -> DataFrame:
     return titles.join(named, "_title").select("user_id", "movie_id")
 
 
+def listed_titles(recommendations: DataFrame, movies: DataFrame) -> DataFrame:
+    """``recommendations`` with titles, which are looked up only for lists that lack them."""
+    if "title" in recommendations.columns:
+        return recommendations
+    return recommendations.join(movies.select("movie_id", "title"), "movie_id")
+
+
 def recommendation_hits(split: DataFrame, recommendations: DataFrame, movies: DataFrame) -> DataFrame:
     """Held-out (user, movie) rows whose title is among the user's recommended titles.
 
     Starts from the held-out movies, which are far fewer than the recommended
     titles' namesakes.
     """
-    titles = movies.select("movie_id", "title")
-    recommended = recommendations.select("user_id", "movie_id").join(titles, "movie_id").select("user_id", "title")
+    recommended = listed_titles(recommendations, movies).select("user_id", "title")
     tests = split.filter(F.col("is_test")).select("user_id", "movie_id").distinct()
-    return tests.join(titles, "movie_id").join(recommended, ["user_id", "title"], "left_semi").select("user_id", "movie_id")
+    return tests.join(movies.select("movie_id", "title"), "movie_id").join(
+        recommended, ["user_id", "title"], "left_semi").select("user_id", "movie_id")
 
 
 def hit_rate_by_genre(split: DataFrame, hits: DataFrame, movies: DataFrame) -> DataFrame:
@@ -178,14 +185,18 @@ def holdout_hit_rates(active: DataFrame, split: DataFrame, recommendations: Data
     Users outside the split (too few ratings) get nulls; users in it without
     any recommendation score 0.0.
     """
-    tests = split.filter(F.col("is_test")).select("user_id", "movie_id").distinct()
-    n_test = tests.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_test"))
-    by_title = recommendation_hits(split, recommendations, movies).groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("_hits"))
-    by_id = tests.join(recommendations.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_semi") \
-        .groupBy("user_id").agg(F.count(F.lit(1)).alias("_hits_id"))
-    users = active.select("user_id").distinct()
-    joined = users.join(n_test, "user_id", "left").join(by_title, "user_id", "left").join(by_id, "user_id", "left")
+    titles = movies.select("movie_id", "title")
+    recommended = listed_titles(recommendations, movies).select(
+        F.col("user_id").alias("_user"), F.col("movie_id").alias("_listed"), F.col("title").alias("_title"))
+    tests = split.filter(F.col("is_test")).select("user_id", "movie_id").distinct().join(titles, "movie_id", "left")
+    # Missing titles meet each other here, so that one pass over the lists finds hits by id as well.
+    same = (F.col("user_id") == F.col("_user")) & F.col("title").eqNullSafe(F.col("_title"))
+    found = tests.join(recommended, same, "left").groupBy("user_id", "movie_id").agg(
+        F.max(F.col("title").isNotNull() & F.col("_listed").isNotNull()).alias("_by_title"),
+        F.max(F.coalesce(F.col("_listed") == F.col("movie_id"), F.lit(False))).alias("_by_id"))
+    hits = found.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n_test"), F.count_if("_by_title").alias("_hits"), F.count_if("_by_id").alias("_hits_id"))
+    joined = active.select("user_id").distinct().join(hits, "user_id", "left")
 
     def rate(hits: str) -> F.Column:
         return F.when(F.col("n_test").isNotNull(),
@@ -225,8 +236,7 @@ def hit_rate_by_k(active: DataFrame, split: DataFrame, recommendations: DataFram
     whether it is a hit.
     """
     titles = movies.select("movie_id", "title")
-    recommended = recommendations.select("user_id", "movie_id", "rank").join(titles, "movie_id").withColumnRenamed(
-        "movie_id", "_listed")
+    recommended = listed_titles(recommendations, movies).select("user_id", F.col("movie_id").alias("_listed"), "rank", "title")
     tests = split.filter(F.col("is_test")).select("user_id", "movie_id").distinct().join(titles, "movie_id", "left")
     best = tests.join(recommended, ["user_id", "title"], "left").groupBy("user_id", "movie_id").agg(
         F.min("rank").alias("_by_title"), F.min(F.when(F.col("_listed") == F.col("movie_id"), F.col("rank"))).alias("_by_id"))

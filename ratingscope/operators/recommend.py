@@ -216,7 +216,10 @@ def best_places(lists: DataFrame, rated: DataFrame, eligible: DataFrame, held: D
         .withColumn("part", part(F.row_number().over(in_genre)))
         .groupBy("genre", "part").agg(F.collect_list("place").alias("_places"))
     )
-    reached = lists.select("user_id", "genre", F.explode(F.sequence(F.lit(0).cast("bigint"), part(F.col("depth")))).alias("part"))
+    reached = lists.repartition("user_id").select(
+        "user_id", "genre", F.explode(F.sequence(F.lit(0).cast("bigint"), part(F.col("depth")))).alias("part"))
+    # As few places as the deepest list of each genre has, so they go to the users and no list is shuffled.
+    parts = F.broadcast(parts.join(reached.select("genre", "part").distinct(), ["genre", "part"], "left_semi"))
     reached = reached.join(parts, ["genre", "part"], "left").groupBy("user_id").agg(
         F.flatten(F.collect_list("_places")).alias("_places"))
     seen = rated.select("user_id", "movie_id").join(shared, "movie_id").groupBy("user_id").agg(

@@ -135,6 +135,16 @@ def test_holdout_recommendations_use_each_users_own_training_rows(spark, active,
     assert by_id == {1: 0.0, 2: 1.0, 3: 1.0}
 
 
+def test_hit_rates_read_the_recommendations_once(spark, active, hand_movies, tmp_path):
+    split = active.select("user_id", "movie_id", "rating", (F.col("movie_id") == 6).alias("is_test"))
+    lists = spark.createDataFrame([(1, 1, 5, "Twin (2000)")], "user_id long, rank int, movie_id long, title string")
+    lists.write.parquet(str(tmp_path / "lists"))
+    rates = evaluate.holdout_hit_rates(active, split, spark.read.parquet(str(tmp_path / "lists")), hand_movies, TOP_K)
+    assert rates._jdf.queryExecution().optimizedPlan().toString().count("] parquet") == 1
+    found = {r["user_id"]: (r["n_test"], r["hit_rate"], r["hit_rate_id"]) for r in rates.collect()}
+    assert found == {1: (1, 1.0, 0.0), 2: (None, None, None), 3: (None, None, None)}
+
+
 def test_positions_within_a_genre_run_on_from_block_to_block(spark, monkeypatch):
     monkeypatch.setattr(recommend, "PLACES_PER_BLOCK", 2)
     eligible = spark.createDataFrame(
