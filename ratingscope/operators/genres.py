@@ -56,15 +56,20 @@ def top_genres(profile: DataFrame, n: int = TOP_N_GENRES) -> DataFrame:
 
 
 def genre_popularity(current: DataFrame, movies: DataFrame) -> DataFrame:
-    """Per label over all users' current ratings: volume, mean, distinct raters and movies."""
-    rows = current.join(movies.select("movie_id", "genres"), "movie_id").select(
-        "user_id", "movie_id", "rating", F.explode(genre_labels(F.col("genres"))).alias("genre"))
-    return rows.groupBy("genre").agg(
-        F.count(F.lit(1)).alias("n_ratings"),
-        F.avg("rating").alias("avg_rating"),
-        F.count_distinct("user_id").alias("n_users"),
-        F.count_distinct("movie_id").alias("n_movies"),
-    )
+    """Per label over all users' current ratings: volume, mean, distinct raters and movies.
+
+    Ratings are first summed per user and label, and movies counted apart, so
+    that no task keeps every rater and movie of a label.
+    """
+    labels = movies.select("movie_id", "genres")
+    per_user = current.join(labels, "movie_id").select(
+        "user_id", "rating", F.explode(genre_labels(F.col("genres"))).alias("genre")).groupBy("user_id", "genre").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_sum"))
+    volume = per_user.groupBy("genre").agg(
+        F.sum("_n").alias("n_ratings"), (F.sum("_sum") / F.sum("_n")).alias("avg_rating"), F.count("user_id").alias("n_users"))
+    rated = current.select("movie_id").distinct().join(labels, "movie_id").select(
+        "movie_id", F.explode(genre_labels(F.col("genres"))).alias("genre")).distinct()
+    return volume.join(rated.groupBy("genre").agg(F.count(F.lit(1)).alias("n_movies")), "genre")
 
 
 def genre_label_variants(movies: DataFrame) -> DataFrame:

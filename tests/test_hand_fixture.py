@@ -155,3 +155,10 @@ def test_positions_within_a_genre_run_on_from_block_to_block(spark, monkeypatch)
     assert [(r["genre"], r["pos"], r["movie_id"]) for r in rows] == [
         *(("Action", n, i) for n, i in enumerate((1, 2, 4, 5, 7, 8), 1)), *(("Drama", i + 1, i) for i in range(9))]
     assert [r["movie_id"] for r in recommend.overall_positions(ordered).orderBy("pos").collect()] == list(range(9))
+
+
+def test_genre_popularity_sums_per_user_before_it_counts_raters(hand_ratings, hand_movies):
+    found = genres.genre_popularity(cleaning.current_ratings(hand_ratings), hand_movies)
+    assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()
+    comedy = found.filter("genre = 'Comedy'").first()
+    assert comedy.asDict() == {"genre": "Comedy", "n_ratings": 3, "avg_rating": pytest.approx(8 / 3), "n_users": 2, "n_movies": 2}
