@@ -46,3 +46,12 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     partitions again before the rows are multiplied.
     """
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
+def by_user(rows: DataFrame, partitions: int | None = None) -> DataFrame:
+    """``rows`` with all of a user's in one task, so that grouping them by user and more needs no other shuffle.
+
+    No task combines rows before they are dealt, since hardly any two of them
+    are alike and its memory would grow with the files it reads.
+    """
+    return rows.repartition(partitions, "user_id") if partitions else rows.repartition("user_id")

@@ -26,6 +26,12 @@ from ratingscope.sources.tables import read_movies, read_rating_updates, read_ra
 RATINGS_BYTES_PER_TASK = 4 * 2 ** 20
 
 
+def user_partitions(spark: SparkSession, ratings_location: str) -> int | None:
+    """As many partitions as keep the ratings of one task small; None where the session's number does."""
+    wanted = -(-stored_bytes(spark, ratings_location) // RATINGS_BYTES_PER_TASK)
+    return wanted if wanted > int(spark.conf.get("spark.sql.shuffle.partitions")) else None
+
+
 class RatingsStudy:
     """Lazy DataFrames of every stage of the ratings study over one data folder."""
 
@@ -63,13 +69,8 @@ class RatingsStudy:
     # Cleaning -----------------------------------------------------------
     @cached_property
     def current(self) -> DataFrame:
-        return cleaning.current_ratings(self.ratings, self._user_partitions())
-
-    def _user_partitions(self) -> int | None:
-        """As many partitions as keep the ratings of one task small; None where the session's number does."""
-        stored = stored_bytes(self.spark, table_path(self.spark, self.data_dir, "ratings"))
-        wanted = -(-stored // RATINGS_BYTES_PER_TASK)
-        return wanted if wanted > int(self.spark.conf.get("spark.sql.shuffle.partitions")) else None
+        location = table_path(self.spark, self.data_dir, "ratings")
+        return cleaning.current_ratings(self.ratings, user_partitions(self.spark, location))
 
     @cached_property
     def active(self) -> DataFrame:

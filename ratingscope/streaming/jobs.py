@@ -33,11 +33,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
 from ratingscope.functions.genres import genre_labels
+from ratingscope.functions.indexing import by_user
 from ratingscope.functions.validation import is_valid_rating_row
 from ratingscope.operators import cleaning, updates
 from ratingscope.plans.serving import ServingTables
+from ratingscope.plans.study import user_partitions
 from ratingscope.sources import csv_files
-from ratingscope.sources.tables import RATING_UPDATES_SCHEMA, RATINGS_SCHEMA
+from ratingscope.sources.tables import RATING_UPDATES_SCHEMA, RATINGS_SCHEMA, exists
 from ratingscope.streaming.sources import batch_partition, read_batches, table_stream, write_batch
 
 PAIR_SCHEMA = StructType([
@@ -63,16 +65,16 @@ def _run(writer, work_dir: str, name: str, until_done: bool) -> StreamingQuery:
 
 # Current ratings from the ratings stream -----------------------------------------
 
-def changed_pairs(ratings: DataFrame, log: DataFrame | None) -> DataFrame:
+def changed_pairs(ratings: DataFrame, log: DataFrame | None, partitions: int | None = None) -> DataFrame:
     """The largest recency key per (user, movie) of a batch, where the ``log`` of earlier batches has none as large."""
-    valid = ratings.filter(is_valid_rating_row(F.col("movie_id"), F.col("rating")))
-    latest = valid.groupBy("user_id", "movie_id").agg(
-        F.max(cleaning.recency_key(F.col("rated_at"), F.col("rating"))).alias("key"))
-    if log is None:
-        return latest
-    known = log.groupBy("user_id", "movie_id").agg(F.max("key").alias("_known"))
-    return latest.join(known, ["user_id", "movie_id"], "left").filter(
-        F.col("_known").isNull() | (F.col("key") > F.col("_known"))).drop("_known")
+    none = F.lit(None).cast("bigint")
+    rows = ratings.filter(is_valid_rating_row(F.col("movie_id"), F.col("rating"))).select(
+        "user_id", "movie_id", cleaning.recency_key(F.col("rated_at"), F.col("rating")).alias("key"), none.alias("_known"))
+    if log is not None:
+        rows = rows.unionByName(log.select("user_id", "movie_id", none.alias("key"), F.col("key").alias("_known")))
+    latest = by_user(rows, partitions).groupBy("user_id", "movie_id").agg(
+        F.max("key").alias("key"), F.max("_known").alias("_known"))
+    return latest.filter(F.col("key").isNotNull() & (F.col("_known").isNull() | (F.col("key") > F.col("_known")))).drop("_known")
 
 
 def stream_current_pairs(spark: SparkSession, source: str, work_dir: str,
@@ -82,9 +84,11 @@ def stream_current_pairs(spark: SparkSession, source: str, work_dir: str,
     log = _path(work_dir, "pair_log")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(changed_pairs(batch, _earlier(batch.sparkSession, log, PAIR_SCHEMA, batch_id)), log, batch_id)
+        session = batch.sparkSession
+        changed = changed_pairs(batch, _earlier(session, log, PAIR_SCHEMA, batch_id), user_partitions(session, source))
+        write_batch(changed, log, batch_id)
         if on_batch is not None:
-            on_batch(batch.sparkSession.read.schema(PAIR_SCHEMA).parquet(batch_partition(log, batch_id)), batch_id)
+            on_batch(session.read.schema(PAIR_SCHEMA).parquet(batch_partition(log, batch_id)), batch_id)
 
     stream = table_stream(spark, source, RATINGS_SCHEMA, files_per_trigger)
     return _run(stream.writeStream.foreachBatch(sink), work_dir, "pairs", until_done)
@@ -99,10 +103,12 @@ def _earlier(spark: SparkSession, log: str, schema: StructType, batch_id: int) -
 
 def current_pairs(spark: SparkSession, work_dir: str, before_batch: int | None = None) -> DataFrame:
     """Current ratings from the pair log: the largest logged key of each pair (keys only grow)."""
-    log = read_batches(spark, _path(work_dir, "pair_log"), PAIR_SCHEMA, with_batch_id=True)
+    location = _path(work_dir, "pair_log")
+    log = read_batches(spark, location, PAIR_SCHEMA, with_batch_id=True)
     if before_batch is not None:
         log = log.filter(F.col("batch_id") < before_batch)
-    latest = log.groupBy("user_id", "movie_id").agg(F.max("key").alias("key"))
+    partitions = user_partitions(spark, location) if exists(spark, location) else None
+    latest = by_user(log.select("user_id", "movie_id", "key"), partitions).groupBy("user_id", "movie_id").agg(F.max("key").alias("key"))
     return latest.select("user_id", "movie_id", cleaning.decode_rating(F.col("key")).alias("rating"),
                          cleaning.decode_time(F.col("key")).alias("rated_at"))
 
@@ -228,10 +234,12 @@ def streaming_daily_ratings(spark: SparkSession, source: str, work_dir: str, fil
         is_valid_rating_row(F.col("movie_id"), F.col("rating")) & F.col("rated_at").isNotNull())
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        new = batch.select(event).distinct()
+        rows = batch.select(*event, F.lit(False).alias("_logged"))
         logged = _earlier(batch.sparkSession, log, DAY_ROW_SCHEMA, batch_id)
         if logged is not None:
-            new = new.join(logged.select(event), event, "left_anti")
+            rows = rows.unionByName(logged.select(*event, F.lit(True).alias("_logged")))
+        distinct = by_user(rows, user_partitions(batch.sparkSession, source)).groupBy(event).agg(F.max("_logged").alias("_logged"))
+        new = distinct.filter(~F.col("_logged")).drop("_logged")
         write_batch(new.withColumn("day", F.to_date("rated_at")), log, batch_id)
 
     _run(rows.writeStream.foreachBatch(sink), work_dir, "days", until_done)
@@ -239,9 +247,13 @@ def streaming_daily_ratings(spark: SparkSession, source: str, work_dir: str, fil
 
 
 def daily_ratings_table(spark: SparkSession, work_dir: str) -> DataFrame:
-    rows = read_batches(spark, _path(work_dir, "day_rows"), DAY_ROW_SCHEMA)
-    return rows.groupBy("day").agg(F.count(F.lit(1)).alias("n_ratings"), F.count_distinct("user_id").alias("n_users"),
-                                   F.avg("rating").alias("avg_rating"))
+    """Volume, raters and mean per day; a day's rows are first summed per user, so no task keeps all raters of a day."""
+    location = _path(work_dir, "day_rows")
+    rows = read_batches(spark, location, DAY_ROW_SCHEMA).select("user_id", "day", "rating")
+    partitions = user_partitions(spark, location) if exists(spark, location) else None
+    per_user = by_user(rows, partitions).groupBy("user_id", "day").agg(F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_sum"))
+    return per_user.groupBy("day").agg(F.sum("_n").alias("n_ratings"), F.count("user_id").alias("n_users"),
+                                       (F.sum("_sum") / F.sum("_n")).alias("avg_rating"))
 
 
 # The change feed -------------------------------------------------------------------------

@@ -15,7 +15,7 @@ from ratingscope.operators import describe, cleaning, reports
 from ratingscope.plans import jobs, study
 from ratingscope.sources import csv_files
 from ratingscope.sources.sinks import current_table, publish_table
-from ratingscope.sources.tables import MOVIES_SCHEMA
+from ratingscope.sources.tables import MOVIES_SCHEMA, stored_bytes
 from ratingscope.streaming import jobs as streaming
 
 T = dt.datetime(2021, 3, 1)
@@ -153,3 +153,22 @@ def test_a_large_ratings_log_is_dealt_to_more_tasks(spark, folder, monkeypatch,
     counts.explain()
     assert "REPARTITION_BY_NUM" in capsys.readouterr().out
     assert sorted(map(tuple, counts.collect())) == [(1, 50, False), (2, 40, False)]
+
+
+def test_streamed_ratings_are_dealt_to_more_tasks_where_the_log_is_large(spark, folder, monkeypatch):
+    monkeypatch.setattr(study, "RATINGS_BYTES_PER_TASK", 100)
+    source = f"{folder}/ratings.parquet"
+    _ratings(spark, 1, range(4)).union(_ratings(spark, 2, range(3))).repartition(1).write.parquet(source)
+    wanted = -(-stored_bytes(spark, source) // 100)
+    days = streaming.streaming_daily_ratings(spark, source, f"{folder}/days")
+    active = streaming.streaming_active_users(spark, source, f"{folder}/active", min_ratings=4)
+    profile = streaming.streaming_genre_profile(
+        spark, source, spark.createDataFrame([(m, f"Movie {m}", "Drama|Comedy") for m in range(4)], MOVIES_SCHEMA),
+        f"{folder}/genres", min_count=4)
+    assert wanted > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Tasks name their files by number, so the two users' files show how many tasks there were.
+    files = os.listdir(f"{folder}/days/day_rows/batch_id=0")
+    assert max(int(f.split("-")[1]) for f in files if f.startswith("part-")) >= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted(r["n_ratings"] for r in days.collect()) == [1, 2, 2, 2]
+    assert [tuple(r) for r in active.collect()] == [(1, 4, T + dt.timedelta(days=3))]
+    assert {tuple(r) for r in profile.collect()} == {(1, "Drama", 4, 4.0), (1, "Comedy", 4, 4.0)}
