@@ -194,11 +194,11 @@ def streaming_active_users(spark: SparkSession, source: str, work_dir: str, min_
     activations = _path(work_dir, "activations")
 
     def on_batch(changed: DataFrame, batch_id: int) -> None:
-        session = changed.sparkSession
-        touched = changed.select("user_id").distinct()
-        log = read_batches(session, _path(work_dir, "pair_log"), PAIR_SCHEMA, with_batch_id=True).join(
-            touched, "user_id", "left_semi")
-        first = log.filter(F.col("batch_id") <= batch_id).groupBy("user_id", "movie_id").agg(F.min("batch_id").alias("_first"))
+        session, location = changed.sparkSession, _path(work_dir, "pair_log")
+        log = read_batches(session, location, PAIR_SCHEMA, with_batch_id=True).filter(F.col("batch_id") <= batch_id)
+        if batch_id > 0:
+            log = log.join(changed.select("user_id").distinct(), "user_id", "left_semi")
+        first = by_user(log.select("user_id", "movie_id", "batch_id"), user_partitions(session, location)).groupBy("user_id", "movie_id").agg(F.min("batch_id").alias("_first"))
         counts = first.groupBy("user_id").agg(
             F.count(F.lit(1)).alias("n_ratings"), F.count_if(F.col("_first") < batch_id).alias("_before"))
         crossed = counts.filter((F.col("_before") < min_ratings) & (F.col("n_ratings") >= min_ratings))
@@ -210,13 +210,13 @@ def streaming_active_users(spark: SparkSession, source: str, work_dir: str, min_
 
 
 def active_users_table(spark: SparkSession, work_dir: str, min_ratings: int = 100) -> DataFrame:
-    current = current_pairs(spark, work_dir)
-    counts = current.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_ratings")).filter(
-        F.col("n_ratings") >= F.lit(min_ratings))
-    rows = current.join(counts.select("user_id"), "user_id", "left_semi")
-    order = Window.partitionBy("user_id").orderBy(F.col("rated_at").asc_nulls_first(), F.col("movie_id"))
-    nth = rows.withColumn("_pos", F.row_number().over(order)).filter(F.col("_pos") == min_ratings)
-    return counts.join(nth.select("user_id", F.col("rated_at").alias("reached_at")), "user_id")
+    """Active users with their count and the time of their ``min_ratings``-th rating, from one pass over the pairs."""
+    user = Window.partitionBy("user_id")
+    order = user.orderBy(F.col("rated_at").asc_nulls_first(), F.col("movie_id"))
+    rows = current_pairs(spark, work_dir).select(
+        "user_id", F.count(F.lit(1)).over(user).alias("n_ratings"), F.row_number().over(order).alias("_pos"),
+        F.col("rated_at").alias("reached_at"))
+    return rows.filter(F.col("_pos") == min_ratings).drop("_pos")
 
 
 # Daily volume -------------------------------------------------------------------------
