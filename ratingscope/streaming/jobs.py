@@ -165,8 +165,8 @@ def streaming_genre_profile(spark: SparkSession, source: str, movies: DataFrame,
                             until_done: bool = True) -> DataFrame:
     """Keep every user's per-genre count and mean of current ratings while ratings stream in."""
     def on_batch(changed: DataFrame, batch_id: int) -> None:
-        changes = rating_changes(changed, work_dir, batch_id).join(movies.select("movie_id", "title", "genres"), "movie_id")
-        changes = changes.select("user_id", "n", "half_stars", F.explode(genre_labels(F.col("genres"))).alias("genre"))
+        changes = rating_changes(changed, work_dir, batch_id).join(movies.select("movie_id", "genres"), "movie_id")
+        changes = by_user(changes, user_partitions(changed.sparkSession, source)).select("user_id", "n", "half_stars", F.explode(genre_labels(F.col("genres"))).alias("genre"))
         write_batch(changes.groupBy("user_id", "genre").agg(F.sum("n").alias("n"), F.sum("half_stars").alias("half_stars")),
                     _path(work_dir, "genre_profile"), batch_id)
 
@@ -176,8 +176,10 @@ def streaming_genre_profile(spark: SparkSession, source: str, movies: DataFrame,
 
 def genre_profile_table(spark: SparkSession, work_dir: str, min_count: int = 10) -> DataFrame:
     """The genre profile of every user, as of the last batch."""
-    changes = read_batches(spark, _path(work_dir, "genre_profile"), GENRE_CHANGE_SCHEMA)
-    totals = changes.groupBy("user_id", "genre").agg(F.sum("n").alias("num_ratings"), F.sum("half_stars").alias("_half"))
+    location = _path(work_dir, "genre_profile")
+    changes = read_batches(spark, location, GENRE_CHANGE_SCHEMA)
+    partitions = user_partitions(spark, location) if exists(spark, location) else None
+    totals = by_user(changes, partitions).groupBy("user_id", "genre").agg(F.sum("n").alias("num_ratings"), F.sum("half_stars").alias("_half"))
     return totals.filter(F.col("num_ratings") >= min_count).select(
         "user_id", "genre", "num_ratings", (F.col("_half") / 2 / F.col("num_ratings")).alias("avg_rating"))
 
