@@ -103,7 +103,8 @@ class ServingTables:
         before = self.tables.read("ratings", old, touched)
         changed = changes.select(*PAIR, "rating", F.col("changed_at").alias("updated_at"), "change_id")
         if touched:
-            self.tables.write(new, "ratings", latest_version(before.unionByName(changed)).select("*", _bucket(self.buckets)), "bucket")
+            versions = before.unionByName(changed).select("*", _bucket(self.buckets)).repartition("bucket")
+            self.tables.write(new, "ratings", latest_version(versions, "bucket"), "bucket", dealt=True)
         if self.with_recommendations:
             users = changes.select("user_id").distinct()
             was, now = (self._present(rows).join(users, "user_id", "left_semi")

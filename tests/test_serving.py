@@ -115,3 +115,12 @@ def test_published_jobs_agree_and_can_run_again(spark, data_root):
 def test_results_of_folders_with_the_same_name_are_kept_apart(spark):
     roots = {output_root(spark, path) for path in ("/eu/latest", "/us/latest", "s3a://eu/latest", "/eu/latest/")}
     assert len(roots) == 3
+
+
+def test_versions_that_are_dealt_by_bucket_are_merged_where_they_are(spark, capsys):
+    fields = "user_id long, movie_id long, rating double, updated_at timestamp, change_id long, bucket int"
+    versions = spark.createDataFrame([(1, 1, 2.0, T, None, 3), (1, 1, 4.0, T, 5, 3), (2, 1, 3.0, T, None, 0)], fields)
+    merged = updates.latest_version(versions.repartition("bucket"), "bucket")
+    merged.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    assert {(r["user_id"], r["rating"], r["bucket"]) for r in merged.collect()} == {(1, 4.0, 3), (2, 3.0, 0)}
