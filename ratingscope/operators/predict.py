@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratingscope.functions.indexing import by_user
 from ratingscope.operators.cleaning import ACTIVE_USER_RATINGS_SQL, CURRENT_RATINGS_SQL
 from ratingscope.operators.features import GENRE_TFIDF_SQL, tie_key
 from ratingscope.operators.recommend import FAVORITE_GENRE_RECOMMENDATIONS_SQL
@@ -59,15 +60,16 @@ def predict_ratings(train: DataFrame, targets: DataFrame, weights: DataFrame) ->
     )
 
 
-def predict_every_rating(active: DataFrame, weights: DataFrame) -> DataFrame:
+def predict_every_rating(active: DataFrame, weights: DataFrame, partitions: int | None = None) -> DataFrame:
     """Predict each rating of each user from all of the user's other ratings.
 
     A rating is taken out of its user's sums per token by subtraction.  Whether
     another movie shares a token is counted in whole numbers, so that rounding
     residue never stands in for a prediction that does not exist.  One shuffle
-    by user serves both the sums per token and the sums per movie.
+    by user serves both the sums per token and the sums per movie; ``partitions``
+    is the number of tasks it deals a large table to.
     """
-    rows = active.select("user_id", "movie_id", "rating").join(weights, "movie_id", "left").repartition("user_id")
+    rows = by_user(active.select("user_id", "movie_id", "rating").join(weights, "movie_id", "left"), partitions)
     alike = Window.partitionBy("user_id", "token")
     weight, weighted = F.col("weight"), F.col("rating") * F.col("weight")
     rows = rows.select("user_id", "movie_id", "rating", "weight", (F.count("weight").over(alike) > 1).alias("_shared"),

@@ -19,7 +19,7 @@ from ratingscope.operators import (
     approx, cleaning, comparison, describe, evaluate, features, genres, learned, predict, recommend, reports, updates,
 )
 from ratingscope.plans.serving import ServingTables
-from ratingscope.plans.study import RatingsStudy
+from ratingscope.plans.study import RatingsStudy, user_partitions
 from ratingscope.session import checkpoint_dir, fresh_subdir, output_root
 from ratingscope.sources.tables import table_path
 from ratingscope.streaming import jobs as streaming
@@ -273,7 +273,8 @@ def predict_hidden_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_every_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every active user's every rating predicted from the others, written as a table."""
     s = _study(spark, data_dir)
-    return publish_table(predict.predict_every_rating(s.active_plain, s.weights), output_root(spark, data_dir),
+    partitions = user_partitions(spark, table_path(spark, data_dir, "ratings"))
+    return publish_table(predict.predict_every_rating(s.active_plain, s.weights, partitions), output_root(spark, data_dir),
                          "rating_predictions")
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from frames import make_ratings, make_updates
-from ratingscope.operators import cleaning, describe, evaluate, recommend, sampling, updates
+from ratingscope.operators import cleaning, describe, evaluate, predict, recommend, sampling, updates
 
 T = dt.datetime(2021, 3, 1, 12, 0, 0)
 
@@ -122,3 +122,12 @@ def test_namesakes_are_found_without_carrying_titles(spark, hand_movies, capsys)
     assert sorted(map(tuple, found.collect())) == [(1, 5), (1, 6), (2, 1), (2, 5), (2, 6)]
     found.explain()
     assert not re.search(r"user_id#\d+L, title#", capsys.readouterr().out)
+
+
+def test_every_rating_is_predicted_in_as_many_tasks_as_asked_for(spark, capsys):
+    active = spark.createDataFrame([(1, 1, 4.0), (1, 2, 2.0), (2, 1, 5.0)], "user_id long, movie_id long, rating double")
+    weights = spark.createDataFrame([(1, "drama", 1.0), (2, "drama", 1.0)], "movie_id long, token string, weight double")
+    predicted = predict.predict_every_rating(active, weights, partitions=37)
+    predicted.explain()
+    assert "hashpartitioning(user_id" in (plan := capsys.readouterr().out) and ", 37)" in plan
+    assert {tuple(r)[:4] for r in predicted.collect()} == {(1, 1, 4.0, 2.0), (1, 2, 2.0, 4.0), (2, 1, 5.0, None)}
