@@ -175,8 +175,7 @@ def holdout_recommendations(split: DataFrame, active: DataFrame, movies: DataFra
                                 F.col("_n").alias("num_ratings"))
     eligible = eligible_movies(global_stats, movies, min_rating, min_votes)
 
-    train = split.filter(~F.col("is_test")).join(
-        active.select("user_id", "movie_id", "title", "genres"), ["user_id", "movie_id"])
+    train = split.filter(~F.col("is_test")).join(movies.select("movie_id", "title", "genres"), "movie_id")
     favourites = top_genres(genre_profile(genre_ratings(train), min_count), top_n_genres)
     n_test = split.filter(F.col("is_test")).groupBy("user_id").agg(F.count(F.lit(1)).alias("_n_test"))
     favourites = write_table(favourites.join(n_test, "user_id", "left"),

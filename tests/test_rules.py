@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from frames import make_ratings, make_updates
 from ratingscope.operators import cleaning, describe, evaluate, predict, recommend, sampling, updates
+from ratingscope.plans import study
 
 T = dt.datetime(2021, 3, 1, 12, 0, 0)
 
@@ -131,3 +132,10 @@ def test_every_rating_is_predicted_in_as_many_tasks_as_asked_for(spark, capsys):
     predicted.explain()
     assert "hashpartitioning(user_id" in (plan := capsys.readouterr().out) and ", 37)" in plan
     assert {tuple(r)[:4] for r in predicted.collect()} == {(1, 1, 4.0, 2.0), (1, 2, 2.0, 4.0), (2, 1, 5.0, None)}
+
+
+def test_holdout_lists_take_genres_from_the_catalog_alone(spark, data_root):
+    s = study.RatingsStudy(spark, f"{data_root}/sf0.001")
+    plain = recommend.holdout_recommendations(s.split, s.active_plain, s.movies).select("user_id", "rank", "movie_id")
+    assert sorted(map(tuple, plain.collect())) == sorted(
+        map(tuple, s.holdout_recs.select("user_id", "rank", "movie_id").collect()))
