@@ -22,7 +22,7 @@ when genres of rated movies change.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratingscope.operators import cleaning, recommend
@@ -44,15 +44,31 @@ def _bucket(buckets: int) -> Column:
     return F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int").alias("bucket")
 
 
-def _totals(stats: DataFrame, sign: int = 1) -> DataFrame:
-    """Counts and sums in half stars, which are whole numbers, so that differences leave no residue."""
-    half_stars = F.round(F.col("avg_rating") * F.col("num_ratings") * 2).cast("long")
-    return stats.select("movie_id", (sign * F.col("num_ratings")).alias("n"), (sign * half_stars).alias("half_stars"))
+def _half_stars(total: Column) -> Column:
+    """A sum of ratings in half stars, which is a whole number, so that differences leave no residue."""
+    return F.round(total * 2).cast("long")
 
 
-def _adjusted(stats: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
-    """Movie statistics after the ratings ``before`` have become ``after``."""
-    rows = _totals(stats).union(_totals(movie_stats(before), -1)).union(_totals(movie_stats(after)))
+def _differences(before: DataFrame, after: DataFrame, min_ratings: int) -> DataFrame:
+    """By how much counts and sums per movie change when the ratings ``before`` become ``after``, over all and active users.
+
+    Both states of a user meet in one task, where their ratings are counted, so each is read and dealt once.
+    """
+    rows = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
+    rows = rows.repartition("user_id").withColumn(
+        "active", F.count(F.lit(1)).over(Window.partitionBy("user_id", "sign")) >= min_ratings)
+    half_stars = _half_stars(F.col("rating")) * F.col("sign")
+    return rows.groupBy("movie_id").agg(
+        F.sum("sign").alias("n"), F.sum(half_stars).alias("half_stars"),
+        F.coalesce(F.sum(F.when(F.col("active"), F.col("sign"))), F.lit(0)).alias("active_n"),
+        F.coalesce(F.sum(F.when(F.col("active"), half_stars)), F.lit(0)).alias("active_half_stars"))
+
+
+def _adjusted(stats: DataFrame, differences: DataFrame, prefix: str = "") -> DataFrame:
+    """Movie statistics with the ``differences`` of all users' ratings, or of those whose columns have a prefix."""
+    totals = stats.select("movie_id", F.col("num_ratings").alias("n"),
+                          _half_stars(F.col("avg_rating") * F.col("num_ratings")).alias("half_stars"))
+    rows = totals.union(differences.select("movie_id", f"{prefix}n", f"{prefix}half_stars"))
     rows = rows.groupBy("movie_id").agg(F.sum("n").alias("n"), F.sum("half_stars").alias("half_stars")).filter("n > 0")
     return rows.select("movie_id", (F.col("half_stars") / 2 / F.col("n")).alias("avg_rating"), F.col("n").alias("num_ratings"))
 
@@ -107,11 +123,12 @@ class ServingTables:
             self.tables.write(new, "ratings", latest_version(versions, "bucket"), "bucket", dealt=True)
         if self.with_recommendations:
             users = changes.select("user_id").distinct()
-            was, now = (self._present(rows).join(users, "user_id", "left_semi")
+            was, now = (self._present(rows).select(*PAIR, "rating").join(users, "user_id", "left_semi")
                         for rows in (before, self.tables.read("ratings", new, touched)))
-            self._write_stats(new, _adjusted(self.tables.read("movie_stats", old), was, now))
-            was, now = (cleaning.ratings_of_active_users(rows, self.min_ratings) for rows in (was, now))
-            self.tables.write(new, "active_movie_stats", _adjusted(self.tables.read("active_movie_stats", old), was, now))
+            moved = write_table(_differences(was, now, self.min_ratings),
+                                fresh_subdir(checkpoint_dir(self.spark), "differences"), "movies")
+            self._write_stats(new, _adjusted(self.tables.read("movie_stats", old), moved))
+            self.tables.write(new, "active_movie_stats", _adjusted(self.tables.read("active_movie_stats", old), moved, "active_"))
             affected = write_table(users.union(self._reached(old, new)).distinct(),
                                    fresh_subdir(checkpoint_dir(self.spark), "affected"), "users")
             self._write_recommendations(new, self._present(self.tables.read("ratings", new)), affected, old)

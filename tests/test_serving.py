@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from frames import assert_same_rows, make_ratings, make_updates
 from ratingscope.operators import cleaning, recommend, updates
 from ratingscope.operators.describe import movie_stats
-from ratingscope.plans import jobs
+from ratingscope.plans import jobs, serving
 from ratingscope.plans.serving import ServingTables
 from ratingscope.session import output_root
 from ratingscope.sources.releases import table_changes
@@ -124,3 +124,11 @@ def test_versions_that_are_dealt_by_bucket_are_merged_where_they_are(spark, caps
     merged.explain()
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
     assert {(r["user_id"], r["rating"], r["bucket"]) for r in merged.collect()} == {(1, 4.0, 3), (2, 3.0, 0)}
+
+
+def test_differences_of_all_and_active_users_come_from_one_pass(spark):
+    fields = "user_id long, movie_id long, rating double"
+    before = spark.createDataFrame([(1, 1, 4.0), (2, 1, 3.0), (2, 2, 5.0)], fields)
+    after = spark.createDataFrame([(1, 1, 4.5), (1, 2, 1.0), (2, 2, 5.0)], fields)
+    rows = serving._differences(before, after, 2).collect()
+    assert {tuple(r) for r in rows} == {(1, -1, -5, 0, 3), (2, 1, 2, 0, -8)}
