@@ -8,9 +8,10 @@ ratings and attaches each movie's title and genres.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratingscope.functions.indexing import by_user
 from ratingscope.functions.validation import is_valid_rating_row, rating_rejection_reason
 
 MIN_RATINGS = 100
@@ -45,13 +46,11 @@ def valid_ratings(ratings: DataFrame) -> DataFrame:
 def current_ratings(ratings: DataFrame, partitions: int | None = None) -> DataFrame:
     """One current rating per (user_id, movie_id): latest rated_at, then higher rating.
 
-    One shuffle on (user_id, movie_id); no key of it is hot, since even the
-    most-rated movie is spread over its raters.  With ``partitions`` the users
-    are dealt to so many tasks instead, which also serves later counts per user.
+    One shuffle by user, which also serves later counts per user.  A large log
+    is dealt to as many tasks as ``partitions`` says.
     """
-    valid = valid_ratings(ratings)
     latest = (
-        (valid.repartition(partitions, "user_id") if partitions else valid)
+        by_user(valid_ratings(ratings), partitions)
         .groupBy("user_id", "movie_id")
         .agg(F.max(recency_key(F.col("rated_at"), F.col("rating"))).alias("_key"))
     )
@@ -90,16 +89,19 @@ def active_users(current: DataFrame, min_ratings: int = MIN_RATINGS) -> DataFram
 
 
 def ratings_of_active_users(current: DataFrame, min_ratings: int = MIN_RATINGS) -> DataFrame:
-    """Current ratings of active users, without the catalog."""
-    users = active_users(current, min_ratings).select("user_id")
-    return current.join(users, "user_id", "left_semi").select("user_id", "movie_id", "rating")
+    """Current ratings of active users, without the catalog.
+
+    A user's ratings are counted beside the rows themselves, so the log is read and dealt by user once.
+    """
+    counted = current.filter(F.col("user_id").isNotNull()).select(
+        "user_id", "movie_id", "rating", F.count(F.lit(1)).over(Window.partitionBy("user_id")).alias("_n"))
+    return counted.filter(F.col("_n") >= F.lit(min_ratings)).drop("_n")
 
 
 def active_user_ratings(current: DataFrame, movies: DataFrame, min_ratings: int = MIN_RATINGS) -> DataFrame:
     """Current ratings of active users with the movie's title and genres (null if uncatalogued).
 
-    The per-user counts are a map-side-combined aggregate; the semi join and
-    the catalog lookup are left to the planner, which broadcasts the catalog
+    The catalog lookup is left to the planner, which broadcasts the catalog
     when its measured size is under the broadcast threshold and otherwise
     sort-merge joins with skewed partitions (the hot movie) split by AQE.
     """

@@ -16,8 +16,10 @@ from ratingscope.functions.hashing import key_hash, unit_uniform
 from ratingscope.functions.indexing import spread, with_row_index
 from ratingscope.operators.cleaning import ACTIVE_USER_RATINGS_SQL
 from ratingscope.operators.predict import PREDICT_HIDDEN_RATINGS_SQL
-from ratingscope.operators.recommend import HOLDOUT_RECOMMENDATIONS_SQL
+from ratingscope.operators.recommend import HOLDOUT_RECOMMENDATIONS_SQL, PlaceLists, title_name
 from ratingscope.operators.sampling import HOLDOUT_SPLIT_SQL, SEED
+from ratingscope.session import checkpoint_dir, fresh_subdir
+from ratingscope.sources.sinks import write_table
 
 BOOTSTRAP_ROUNDS = 1000
 CONFIDENCE = 0.95
@@ -62,6 +64,8 @@ def bootstrap_mean_ci(values: DataFrame, value_col: str, order_col: str, rounds:
     linearly interpolated.
     """
     base = values.filter(F.col(value_col).isNotNull()).select(order_col, F.col(value_col).alias("_v"))
+    # Numbering reads its rows twice, and what they come from may be a long plan.
+    base = write_table(base, fresh_subdir(checkpoint_dir(values.sparkSession), "bootstrap"), "values")
     indexed = with_row_index(base, order_col, "_idx", "_n")
     draws = spread(indexed, "_idx").select(
         F.explode(F.sequence(F.lit(0), F.lit(rounds - 1))).alias("_b"), F.col("_idx").alias("_d"), "_n")
@@ -156,16 +160,41 @@ def listed_titles(recommendations: DataFrame, movies: DataFrame) -> DataFrame:
     return recommendations.join(movies.select("movie_id", "title"), "movie_id")
 
 
-def recommendation_hits(split: DataFrame, recommendations: DataFrame, movies: DataFrame) -> DataFrame:
-    """Held-out (user, movie) rows whose title is among the user's recommended titles.
+def held_out_ranks(split: DataFrame, recommendations: DataFrame | PlaceLists, movies: DataFrame) -> DataFrame:
+    """Per held-out (user, movie) row the best rank in the user's list of its title (``by_title``) and of the movie itself (``by_id``).
 
-    Starts from the held-out movies, which are far fewer than the recommended
-    titles' namesakes.
+    Ranks are null where the list has no such movie.  In ``PlaceLists`` they
+    are looked up in the user's array, so that no list is opened or shuffled.
     """
-    recommended = listed_titles(recommendations, movies).select("user_id", "title")
-    tests = split.filter(F.col("is_test")).select("user_id", "movie_id").distinct()
-    return tests.join(movies.select("movie_id", "title"), "movie_id").join(
-        recommended, ["user_id", "title"], "left_semi").select("user_id", "movie_id")
+    tests = split.filter(F.col("is_test")).select("user_id", "movie_id")
+    if isinstance(recommendations, PlaceLists):
+        return _ranks_in_places(tests, recommendations, movies)
+    tests = tests.distinct().join(movies.select("movie_id", "title"), "movie_id", "left")
+    listed = listed_titles(recommendations, movies).select(
+        F.col("user_id").alias("_user"), F.col("movie_id").alias("_listed"), F.col("title").alias("_title"), "rank")
+    # Missing titles meet each other here, so that one pass over the lists finds hits by id as well.
+    same = (F.col("user_id") == F.col("_user")) & F.col("title").eqNullSafe(F.col("_title"))
+    return tests.join(listed, same, "left").groupBy("user_id", "movie_id").agg(
+        F.min(F.when(F.col("title").isNotNull(), F.col("rank"))).alias("by_title"),
+        F.min(F.when(F.col("_listed") == F.col("movie_id"), F.col("rank"))).alias("by_id"))
+
+
+def _ranks_in_places(tests: DataFrame, lists: PlaceLists, movies: DataFrame) -> DataFrame:
+    names = lists.placed.filter(F.col("title").isNotNull()).groupBy("title").agg(F.first(title_name(F.col("place"))).alias("_name"))
+    names = movies.select("movie_id", "title").join(names, "title").select("movie_id", "_name")
+    own = lists.placed.filter(F.col("user_id").isNotNull()).select("user_id", "movie_id", F.col("place").alias("_own"))
+    tests = tests.join(names, "movie_id", "left").join(own, ["user_id", "movie_id"], "left")
+    per_user = tests.groupBy("user_id").agg(F.collect_set(F.struct("movie_id", "_name", "_own")).alias("_tests"))
+    listed = lists.per_user.withColumn("_names", F.transform("places", title_name))
+    rows = per_user.join(listed, "user_id", "left").select("user_id", "places", "_names", F.explode("_tests").alias("_test"))
+    rank = lambda places, place: F.nullif(F.array_position(F.col(places), F.col(place)), F.lit(0))
+    return rows.select("user_id", "_test.movie_id", rank("_names", "_test._name").alias("by_title"),
+                       rank("places", "_test._own").alias("by_id"))
+
+
+def recommendation_hits(split: DataFrame, recommendations: DataFrame | PlaceLists, movies: DataFrame) -> DataFrame:
+    """Held-out (user, movie) rows whose title is among the user's recommended titles."""
+    return held_out_ranks(split, recommendations, movies).filter(F.col("by_title").isNotNull()).select("user_id", "movie_id")
 
 
 def hit_rate_by_genre(split: DataFrame, hits: DataFrame, movies: DataFrame) -> DataFrame:
@@ -178,24 +207,15 @@ def hit_rate_by_genre(split: DataFrame, hits: DataFrame, movies: DataFrame) -> D
         (F.count("_hit") / F.count(F.lit(1))).alias("hit_rate"))
 
 
-def holdout_hit_rates(active: DataFrame, split: DataFrame, recommendations: DataFrame, movies: DataFrame,
+def holdout_hit_rates(active: DataFrame, split: DataFrame, recommendations: DataFrame | PlaceLists, movies: DataFrame,
                       k: int) -> DataFrame:
     """Per active user: held-out movies recommended by title and by id, over distinct held-out movies.
 
     Users outside the split (too few ratings) get nulls; users in it without
     any recommendation score 0.0.
     """
-    titles = movies.select("movie_id", "title")
-    recommended = listed_titles(recommendations, movies).select(
-        F.col("user_id").alias("_user"), F.col("movie_id").alias("_listed"), F.col("title").alias("_title"))
-    tests = split.filter(F.col("is_test")).select("user_id", "movie_id").distinct().join(titles, "movie_id", "left")
-    # Missing titles meet each other here, so that one pass over the lists finds hits by id as well.
-    same = (F.col("user_id") == F.col("_user")) & F.col("title").eqNullSafe(F.col("_title"))
-    found = tests.join(recommended, same, "left").groupBy("user_id", "movie_id").agg(
-        F.max(F.col("title").isNotNull() & F.col("_listed").isNotNull()).alias("_by_title"),
-        F.max(F.coalesce(F.col("_listed") == F.col("movie_id"), F.lit(False))).alias("_by_id"))
-    hits = found.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("n_test"), F.count_if("_by_title").alias("_hits"), F.count_if("_by_id").alias("_hits_id"))
+    hits = held_out_ranks(split, recommendations, movies).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n_test"), F.count("by_title").alias("_hits"), F.count("by_id").alias("_hits_id"))
     joined = active.select("user_id").distinct().join(hits, "user_id", "left")
 
     def rate(hits: str) -> F.Column:
@@ -228,21 +248,16 @@ def hit_rate_by_activity_band(hit_rates: DataFrame, active: DataFrame) -> DataFr
     )
 
 
-def hit_rate_by_k(active: DataFrame, split: DataFrame, recommendations: DataFrame, movies: DataFrame,
+def hit_rate_by_k(active: DataFrame, split: DataFrame, recommendations: DataFrame | PlaceLists, movies: DataFrame,
                   ks: list[int] = HIT_RATE_KS) -> DataFrame:
     """Mean hold-out hit rates with the lists cut at each k (the lists must reach max(ks)).
 
     The best rank at which a held-out movie was recommended decides for every k
     whether it is a hit.
     """
-    titles = movies.select("movie_id", "title")
-    recommended = listed_titles(recommendations, movies).select("user_id", F.col("movie_id").alias("_listed"), "rank", "title")
-    tests = split.filter(F.col("is_test")).select("user_id", "movie_id").distinct().join(titles, "movie_id", "left")
-    best = tests.join(recommended, ["user_id", "title"], "left").groupBy("user_id", "movie_id").agg(
-        F.min("rank").alias("_by_title"), F.min(F.when(F.col("_listed") == F.col("movie_id"), F.col("rank"))).alias("_by_id"))
     share = lambda rank, k: F.avg(F.coalesce(F.col(rank) <= k, F.lit(False)).cast("double"))
-    rates = best.groupBy("user_id").agg(F.array(*[
-        F.struct(F.lit(k).alias("k"), share("_by_title", k).alias("hit_rate"), share("_by_id", k).alias("hit_rate_id"))
+    rates = held_out_ranks(split, recommendations, movies).groupBy("user_id").agg(F.array(*[
+        F.struct(F.lit(k).alias("k"), share("by_title", k).alias("hit_rate"), share("by_id", k).alias("hit_rate_id"))
         for k in ks]).alias("_rates")).select(F.inline("_rates"))
     every_k = active.sparkSession.createDataFrame([(k,) for k in ks], "k int")
     return every_k.join(rates, "k", "left").groupBy("k").agg(

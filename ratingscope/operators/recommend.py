@@ -8,22 +8,22 @@ preference filters; it does not reorder.
 
 The naive plan joins every user with every eligible movie of each favourite
 genre, which approaches users x catalog on a few hot labels.  Instead every
-eligible movie gets its position within each of its labels, in the same order
-every user uses.  A user needs at most the first ``top_k + s`` positions of a
-favourite genre, where ``s`` bounds how many of that genre's movies the user
-has already rated; the user's own genre count is such a bound.  The slots
-``1 .. top_k + s`` are generated per (user, genre) and equi-joined on
-(genre, position), so the work grows with users x top_k plus the ratings, and
-the result is exact.
+eligible movie gets its place in the one order that every user uses.  A user
+needs at most the first ``top_k + s`` places of a favourite genre, where ``s``
+bounds how many of that genre's movies the user has already rated; the user's
+own genre count is such a bound.  So a genre's list is as short as its keenest
+user needs, it goes to the users as an array of places, and the result is exact.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingscope.functions.genres import distinct_genre_labels
-from ratingscope.functions.indexing import with_row_index
+from ratingscope.functions.indexing import by_user, with_row_index
 from ratingscope.operators.describe import movie_stats
 from ratingscope.operators.cleaning import ACTIVE_USER_RATINGS_SQL, CURRENT_RATINGS_SQL
 from ratingscope.operators.genres import MIN_COUNT, TOP_N_GENRES, genre_profile, genre_ratings, top_genres
@@ -39,6 +39,8 @@ HOLDOUT_TOP_K = 500
 LIST_PART = 128
 # Places that are numbered by one task when movies are counted within a genre.
 PLACES_PER_BLOCK = 2 ** 16
+# Low bits of a place in ``PlaceLists``, which name the movie's title; as many rows may be placed.
+TITLE_BITS = 31
 
 
 def eligible_movies(stats: DataFrame, movies: DataFrame, min_rating: float = MIN_RATING,
@@ -78,14 +80,6 @@ def rank_per_user(candidates: DataFrame, top_k: int) -> DataFrame:
     return candidates.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= F.lit(top_k))
 
 
-def _slot_candidates(favourites: DataFrame, positions: DataFrame, top_k: int, extra: F.Column) -> DataFrame:
-    """Movies at positions 1 .. top_k + extra of each (user, favourite genre)."""
-    slots = favourites.select(
-        "user_id", "genre",
-        F.explode(F.sequence(F.lit(1), (F.lit(top_k) + extra).cast("int"))).alias("pos"))
-    return slots.join(positions, ["genre", "pos"]).select("user_id", "movie_id", "avg_rating")
-
-
 def recommend_from_favourites(active: DataFrame, movies: DataFrame, top_n_genres: int = TOP_N_GENRES,
                               min_rating: float = MIN_RATING, min_votes: int = MIN_VOTES,
                               top_k: int = TOP_K, min_count: int = MIN_COUNT) -> DataFrame:
@@ -95,16 +89,15 @@ def recommend_from_favourites(active: DataFrame, movies: DataFrame, top_n_genres
     return best_unseen(favourites, active, eligible, top_k)
 
 
-def best_unseen(favourites: DataFrame, rated: DataFrame, eligible: DataFrame, top_k: int = TOP_K) -> DataFrame:
+def best_unseen(favourites: DataFrame, rated: DataFrame, eligible: DataFrame, top_k: int = TOP_K,
+                partitions: int | None = None) -> DataFrame:
     """Each user's ``top_k`` best eligible movies of their ``favourites`` that are not among their ``rated`` ones.
 
     Titles and genres join the final lists only.
     """
-    ordered = best_first(eligible)
-    candidates = _slot_candidates(favourites, genre_positions(ordered), top_k, F.col("num_ratings"))
-    seen = rated.select("user_id", "movie_id")
-    unseen = candidates.join(seen, ["user_id", "movie_id"], "left_anti").dropDuplicates(["user_id", "movie_id"])
-    return rank_per_user(unseen, top_k).drop("avg_rating").join(ordered, "movie_id").select(
+    lists = favourites.select("user_id", "genre", (F.lit(top_k) + F.col("num_ratings")).alias("depth"))
+    lists = write_table(lists, fresh_subdir(checkpoint_dir(rated.sparkSession), "favourites"), "genres")
+    return place_lists(lists, rated, eligible, None, top_k, partitions).rows("genres").select(
         "user_id", "rank", "movie_id", "title", "genres", "avg_rating", "num_ratings")
 
 
@@ -157,10 +150,40 @@ def held_out_candidates(split: DataFrame, stats: DataFrame, movies: DataFrame, m
     )
 
 
-def holdout_recommendations(split: DataFrame, active: DataFrame, movies: DataFrame,
-                            top_n_genres: int = TOP_N_GENRES, min_rating: float = MIN_RATING,
-                            min_votes: int = MIN_VOTES, top_k: int = HOLDOUT_TOP_K,
-                            min_count: int = MIN_COUNT) -> DataFrame:
+@dataclass(frozen=True)
+class PlaceLists:
+    """Recommendations as one array of places per user, best first.
+
+    A place stands for a row of ``placed``: a movie with its statistics, or a
+    movie with those that hold for one user (user_id).  Places ascend in the
+    order of recommendation, and their low bits name the title, so lists can
+    be searched for a movie or a title without looking anything up.
+    """
+
+    per_user: DataFrame
+    placed: DataFrame
+
+    def rows(self, *more: str) -> DataFrame:
+        """One row per user and recommended movie, with ``more`` columns of the placed movies."""
+        ranks = self.per_user.select("user_id", F.posexplode("places").alias("rank", "place"))
+        return ranks.join(self.placed.drop("user_id"), "place").select(
+            "user_id", (F.col("rank") + 1).alias("rank"), "movie_id", "title", "avg_rating", "num_ratings", *more)
+
+
+def title_name(place: F.Column) -> F.Column:
+    """The number that all places of one title share; 0 without a title."""
+    return place.bitwiseAND(F.lit(2 ** TITLE_BITS - 1))
+
+
+def holdout_recommendations(split: DataFrame, active: DataFrame, movies: DataFrame, **settings) -> DataFrame:
+    """The lists of ``holdout_lists`` with one row per user and movie."""
+    return holdout_lists(split, active, movies, **settings).rows()
+
+
+def holdout_lists(split: DataFrame, active: DataFrame, movies: DataFrame,
+                  top_n_genres: int = TOP_N_GENRES, min_rating: float = MIN_RATING,
+                  min_votes: int = MIN_VOTES, top_k: int = HOLDOUT_TOP_K,
+                  min_count: int = MIN_COUNT, partitions: int | None = None) -> PlaceLists:
     """For each split user, the recommendations computed as if only that user's test rows were unknown.
 
     With S and N an item's rating sum and count over all active ratings, user
@@ -176,7 +199,7 @@ def holdout_recommendations(split: DataFrame, active: DataFrame, movies: DataFra
     eligible = eligible_movies(global_stats, movies, min_rating, min_votes)
 
     train = split.filter(~F.col("is_test")).join(movies.select("movie_id", "title", "genres"), "movie_id")
-    favourites = top_genres(genre_profile(genre_ratings(train), min_count), top_n_genres)
+    favourites = top_genres(genre_profile(genre_ratings(by_user(train, partitions)), min_count), top_n_genres)
     n_test = split.filter(F.col("is_test")).groupBy("user_id").agg(F.count(F.lit(1)).alias("_n_test"))
     favourites = write_table(favourites.join(n_test, "user_id", "left"),
                              fresh_subdir(checkpoint_dir(split.sparkSession), "favourites"), "genres")
@@ -191,20 +214,30 @@ def holdout_recommendations(split: DataFrame, active: DataFrame, movies: DataFra
 
     # Items the user never rated stand at their global statistics, and a depth of top_k and all rated ones reaches them.
     depth = F.lit(top_k) + F.col("num_ratings") + F.coalesce(F.col("_n_test"), F.lit(0))
-    return best_places(favourites.select("user_id", "genre", depth.alias("depth")), split, eligible, held, top_k)
+    return place_lists(favourites.select("user_id", "genre", depth.alias("depth")), split, eligible, held, top_k, partitions)
 
 
 def best_places(lists: DataFrame, rated: DataFrame, eligible: DataFrame, held: DataFrame, top_k: int) -> DataFrame:
+    """The lists of ``place_lists`` with one row per user and movie."""
+    return place_lists(lists, rated, eligible, held, top_k).rows()
+
+
+def place_lists(lists: DataFrame, rated: DataFrame, eligible: DataFrame, held: DataFrame | None, top_k: int,
+                partitions: int | None = None) -> PlaceLists:
     """Each user's ``top_k`` best movies among ``held`` and the unrated ones of their ``lists`` (user_id, genre, depth).
 
-    ``held`` has movies of single users (user_id) with statistics of their own.
+    ``held`` has movies of single users (user_id) with statistics of their own, if any.
     All movies get their place in one common order, so that a list is an array
     of numbers: a genre's places are cut into parts, a user meets the parts
     that reach down to ``depth``, and titles are looked up for final lists only.
     """
     everyone = eligible.withColumn("user_id", F.lit(None).cast("bigint"))
-    ordered = everyone.unionByName(held).withColumn("_order", F.struct(-F.col("avg_rating"), "movie_id", "user_id"))
+    ordered = (everyone if held is None else everyone.unionByName(held)).withColumn("_order", F.struct(-F.col("avg_rating"), "movie_id", "user_id"))
     ordered = with_row_index(ordered, "_order", "place").drop("_order")
+    # A title is named by its first place.
+    names = ordered.filter(F.col("title").isNotNull()).groupBy("title").agg((F.min("place") + 1).alias("_name"))
+    ordered = ordered.join(names, "title", "left").withColumn(
+        "place", F.shiftleft("place", TITLE_BITS) + F.coalesce("_name", F.lit(0))).drop("_name")
     ordered = write_table(ordered, fresh_subdir(checkpoint_dir(rated.sparkSession), "places"), "movies")
     shared = ordered.filter(F.col("user_id").isNull()).select("movie_id", "genres", "place")
 
@@ -215,22 +248,22 @@ def best_places(lists: DataFrame, rated: DataFrame, eligible: DataFrame, held: D
         .withColumn("part", part(F.row_number().over(in_genre)))
         .groupBy("genre", "part").agg(F.collect_list("place").alias("_places"))
     )
-    reached = lists.repartition("user_id").select(
+    reached = by_user(lists, partitions).select(
         "user_id", "genre", F.explode(F.sequence(F.lit(0).cast("bigint"), part(F.col("depth")))).alias("part"))
     # As few places as the deepest list of each genre has, so they go to the users and no list is shuffled.
-    parts = F.broadcast(parts.join(reached.select("genre", "part").distinct(), ["genre", "part"], "left_semi"))
+    deepest = lists.groupBy("genre").agg(part(F.max("depth")).alias("_deepest"))
+    parts = F.broadcast(parts.join(deepest, "genre").filter(F.col("part") <= F.col("_deepest")).drop("_deepest"))
     reached = reached.join(parts, ["genre", "part"], "left").groupBy("user_id").agg(
         F.flatten(F.collect_list("_places")).alias("_places"))
-    seen = rated.select("user_id", "movie_id").join(shared, "movie_id").groupBy("user_id").agg(
-        F.collect_list("place").alias("_seen"))
-    own = ordered.filter(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.collect_list("place").alias("_own"))
+    seen = rated.select("user_id", "movie_id").join(shared.select("movie_id", F.col("place").alias("_seen")), "movie_id")
+    own = ordered.filter(F.col("user_id").isNotNull()).select("user_id", F.col("place").alias("_own"))
+    known = by_user(seen.select("user_id", "_seen").unionByName(own, allowMissingColumns=True), partitions).groupBy(
+        "user_id").agg(F.collect_list("_seen").alias("_seen"), F.collect_list("_own").alias("_own"))
 
     or_none = lambda places: F.coalesce(F.col(places), F.array().cast("array<bigint>"))
     best = F.sort_array(F.concat(F.array_except("_places", or_none("_seen")), or_none("_own")))
-    ranks = reached.join(seen, "user_id", "left").join(own, "user_id", "left").select(
-        "user_id", F.posexplode(F.slice(best, 1, top_k)).alias("rank", "place"))
-    return ranks.join(ordered.drop("user_id"), "place").select(
-        "user_id", (F.col("rank") + 1).alias("rank"), "movie_id", "title", "avg_rating", "num_ratings")
+    found = reached.join(known, "user_id", "left").select("user_id", F.slice(best, 1, top_k).alias("places"))
+    return PlaceLists(found, ordered)
 
 
 def genre_top_movies(eligible: DataFrame, top_k: int = TOP_K) -> DataFrame:

@@ -51,17 +51,24 @@ def holdout_split(active: DataFrame, test_fraction: float = TEST_FRACTION, min_r
     """Flag exactly max(1, floor(n * test_fraction)) test rows per user with n >= min_rated rows.
 
     Test rows are those with the smallest H('<seed>:split:<u>:<m>'), ties by
-    movie_id.  The per-user count is an aggregate joined back; the rank is a
-    window over the user's own rows.
+    movie_id.
     """
-    counts = active.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= F.lit(min_rated))
-    rows = active.select("user_id", "movie_id", "rating").join(counts, "user_id")
-    rows = rows.withColumn("_h", key_hash(seed, "split", F.col("user_id"), F.col("movie_id")))
+    return with_test_flags(active, test_fraction, min_rated, seed).filter(F.col("is_test").isNotNull())
+
+
+def with_test_flags(active: DataFrame, test_fraction: float = TEST_FRACTION, min_rated: int = MIN_RATED,
+                    seed: int = SEED) -> DataFrame:
+    """All rows of ``active`` with ``is_test`` as in ``holdout_split``; null for users with too few rows.
+
+    Count and rank are windows over the user's own rows, so rows that are dealt by user stay where they are.
+    """
+    rows = active.select("user_id", "movie_id", "rating", F.count(F.lit(1)).over(Window.partitionBy("user_id")).alias("_n"),
+                         key_hash(seed, "split", F.col("user_id"), F.col("movie_id")).alias("_h"))
     order = Window.partitionBy("user_id").orderBy("_h", "movie_id")
     n_test = F.greatest(F.lit(1), F.floor(F.col("_n") * F.lit(test_fraction)))
-    return rows.select(
+    return rows.withColumn("_rank", F.row_number().over(order)).select(
         "user_id", "movie_id", "rating",
-        (F.row_number().over(order) <= n_test).alias("is_test"))
+        F.when(F.col("_n") >= F.lit(min_rated), F.col("_rank") <= n_test).alias("is_test"))
 
 
 _HASH_SQL = "('0x' || substr(md5({key}), 1, 13))::BIGINT"

@@ -31,7 +31,7 @@ def _study(spark: SparkSession, data_dir: str) -> RatingsStudy:
 
 
 def _evaluation_study(spark: SparkSession, data_dir: str) -> RatingsStudy:
-    """A study whose active-ratings table is written once: evaluation plans read it in many branches."""
+    """A study whose table of active users' ratings is written once: evaluation plans read it in many branches."""
     return RatingsStudy(spark, data_dir, materialize=True)
 
 
@@ -382,13 +382,13 @@ def expand_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommendation_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out movies caught by title."""
     s = _evaluation_study(spark, data_dir)
-    return evaluate.recommendation_hits(s.split, s.holdout_recs, s.movies)
+    return evaluate.recommendation_hits(s.split, s.holdout_lists, s.movies)
 
 
 def hit_rate_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out recall per genre label of the held-out movies."""
     s = _evaluation_study(spark, data_dir)
-    return evaluate.hit_rate_by_genre(s.split, evaluate.recommendation_hits(s.split, s.holdout_recs, s.movies), s.movies)
+    return evaluate.hit_rate_by_genre(s.split, evaluate.recommendation_hits(s.split, s.holdout_lists, s.movies), s.movies)
 
 
 def recommendation_genre_spread(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -419,25 +419,25 @@ def holdout_hit_rate_evaluation(spark: SparkSession, data_dir: str) -> DataFrame
 def hit_rate_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean hit rates at K = 10, 50, 100, 500."""
     s = _evaluation_study(spark, data_dir)
-    return evaluate.hit_rate_by_k(s.active, s.split, s.holdout_recs, s.movies)
+    return evaluate.hit_rate_by_k(s.active_plain, s.split, s.holdout_lists, s.movies)
 
 
 def recommender_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hit rates of the favourite-genre lists beside lists by mean rating alone and by predicted rating."""
     s = _evaluation_study(spark, data_dir)
-    stats = s.active.groupBy("movie_id").agg(F.sum("rating").alias("_sum"), F.count(F.lit(1)).alias("_n"))
+    stats = s.active_plain.groupBy("movie_id").agg(F.sum("rating").alias("_sum"), F.count(F.lit(1)).alias("_n"))
     held_out = recommend.held_out_candidates(s.split, stats, s.movies)
     return comparison.compare_recommenders({
-        "favourite_genres": s.holdout_recs,
+        "favourite_genres": s.holdout_lists,
         "best_rated": comparison.best_rated_lists(s.split, s.eligible, held_out),
         "predicted": comparison.predicted_lists(s.split, s.eligible, held_out, s.tokens, s.weights),
-    }, s.active, s.split, s.movies)
+    }, s.active_plain, s.split, s.movies)
 
 
 def hit_rate_by_activity_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hit rates per user activity band."""
     s = _evaluation_study(spark, data_dir)
-    return evaluate.hit_rate_by_activity_band(s.hit_rates, s.active)
+    return evaluate.hit_rate_by_activity_band(s.hit_rates, s.active_plain)
 
 
 def bootstrap_hit_rate_interval(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,10 +37,10 @@ class RatingsStudy:
 
     def __init__(self, spark: SparkSession, data_dir: str, min_ratings: int = cleaning.MIN_RATINGS,
                  seed: int = sampling.SEED, materialize: bool = False, users: Iterable[int] | None = None):
-        """``materialize`` writes the active-ratings working table and the hold-out
-        split once each (as Parquet under ``spark.checkpoint.dir``) and reads them
-        back, for jobs whose plans use them in many branches; otherwise every
-        branch recomputes the cleaning shuffle from the raw log.
+        """``materialize`` writes the active users' ratings with the flags of the
+        hold-out split once (as Parquet under ``spark.checkpoint.dir``) and reads
+        them back, for jobs whose plans use them in many branches; otherwise
+        every branch recomputes the cleaning shuffle from the raw log.
 
         ``users`` narrows every result per user (profiles, predictions,
         recommendations, hit rates) to these users.  The statistics behind them
@@ -69,24 +69,32 @@ class RatingsStudy:
     # Cleaning -----------------------------------------------------------
     @cached_property
     def current(self) -> DataFrame:
-        location = table_path(self.spark, self.data_dir, "ratings")
-        return cleaning.current_ratings(self.ratings, user_partitions(self.spark, location))
+        return cleaning.current_ratings(self.ratings, self.partitions)
+
+    @cached_property
+    def partitions(self) -> int | None:
+        """The number of tasks that a large log's users are dealt to."""
+        return user_partitions(self.spark, table_path(self.spark, self.data_dir, "ratings"))
 
     @cached_property
     def active(self) -> DataFrame:
-        active = cleaning.active_user_ratings(self.current, self.movies, self.min_ratings)
-        return self._written(active, "active_user_ratings")
+        if self.materialize:
+            return self.active_plain.join(self.movies.select("movie_id", "title", "genres"), "movie_id", "left").select(
+                "user_id", "movie_id", "rating", "title", "genres")
+        return cleaning.active_user_ratings(self.current, self.movies, self.min_ratings)
 
-    def _written(self, rows: DataFrame, name: str) -> DataFrame:
-        """``rows``, written and read back when this study keeps its working tables."""
-        if not self.materialize:
-            return rows
-        return write_table(rows, fresh_subdir(checkpoint_dir(self.spark), "study"), name)
+    @cached_property
+    def working(self) -> DataFrame:
+        """Active users' ratings with ``is_test``, written and read back; no catalog text is kept with them."""
+        rows = sampling.with_test_flags(cleaning.ratings_of_active_users(self.current, self.min_ratings), seed=self.seed)
+        return write_table(rows, fresh_subdir(checkpoint_dir(self.spark), "study"), "active_user_ratings")
 
     @cached_property
     def active_plain(self) -> DataFrame:
         """Active users' ratings for work that needs no catalog column, and so no join with it."""
-        if self.materialize or "active" in self.__dict__:
+        if self.materialize:
+            return self.working.select("user_id", "movie_id", "rating")
+        if "active" in self.__dict__:
             return self.active.select("user_id", "movie_id", "rating")
         return cleaning.ratings_of_active_users(self.current, self.min_ratings)
 
@@ -129,7 +137,7 @@ class RatingsStudy:
 
     @cached_property
     def recommendations(self) -> DataFrame:
-        return recommend.best_unseen(self.favourites, self.of_users(self.active), self.eligible)
+        return recommend.best_unseen(self.favourites, self.of_users(self.active_plain), self.eligible, partitions=self.partitions)
 
     # Features -----------------------------------------------------------
     @cached_property
@@ -152,7 +160,7 @@ class RatingsStudy:
     @cached_property
     def hidden_train(self) -> DataFrame:
         hidden = self.hidden.select("user_id", "movie_id")
-        return self.of_users(self.active).join(hidden, ["user_id", "movie_id"], "left_anti")
+        return self.of_users(self.active_plain).join(hidden, ["user_id", "movie_id"], "left_anti")
 
     @cached_property
     def predictions(self) -> DataFrame:
@@ -169,15 +177,21 @@ class RatingsStudy:
     # Recommendation study -----------------------------------------------
     @cached_property
     def split(self) -> DataFrame:
-        return self._written(sampling.holdout_split(self.of_users(self.active_plain), seed=self.seed), "holdout_split")
+        if self.materialize:
+            return self.of_users(self.working).filter(F.col("is_test").isNotNull())
+        return sampling.holdout_split(self.of_users(self.active_plain), seed=self.seed)
+
+    @cached_property
+    def holdout_lists(self) -> recommend.PlaceLists:
+        return recommend.holdout_lists(self.split, self.active_plain, self.movies, partitions=self.partitions)
 
     @cached_property
     def holdout_recs(self) -> DataFrame:
-        return recommend.holdout_recommendations(self.split, self.active, self.movies)
+        return self.holdout_lists.rows()
 
     @cached_property
     def hit_rates(self) -> DataFrame:
-        return evaluate.holdout_hit_rates(self.of_users(self.active), self.split, self.holdout_recs, self.movies,
+        return evaluate.holdout_hit_rates(self.of_users(self.active_plain), self.split, self.holdout_lists, self.movies,
                                           recommend.HOLDOUT_TOP_K)
 
     # Reports ------------------------------------------------------------

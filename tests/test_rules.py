@@ -139,3 +139,20 @@ def test_holdout_lists_take_genres_from_the_catalog_alone(spark, data_root):
     plain = recommend.holdout_recommendations(s.split, s.active_plain, s.movies).select("user_id", "rank", "movie_id")
     assert sorted(map(tuple, plain.collect())) == sorted(
         map(tuple, s.holdout_recs.select("user_id", "rank", "movie_id").collect()))
+
+
+def test_ranks_in_arrays_of_places_equal_those_of_opened_lists(spark, data_root, capsys):
+    s = study.RatingsStudy(spark, f"{data_root}/sf0.001", materialize=True)
+    lists = recommend.holdout_lists(s.split, s.active_plain, s.movies, min_votes=2, min_count=2)
+    found = evaluate.held_out_ranks(s.split, lists, s.movies)
+    opened = evaluate.held_out_ranks(s.split, lists.rows(), s.movies)
+    found.explain()
+    assert "posexplode" not in capsys.readouterr().out
+    rows = sorted(map(tuple, found.collect()), key=str)
+    assert rows == sorted(map(tuple, opened.collect()), key=str) and any(r[2] for r in rows)
+
+
+def test_active_users_are_counted_where_their_ratings_are_read(spark, data_root):
+    ratings = spark.read.parquet(f"{data_root}/sf0.001/ratings.parquet")
+    active = cleaning.ratings_of_active_users(cleaning.current_ratings(ratings))
+    assert active._jdf.queryExecution().optimizedPlan().toString().count("] parquet") == 1
