publish_serving_tables: write and compare ratings in as many tasks as the log needs

Symptom: Publishing a large ratings log spills to disk while ratings are merged, sorted by bucket and compared between releases.
Evidence: Over 2.1 million ratings with about 105 MB of working memory a task, 95 MB went to disk: 41 MB in the comparison of two releases and 40 MB in the merge, where a task held up to 206 MB, because buckets were hashed to few tasks and several met in one.
Fix: A task now gets one bucket, or a share of one when the log needs more tasks than there are buckets, and releases are compared in the same number of tasks that the log is read with. This needs Spark 4.1 (repartitionById).
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2187 -> 2388 s, shuffle 15.35 -> 15.79 GB, spill 0.64 -> 0.00 GB, read 12.32 -> 12.62 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 1938 -> 470 MB; at 6 GB of input CPU 12490 -> 12439 s, shuffle 91.40 -> 95.26 GB, spill 21.76 -> 0.00 GB, read 72.71 -> 73.80 GB, longest task 88 -> 9 s, peak JVM execution memory of a task 1913 -> 570 MB; with hot keys, at 1 GB of input CPU 2074 -> 1864 s, shuffle 11.39 -> 11.46 GB, spill 0.00 -> 0.00 GB, read 8.41 -> 8.89 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 705 -> 369 MB.

@@ -46,20 +46,20 @@ def merge_changes(base: DataFrame, changes: DataFrame, base_time: str = "rated_a
     return latest_version(candidates.unionByName(changes)).filter(F.col("rating").isNotNull()).drop("change_id")
 
 
-def latest_version(versions: DataFrame, bucket: str | None = None) -> DataFrame:
+def latest_version(versions: DataFrame, *dealt_by: str) -> DataFrame:
     """The winning version of each (user, movie), a withdrawal included (rating, updated_at, change_id).
 
     ``change_id`` is null for a rating that came from the log.  The result does
-    not depend on order, so versions may be merged in any pieces.  Versions that
-    are dealt by a ``bucket`` column, the same for all of a pair, stay where they are.
+    not depend on order, so versions may be merged in any pieces.  Versions
+    ``dealt_by`` columns that are the same for all of a pair stay where they are.
     """
-    key = [*_KEY, bucket] if bucket else _KEY
+    key = [*_KEY, *dealt_by]
     order = F.struct(
         F.col("updated_at").isNotNull().alias("has_t"), F.col("updated_at").alias("t"),
         F.col("change_id").isNotNull().alias("is_change"), F.coalesce("change_id", F.lit(-1)).alias("cid"), "rating", "change_id")
     return versions.groupBy(*key).agg(F.max(order).alias("_w")).select(
         *_KEY, F.col("_w.rating").alias("rating"), F.col("_w.t").alias("updated_at"), F.col("_w.change_id").alias("change_id"),
-        *key[len(_KEY):])
+        *dealt_by)
 
 
 def apply_rating_updates(current: DataFrame, updates: DataFrame) -> DataFrame:

@@ -491,7 +491,7 @@ def _serving_tables(spark: SparkSession, data_dir: str) -> ServingTables:
     from the position that the last one saved.
     """
     s = _study(spark, data_dir)
-    tables = ServingTables(spark, os.path.join(output_root(spark, data_dir), "serving"), s.movies)
+    tables = ServingTables(spark, os.path.join(output_root(spark, data_dir), "serving"), s.movies, partitions=s.partitions)
     tables.start(s.current)
     tables.take_in(tables.new_messages(s.rating_updates))
     return tables
@@ -559,7 +559,7 @@ def streaming_rating_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change feed applied as a stream to the current ratings."""
     s = _study(spark, data_dir)
     return streaming.streaming_rating_upserts(spark, s.current, table_path(spark, data_dir, "rating_updates"),
-                                              _stream_dir(spark, data_dir, "upserts"))
+                                              _stream_dir(spark, data_dir, "upserts"), partitions=s.partitions)
 
 
 def streaming_recommendation_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -567,4 +567,4 @@ def streaming_recommendation_refresh(spark: SparkSession, data_dir: str) -> Data
     s = _study(spark, data_dir)
     return streaming.streaming_recommendation_refresh(spark, s.current, s.movies,
                                                       table_path(spark, data_dir, "rating_updates"),
-                                                      _stream_dir(spark, data_dir, "refresh"))
+                                                      _stream_dir(spark, data_dir, "refresh"), partitions=s.partitions)

@@ -34,7 +34,7 @@ from ratingscope.session import checkpoint_dir, fresh_subdir
 from ratingscope.sources.releases import Release, TableSet, table_changes
 from ratingscope.sources.sinks import write_table
 
-# One bucket is written by one task; raise this where a bucket outgrows it.
+# Only buckets with a changed user are rewritten, so more of them mean less work for few changes, and more files.
 BUCKETS = 64
 PAIR = ["user_id", "movie_id"]
 KEYS = {"ratings": PAIR, "movie_stats": ["movie_id"], "recommendations": PAIR}
@@ -77,7 +77,9 @@ class ServingTables:
     """The published tables of one service, below one folder."""
 
     def __init__(self, spark: SparkSession, root: str, movies: DataFrame, min_ratings: int = cleaning.MIN_RATINGS,
-                 buckets: int = BUCKETS, with_recommendations: bool = True):
+                 buckets: int = BUCKETS, with_recommendations: bool = True, partitions: int | None = None):
+        """``partitions`` is the number of tasks that a large ratings table needs, where the session's is too low for it."""
+        self.partitions = partitions
         self.spark, self.tables, self.movies = spark, TableSet(spark, root), movies
         self.min_ratings, self.buckets, self.with_recommendations = min_ratings, buckets, with_recommendations
 
@@ -97,7 +99,7 @@ class ServingTables:
             return
         release = Release()
         rows = current.select(*PAIR, "rating", F.col("rated_at").alias("updated_at"), F.lit(None).cast("long").alias("change_id"))
-        self.tables.write(release, "ratings", rows.select("*", _bucket(self.buckets)), "bucket")
+        self.tables.write(release, "ratings", self._by_bucket(rows).drop("task"), "bucket")
         if self.with_recommendations:
             ratings = self._present(self.tables.read("ratings", release))
             self._write_stats(release, movie_stats(ratings))
@@ -119,8 +121,8 @@ class ServingTables:
         before = self.tables.read("ratings", old, touched)
         changed = changes.select(*PAIR, "rating", F.col("changed_at").alias("updated_at"), "change_id")
         if touched:
-            versions = before.unionByName(changed).select("*", _bucket(self.buckets)).repartition("bucket")
-            self.tables.write(new, "ratings", latest_version(versions, "bucket"), "bucket", dealt=True)
+            merged = latest_version(self._by_bucket(before.unionByName(changed)), "bucket", "task")
+            self.tables.write(new, "ratings", merged.drop("task"), "bucket")
         if self.with_recommendations:
             users = changes.select("user_id").distinct()
             was, now = (self._present(rows).select(*PAIR, "rating").join(users, "user_id", "left_semi")
@@ -136,7 +138,10 @@ class ServingTables:
 
     def differences(self, name: str, older: int, newer: int) -> DataFrame:
         """What differs between two releases of a table: its key, ``change``, and the rows ``before`` and ``after``."""
-        return table_changes(self.table(name, older), self.table(name, newer), KEYS[name])
+        states = [self.table(name, release) for release in (older, newer)]
+        if name == "ratings" and self.partitions:
+            states = [rows.repartition(self.partitions, *PAIR) for rows in states]
+        return table_changes(*states, KEYS[name])
 
     def summary(self, older: int, newer: int) -> DataFrame:
         """Per table the rows of two releases, and how many keys were added, removed or changed."""
@@ -150,6 +155,14 @@ class ServingTables:
             found = row if found is None else found.unionByName(row)
         return found
 
+    def _by_bucket(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their ``bucket``, dealt so that no ``task`` gets more than one.
+
+        Where a table needs more tasks than there are buckets, several tasks share a bucket, each with users of its own.
+        """
+        tasks = self.buckets * -(-(self.partitions or 1) // self.buckets)
+        return rows.select("*", _bucket(self.buckets), _bucket(tasks).alias("task")).repartitionById(tasks, "task")
+
     def _present(self, rows: DataFrame) -> DataFrame:
         return rows.filter("rating is not null").select(*PAIR, "rating", "updated_at")
 

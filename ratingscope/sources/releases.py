@@ -73,12 +73,11 @@ class TableSet:
             return self.spark.createDataFrame([], found.schemas[name])
         return self.spark.read.schema(found.schemas[name]).parquet(*paths)
 
-    def write(self, release: Release, name: str, rows: DataFrame, bucket: str | None = None,
-              dealt: bool = False) -> None:
+    def write(self, release: Release, name: str, rows: DataFrame, bucket: str | None = None) -> None:
         """Write ``rows`` to new files and make them part of a release that is not published yet.
 
         With a ``bucket`` column only the buckets that occur in ``rows`` are replaced.
-        Rows that are ``dealt`` by it already are written where they are.
+        Rows are written where they are, so deal them by bucket first to get few files.
         """
         folder = os.path.join("tables", name, uuid.uuid4().hex[:12])
         path = os.path.join(self.root, folder)
@@ -86,7 +85,7 @@ class TableSet:
             rows.write.parquet(path)
             release.parts[name] = {"": folder}
         else:
-            (rows if dealt else rows.repartition(bucket)).write.partitionBy(bucket).parquet(path)
+            rows.write.partitionBy(bucket).parquet(path)
             files, location = storage_path(self.spark, path)
             written = [s.getPath().getName() for s in files.listStatus(location) if s.isDirectory()]
             release.parts.setdefault(name, {}).update({b.split("=")[1]: os.path.join(folder, b) for b in written})

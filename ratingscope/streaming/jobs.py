@@ -273,18 +273,19 @@ def _take_in_feed(spark: SparkSession, tables: ServingTables, base: DataFrame, s
 
 
 def streaming_rating_upserts(spark: SparkSession, base: DataFrame, source: str, work_dir: str,
-                             files_per_trigger: int | None = None, until_done: bool = True) -> DataFrame:
+                             files_per_trigger: int | None = None, until_done: bool = True,
+                             partitions: int | None = None) -> DataFrame:
     """Upsert the change feed into a ratings table that starts as ``base``; returns the table."""
-    tables = ServingTables(spark, _path(work_dir, "tables"), base, with_recommendations=False)
+    tables = ServingTables(spark, _path(work_dir, "tables"), base, with_recommendations=False, partitions=partitions)
     _take_in_feed(spark, tables, base, source, work_dir, files_per_trigger, until_done)
     return tables.table("ratings")
 
 
 def streaming_recommendation_refresh(spark: SparkSession, base: DataFrame, movies: DataFrame, source: str,
                                      work_dir: str, files_per_trigger: int | None = None,
-                                     until_done: bool = True) -> DataFrame:
+                                     until_done: bool = True, partitions: int | None = None) -> DataFrame:
     """Keep ratings and recommendations current while the change feed streams in; returns the recommendations."""
-    tables = ServingTables(spark, _path(work_dir, "tables"), movies)
+    tables = ServingTables(spark, _path(work_dir, "tables"), movies, partitions=partitions)
     _take_in_feed(spark, tables, base, source, work_dir, files_per_trigger, until_done)
     return tables.table("recommendations")
 

@@ -132,3 +132,24 @@ def test_differences_of_all_and_active_users_come_from_one_pass(spark):
     after = spark.createDataFrame([(1, 1, 4.5), (1, 2, 1.0), (2, 2, 5.0)], fields)
     rows = serving._differences(before, after, 2).collect()
     assert {tuple(r) for r in rows} == {(1, -1, -5, 0, 3), (2, 1, 2, 0, -8)}
+
+
+@pytest.mark.parametrize("partitions", [None, 7])
+def test_a_task_writes_one_bucket_and_large_buckets_are_shared(spark, folder, partitions, capsys):
+    tables = _small(spark, folder, with_recommendations=False, buckets=3, partitions=partitions)
+    # An odd row: nobody's rating of no movie.  It comes twice and stays one row.
+    odd = (2, None, None, 3.0, None)
+    tables.take_in(make_updates(spark, [(1, 7, 0, 1.0, T + dt.timedelta(days=1)), (3, 8, 1, None, T), odd, odd]))
+    dealt = tables._by_bucket(tables.table("ratings")).select("bucket", "task", F.spark_partition_id().alias("at")).distinct()
+    places = [tuple(r) for r in dealt.collect()]
+    assert len({at for _, _, at in places}) == len(places) == (9 if partitions else 3)
+    assert all(at == task and task % 3 == bucket for bucket, task, at in places)
+    for release in tables.tables.numbers():
+        parts = tables.tables.release(release).parts["ratings"].values()
+        files = [f for part in parts for f in os.listdir(os.path.join(folder, part)) if f.startswith("part-")]
+        assert len(parts) == 3 and len(files) == len(places)
+    changes = tables.differences("ratings", 1, 2)
+    changes.explain()
+    assert ("REPARTITION_BY_NUM" in capsys.readouterr().out) == bool(partitions)
+    assert {(r["user_id"], r["movie_id"], r["change"]) for r in changes.collect()} == {
+        (7, 0, "changed"), (8, 1, "removed"), (None, None, "added")}
