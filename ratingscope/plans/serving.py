@@ -52,11 +52,13 @@ def _half_stars(total: Column) -> Column:
 def _differences(before: DataFrame, after: DataFrame, min_ratings: int) -> DataFrame:
     """By how much counts and sums per movie change when the ratings ``before`` become ``after``, over all and active users.
 
-    Both states of a user meet in one task, where their ratings are counted, so each is read and dealt once.
+    A user's ratings are counted in each state on its own, so that no task sorts both together.  Then both states of a user
+    meet in the same task, which sends on only what differs; they are dealt by user already, so this moves no rows.
     """
-    rows = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
-    rows = rows.repartition("user_id").withColumn(
-        "active", F.count(F.lit(1)).over(Window.partitionBy("user_id", "sign")) >= min_ratings)
+    active = F.count(F.lit(1)).over(Window.partitionBy("user_id")) >= min_ratings
+    was, now = (rows.select("user_id", "movie_id", "rating", F.lit(sign).alias("sign"), active.alias("active"))
+                for rows, sign in ((before, -1), (after, 1)))
+    rows = was.union(now).repartition("user_id")
     half_stars = _half_stars(F.col("rating")) * F.col("sign")
     return rows.groupBy("movie_id").agg(
         F.sum("sign").alias("n"), F.sum(half_stars).alias("half_stars"),

@@ -153,3 +153,16 @@ def test_a_task_writes_one_bucket_and_large_buckets_are_shared(spark, folder, pa
     assert ("REPARTITION_BY_NUM" in capsys.readouterr().out) == bool(partitions)
     assert {(r["user_id"], r["movie_id"], r["change"]) for r in changes.collect()} == {
         (7, 0, "changed"), (8, 1, "removed"), (None, None, "added")}
+
+
+def test_ratings_of_changed_users_are_counted_before_both_states_meet(spark, capsys):
+    fields = "user_id long, movie_id long, rating double"
+    before = spark.createDataFrame([(None, 1, 4.0), (3, 1, 2.0), (3, 1, 2.0)], fields)
+    after = spark.createDataFrame([(None, 1, 4.0), (None, 2, None), (3, 1, 2.0)], fields)
+    found = serving._differences(before, after, 2)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert 0 < plan.index("Union") < plan.index("Window")  # a plan is printed from its result down
+    assert plan.count("Exchange hashpartitioning(user_id") == 2  # each state is dealt once
+    assert {tuple(r) for r in found.collect()} == {(1, -1, -4, -1, 0), (2, 1, None, 1, 0)}
+    assert serving._differences(before.limit(0), after.limit(0), 2).count() == 0
