@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from ratingscope.operators import cleaning, recommend
 from ratingscope.operators.describe import movie_stats
 from ratingscope.functions.genres import distinct_genre_labels
+from ratingscope.functions.indexing import by_user
 from ratingscope.operators.genres import genre_profile, genre_ratings, top_genres
 from ratingscope.operators.updates import latest_version, valid_changes
 from ratingscope.session import checkpoint_dir, fresh_subdir
@@ -49,16 +50,16 @@ def _half_stars(total: Column) -> Column:
     return F.round(total * 2).cast("long")
 
 
-def _differences(before: DataFrame, after: DataFrame, min_ratings: int) -> DataFrame:
+def _differences(before: DataFrame, after: DataFrame, min_ratings: int, partitions: int | None = None) -> DataFrame:
     """By how much counts and sums per movie change when the ratings ``before`` become ``after``, over all and active users.
 
     A user's ratings are counted in each state on its own, so that no task sorts both together.  Then both states of a user
     meet in the same task, which sends on only what differs; they are dealt by user already, so this moves no rows.
     """
     active = F.count(F.lit(1)).over(Window.partitionBy("user_id")) >= min_ratings
-    was, now = (rows.select("user_id", "movie_id", "rating", F.lit(sign).alias("sign"), active.alias("active"))
+    was, now = (by_user(rows, partitions).select("user_id", "movie_id", "rating", F.lit(sign).alias("sign"), active.alias("active"))
                 for rows, sign in ((before, -1), (after, 1)))
-    rows = was.union(now).repartition("user_id")
+    rows = by_user(was.union(now), partitions)
     half_stars = _half_stars(F.col("rating")) * F.col("sign")
     return rows.groupBy("movie_id").agg(
         F.sum("sign").alias("n"), F.sum(half_stars).alias("half_stars"),
@@ -105,7 +106,7 @@ class ServingTables:
         if self.with_recommendations:
             ratings = self._present(self.tables.read("ratings", release))
             self._write_stats(release, movie_stats(ratings))
-            active = cleaning.ratings_of_active_users(ratings, self.min_ratings)
+            active = cleaning.ratings_of_active_users(by_user(ratings, self.partitions), self.min_ratings)
             self.tables.write(release, "active_movie_stats", movie_stats(active))
             self._write_recommendations(release, ratings, None)
         self.tables.publish(release, None)
@@ -126,10 +127,10 @@ class ServingTables:
             merged = latest_version(self._by_bucket(before.unionByName(changed)), "bucket", "task")
             self.tables.write(new, "ratings", merged.drop("task"), "bucket")
         if self.with_recommendations:
-            users = changes.select("user_id").distinct()
+            users = by_user(changes.select("user_id"), self.partitions).distinct()
             was, now = (self._present(rows).select(*PAIR, "rating").join(users, "user_id", "left_semi")
                         for rows in (before, self.tables.read("ratings", new, touched)))
-            moved = write_table(_differences(was, now, self.min_ratings),
+            moved = write_table(_differences(was, now, self.min_ratings, self.partitions),
                                 fresh_subdir(checkpoint_dir(self.spark), "differences"), "movies")
             self._write_stats(new, _adjusted(self.tables.read("movie_stats", old), moved))
             self.tables.write(new, "active_movie_stats", _adjusted(self.tables.read("active_movie_stats", old), moved, "active_"))
@@ -191,12 +192,16 @@ class ServingTables:
 
     def _write_recommendations(self, release: Release, ratings: DataFrame, users: DataFrame | None,
                                old: Release | None = None) -> None:
-        """Recommend anew to ``users`` (None: all), and keep the lists of the others."""
-        rows = ratings if users is None else ratings.join(users, "user_id", "left_semi")
+        """Recommend anew to ``users`` (None: all), and keep the lists of the others.
+
+        Where so many users are chosen that ratings have to be dealt to find theirs, they go to as many tasks as the users.
+        """
+        rows = by_user(ratings, self.partitions) if users is None else ratings.join(
+            by_user(users, self.partitions), "user_id", "left_semi")
         active = cleaning.active_user_ratings(rows, self.movies, self.min_ratings)
         active = write_table(active, fresh_subdir(checkpoint_dir(self.spark), "active"), "ratings")
         favourites = top_genres(genre_profile(genre_ratings(active)))
-        found = recommend.best_unseen(favourites, active, self._eligible(release))
+        found = recommend.best_unseen(favourites, active, self._eligible(release), partitions=self.partitions)
         found = write_table(found, fresh_subdir(checkpoint_dir(self.spark), "lists"), "recommendations")
         last = found.filter(F.col("rank") == recommend.TOP_K).select(
             "user_id", F.struct("avg_rating", (-F.col("movie_id")).alias("place")).alias("last"))

@@ -155,14 +155,27 @@ def test_a_task_writes_one_bucket_and_large_buckets_are_shared(spark, folder, pa
         (7, 0, "changed"), (8, 1, "removed"), (None, None, "added")}
 
 
-def test_ratings_of_changed_users_are_counted_before_both_states_meet(spark, capsys):
+@pytest.mark.parametrize("partitions", [None, 11])
+def test_ratings_of_changed_users_are_counted_before_both_states_meet(spark, capsys, partitions):
     fields = "user_id long, movie_id long, rating double"
     before = spark.createDataFrame([(None, 1, 4.0), (3, 1, 2.0), (3, 1, 2.0)], fields)
     after = spark.createDataFrame([(None, 1, 4.0), (None, 2, None), (3, 1, 2.0)], fields)
-    found = serving._differences(before, after, 2)
+    found = serving._differences(before, after, 2, partitions)
     found.explain()
     plan = capsys.readouterr().out
     assert 0 < plan.index("Union") < plan.index("Window")  # a plan is printed from its result down
     assert plan.count("Exchange hashpartitioning(user_id") == 2  # each state is dealt once
     assert {tuple(r) for r in found.collect()} == {(1, -1, -4, -1, 0), (2, 1, None, 1, 0)}
     assert serving._differences(before.limit(0), after.limit(0), 2).count() == 0
+
+
+def test_users_of_a_large_log_are_dealt_to_more_tasks_in_every_step(spark, folder, monkeypatch):
+    dealt = []
+    real = serving.by_user
+    monkeypatch.setattr(serving, "by_user", lambda rows, partitions=None: dealt.append(partitions) or real(rows, partitions))
+    tables = _small(spark, folder, partitions=11)
+    assert dealt == [11, 11]  # statistics of active users, and recommendations
+    tables.take_in(make_updates(spark, [(1, 7, 0, 1.0, T + dt.timedelta(days=1)), (2, None, 0, 5.0, T), (3, 50, 4, 5.0, T)]))
+    assert len(dealt) > 2 and set(dealt) == {11}
+    stats = {r["movie_id"]: (r["avg_rating"], r["num_ratings"]) for r in tables.table("movie_stats").collect()}
+    assert stats == {0: (157 / 40, 40), 1: (4.0, 40), 2: (4.0, 40), 4: (5.0, 1)}
