publish_serving_tables: sort merged ratings once to write them by bucket

Symptom: Merging a piece of the change feed holds each task's ratings twice, which spills to disk where tasks are large.
Evidence: Ratings were sorted by user and movie to merge them, and sorted again by bucket to write them.
Fix: They are sorted by bucket, user and movie from the start, so the second sort is left out of the plan.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2187 -> 2388 s, shuffle 15.35 -> 15.79 GB, spill 0.64 -> 0.00 GB, read 12.32 -> 12.62 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 1938 -> 470 MB; at 6 GB of input CPU 12490 -> 12439 s, shuffle 91.40 -> 95.26 GB, spill 21.76 -> 0.00 GB, read 72.71 -> 73.80 GB, longest task 88 -> 9 s, peak JVM execution memory of a task 1913 -> 570 MB; with hot keys, at 1 GB of input CPU 2074 -> 1864 s, shuffle 11.39 -> 11.46 GB, spill 0.00 -> 0.00 GB, read 8.41 -> 8.89 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 705 -> 369 MB.

@@ -51,9 +51,10 @@ def latest_version(versions: DataFrame, *dealt_by: str) -> DataFrame:
 
     ``change_id`` is null for a rating that came from the log.  The result does
     not depend on order, so versions may be merged in any pieces.  Versions
-    ``dealt_by`` columns that are the same for all of a pair stay where they are.
+    ``dealt_by`` columns that are the same for all of a pair stay where they are, and come
+    out in the order of these columns, so that writing them by bucket needs no other sort.
     """
-    key = [*_KEY, *dealt_by]
+    key = [*dealt_by, *_KEY]
     order = F.struct(
         F.col("updated_at").isNotNull().alias("has_t"), F.col("updated_at").alias("t"),
         F.col("change_id").isNotNull().alias("is_change"), F.coalesce("change_id", F.lit(-1)).alias("cid"), "rating", "change_id")

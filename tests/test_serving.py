@@ -179,3 +179,13 @@ def test_users_of_a_large_log_are_dealt_to_more_tasks_in_every_step(spark, folde
     assert len(dealt) > 2 and set(dealt) == {11}
     stats = {r["movie_id"]: (r["avg_rating"], r["num_ratings"]) for r in tables.table("movie_stats").collect()}
     assert stats == {0: (157 / 40, 40), 1: (4.0, 40), 2: (4.0, 40), 4: (5.0, 1)}
+
+
+def test_merged_versions_are_sorted_once_to_be_written_by_bucket(spark, capsys):
+    fields = "user_id long, movie_id long, rating double, updated_at timestamp, change_id long, bucket int"
+    versions = spark.createDataFrame([
+        (1, None, 2.0, None, None, 3), (1, None, None, T, 5, 3), (2, 1, 3.0, T, None, 0), (2, 1, 3.0, T, None, 0)], fields)
+    merged = updates.latest_version(versions.repartition("bucket"), "bucket").sortWithinPartitions("bucket")
+    merged.explain()
+    assert capsys.readouterr().out.count("Sort [") == 1
+    assert {tuple(r) for r in merged.collect()} == {(1, None, None, T, 5, 3), (2, 1, 3.0, T, None, 0)}
